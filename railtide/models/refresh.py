@@ -1,0 +1,29 @@
+"""Retraining the ensemble on its training set together with fresh observations."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from railtide.models.ensemble import train
+from railtide.models.features import split_examples
+from railtide.operators.training_sets import is_complete, merge_observations, with_row_ids
+from railtide.sources.schemas import OBSERVATION_COLUMNS
+from railtide.sources.store import Update
+
+
+def refresh(update: Update, known: DataFrame, fresh: DataFrame, seed: int) -> DataFrame:
+    """Write the merged, duplicate-free training set and an ensemble trained on it; return the comparison.
+
+    The split is keyed by the observations' values, so a row that was held out stays held out in every refresh.
+    """
+    merged = update.replace("training_rows", with_row_ids(merge_observations(known, fresh), update.version))
+    counts = merged.agg(
+        F.sum("new_copies").alias("fresh_rows"),
+        F.count("*").alias("merged_rows"),
+        F.count_if(is_complete()).alias("usable_rows"),
+    ).first()
+
+    training = train(split_examples(merged, seed, OBSERVATION_COLUMNS), seed)
+    training.save(update)
+    comparison = training.comparison(update.spark)
+    count_columns = [F.lit(count).cast("long").alias(name) for name, count in counts.asDict().items()]
+    return comparison.select("model", *count_columns, *comparison.columns[1:])
