@@ -25,12 +25,6 @@ def observation_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_row_ids(observations: DataFrame, batch_id: int) -> DataFrame:
-    """Shape observations for writing as a ``training_rows`` table; the ids are fixed once it is written."""
-    ids = [F.monotonically_increasing_id().alias("row_id"), F.lit(batch_id).cast("long").alias("batch_id")]
-    return observations.select(*ids, "*")
-
-
 def merge_observations(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct observation once, with how many ``old_copies`` and ``new_copies`` of it there are."""
     both = observation_values(old).withColumn("is_new", F.lit(False))

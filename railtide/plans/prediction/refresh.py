@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from railtide.models.ensemble import train
 from railtide.models.features import split_examples
-from railtide.operators.training_sets import is_complete, merge_observations, with_row_ids
+from railtide.operators.training_sets import is_complete, merge_observations
+from railtide.plans.training_sets.table import replace_training_rows
 from railtide.sources.schemas import OBSERVATION_COLUMNS
 from railtide.sources.store import Update
 
@@ -15,7 +16,7 @@ def refresh(update: Update, known: DataFrame, fresh: DataFrame, seed: int) -> Da
 
     The split is keyed by the observations' values, so a row that was held out stays held out in every refresh.
     """
-    merged = update.replace("training_rows", with_row_ids(merge_observations(known, fresh), update.version))
+    merged = replace_training_rows(update, merge_observations(known, fresh))
     counts = merged.agg(
         F.sum("new_copies").alias("fresh_rows"),
         F.count("*").alias("merged_rows"),

@@ -12,6 +12,7 @@ from railtide.operators.constraints import accepted, as_observation, as_stored,
 from railtide.operators.fusion import fuse_polls
 from railtide.operators.ordering import with_position
 from railtide.operators.synthetic import TRAFFIC
+from railtide.plans.training_sets.table import append_training_rows, replace_training_rows
 from railtide.sources.schemas import OBSERVATION_COLUMNS
 from railtide.sources.store import Store
 from railtide.sources.tables import (
@@ -63,7 +64,7 @@ def training_file_load(spark: SparkSession, tables: Tables, output: str | None =
     store = Store(spark, output)
     files = store.unseen(training_files(spread(read_table(spark, tables, "work_files"))), "loaded_files", ["path"])
     with cached(read_training_lines(files)) as lines, store.update() as update:
-        update.append("training_rows", training_sets.with_row_ids(accepted(lines).drop("line"), update.version))
+        append_training_rows(update, accepted(lines).drop("line"))
         update.append("rejected_lines", rejected(lines).select("path", "line", "reason"))
         update.append("loaded_files", files.select("path", "modified_at"))
     return store.read("training_rows").select("path", *OBSERVATION_COLUMNS)
@@ -78,7 +79,7 @@ def training_merge_dedup(spark: SparkSession, tables: Tables, output: str | None
     landed = accepted(read_training_lines(training_files(spread(read_table(spark, tables, "work_files")))))
     merged = training_sets.merge_observations(read_current(store, tables, "training_rows"), landed)
     with store.update() as update:
-        saved = update.replace("training_rows", training_sets.with_row_ids(merged, update.version))
+        saved = replace_training_rows(update, merged)
     return saved.select(*merged.columns)
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CSV = {
@@ -70,12 +70,24 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_working_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and log files below a folder, one row each: relative ``path``, ``modified_at``, ``content``."""
+    """The CSV and log files below a folder, one row each: relative ``path``, ``modified_at``, ``content``.
+
+    A scan passes over files of zero bytes, yet an empty log still stands for a run. Those files are added from
+    the scan's list of file names, without a time.
+    """
     file_system, path = _resolve(spark, folder)
-    prefix = file_system.makeQualified(path).toString().rstrip("/") + "/"
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup="true", pathGlobFilter="*.{csv,log}")
-    return found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+    prefix = file_system.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+
+    def relative(uri: str) -> Column:
+        plain = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        return F.substr(plain, F.lit(len(prefix) + 1)).alias("path")
+
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup="true", pathGlobFilter="*.{csv,log}")
+    texts = scan.select(
+        relative("_metadata.file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
+    names = spark.createDataFrame(scan.inputFiles(), "string").select(relative("value"))
+    empty = names.join(texts.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
+    return texts.unionByName(empty, allowMissingColumns=True)

@@ -13,13 +13,14 @@ from railtide.functions.clock import DAY, utc_date
 from railtide.functions.draws import DEFAULT_SEED
 from railtide.functions.ensemble import FOREST
 from railtide.models.ensemble import load_member
-from railtide.models.refresh import refresh
 from railtide.models.scoring import ADVICE_COLUMNS, with_advice
 from railtide.operators import departures, fusion, services
 from railtide.operators.constraints import accepted
 from railtide.operators.profiles import FLAGS
-from railtide.operators.training_sets import observation_values, with_row_ids
+from railtide.operators.training_sets import observation_values
 from railtide.plans.prediction.jobs import with_forest
+from railtide.plans.prediction.refresh import refresh
+from railtide.plans.training_sets.table import append_training_rows
 from railtide.sources.boards import read_boards
 from railtide.sources.schemas import LABEL, OBSERVATION_COLUMNS
 from railtide.sources.store import Store, Update
@@ -153,12 +154,8 @@ def stream_training_dedup(
     copy. The state store therefore serves as the set's index, and a batch costs one lookup per row.
     """
     store = Store(spark, output)
-
-    def append(unseen: DataFrame, update: Update) -> None:
-        update.append("training_rows", with_row_ids(unseen, update.version))
-
     observations = observation_values(read_stream(spark, tables, "training_rows", files_per_batch))
-    run_stream(observations.dropDuplicates(), store, append, every)
+    run_stream(observations.dropDuplicates(), store, lambda unseen, update: append_training_rows(update, unseen), every)
     return store.read("training_rows").select(*OBSERVATION_COLUMNS)
 
 
