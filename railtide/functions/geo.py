@@ -1,5 +1,7 @@
 """Distances on the globe and the way influence fades with them."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     north = F.sin(F.radians(lat2 - lat1) / 2) ** 2
     east = F.sin(F.radians(lon2 - lon1) / 2) ** 2
     haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
-    # For opposite points rounding can push the haversine a hair above 1; abs keeps the root real.
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    # For opposite points rounding can push the haversine a hair above 1, where the arcsine is undefined.
+    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(math.pi / 2))
+    return 2 * EARTH_RADIUS_KM * half_angle
 
 
 def gaussian_decay(distance_km: Column, sigma_km: float) -> Column:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from railtide.functions.basics import once
 
 _END = "railtide_end_of_body"
+_BROKEN = "railtide_broken_body"
 
+# A comment or a processing instruction.
 _XML_REMARK = r"(?><!--.*?-->|<\?.*?\?>)"
-_XML_NOT_ELEMENTS = rf"(?s){_XML_REMARK}|<!\[CDATA\[.*?\]\]>|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>"
+# Parts of a document in which something may look like a tag without being one.
+_XML_ASIDES = rf"(?s){_XML_REMARK}|<!\[CDATA\[.*?\]\]>|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>"
 _XML_PADDING = rf"(?:\s++|{_XML_REMARK})*+"
 _XML_LAST_END_TAG = rf"(?s)</[^<>]*+>{_XML_PADDING}\z"
 _XML_EMPTY_ROOT = rf"(?s)\A{_XML_PADDING}<[^<]*/>{_XML_PADDING}\z"
@@ -61,10 +64,10 @@ def json_number(value: Column) -> Column:
 def is_well_formed_xml(body: Column) -> Column:
     """Whether the body is exactly one well-formed XML document."""
     marked = F.regexp_replace(F.ltrim(body, F.lit("\ufeff")), _XML_LAST_END_TAG, f"<{_END}>1</{_END}>$0")
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "railtide_broken"}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BROKEN}
     return body.isNotNull() & once(
-        F.from_xml(marked, f"{_END} string, railtide_broken string", options),
-        lambda root: root["railtide_broken"].isNull() & (root[_END].isNotNull() | body.rlike(_XML_EMPTY_ROOT)),
+        F.from_xml(marked, f"{_END} string, {_BROKEN} string", options),
+        lambda root: root[_BROKEN].isNull() & (root[_END].isNotNull() | body.rlike(_XML_EMPTY_ROOT)),
     )
 
 
@@ -84,4 +87,6 @@ def first_xml_element(body: Column, tag: str, attributes: Sequence[str], having:
         element = F.from_xml(F.concat(start_tag, F.lit("/>")), schema, {"ignoreSurroundingSpaces": "false"})
         return F.when((start_tag != "") & is_well_formed_xml(body), element.cast(plain_names))
 
-    return once(F.regexp_extract(F.regexp_replace(body, _XML_NOT_ELEMENTS, ""), pattern, 1), decoded)
+    has_asides = body.contains("<!") | body.contains("<?")
+    elements = F.when(has_asides, F.regexp_replace(body, _XML_ASIDES, "")).otherwise(body)
+    return once(F.regexp_extract(elements, pattern, 1), decoded)

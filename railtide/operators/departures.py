@@ -13,7 +13,7 @@ from railtide.functions.delays import (
 )
 from railtide.functions.draws import Draws
 from railtide.operators.constraints import rejected
-from railtide.operators.skew import broadcast_if_small, first_per_key, last_per_key
+from railtide.operators.skew import first_per_key, fits_broadcast, last_per_key
 from railtide.operators.synthetic import synthetic_values
 from railtide.sources.boards import BACKUP_SERVICE, PRIMARY_SERVICE, read_boards, unreadable_bodies
 from railtide.sources.schemas import OBSERVATION_COLUMNS
@@ -104,13 +104,9 @@ def choose_boards(boards: DataFrame) -> DataFrame:
 
 def live_boards(stations: DataFrame, polls: DataFrame, slots: int, seed: int) -> DataFrame:
     """Each station's first departures in its latest cycle, or drawn filler if no service supplied a board."""
-    latest = last_per_key(polls.select(*VISIT, *POLL_ORDER), ["station_name"], POLL_ORDER).select(*VISIT)
-    # The latest visits are found without reading a body; only their few bodies are then parsed.
-    current = serving_polls(polls).join(broadcast_if_small(materialize(latest)), VISIT, "left_semi")
-    usable = F.filter("entries", lambda entry: entry["minutes_late"].isNotNull())
-    boards = choose_boards(read_boards(current, OBSERVATION_FIELDS)).select(
-        "station_name", "api", F.slice(usable, 1, slots).alias("entries")
-    )
+    latest = materialize(last_per_key(polls.select(*VISIT, *POLL_ORDER), ["station_name"], POLL_ORDER).select(*VISIT))
+    usable = F.slice(F.filter("entries", lambda entry: entry["minutes_late"].isNotNull()), 1, slots)
+    boards = _boards_of_visits(polls, latest).select("station_name", "api", usable.alias("entries"))
 
     served, entry = F.col("api").isNotNull(), F.get("entries", F.col("slot") - 1)
     filler = synthetic_values(Draws(seed, "station_name", "slot"))
@@ -186,6 +182,17 @@ def daily_trips(polls: DataFrame) -> DataFrame:
     )
 
 
+def _boards_of_visits(polls: DataFrame, visits: DataFrame) -> DataFrame:
+    """The chosen boards of some visits. Bodies are parsed where they are read and never shuffled.
+
+    If the visits can be broadcast, only their bodies are parsed; otherwise all are, and the join comes last.
+    """
+    candidates = serving_polls(polls)
+    if fits_broadcast(visits):
+        return choose_boards(read_boards(candidates.join(F.broadcast(visits), VISIT, "left_semi"), OBSERVATION_FIELDS))
+    return choose_boards(read_boards(candidates, OBSERVATION_FIELDS)).join(visits, VISIT)
+
+
 def _departure_hour(entry: Column) -> Column:
     text = entry["when_of_any_type"]
     hour = F.coalesce(written_hour(text), F.lit(HOUR_IF_UNREADABLE))

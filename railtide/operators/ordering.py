@@ -54,7 +54,9 @@ class OrderedGroups:
     def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """For groups that are long by nature, such as all polls of one service."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        # Each slice goes to the task of its own number; hashing would give some tasks several and others none.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(materialize(ranged).repartitionById(tasks, "_slice"), keys, order)
 
     @classmethod
     def of(

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.railtide.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 100_000
+# A broadcast may hold this many tasks' worth of narrow rows.
+BROADCAST_FACTOR = 10
 
 
 def max_task_rows(spark: SparkSession) -> int:
-    """The most rows that a step may hand to one task, or broadcast, before it must take the split path."""
+    """The most rows that a step may hand to one task before it must take the split path."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def fits_broadcast(materialized: DataFrame) -> bool:
+    """Count narrow, already computed rows to see whether every executor can hold a copy of them."""
+    return materialized.count() <= BROADCAST_FACTOR * max_task_rows(materialized.sparkSession)
+
+
 def broadcast_if_small(materialized: DataFrame) -> DataFrame:
-    """Mark narrow, already computed rows for broadcast if counting them shows that they are few."""
-    is_small = materialized.count() <= max_task_rows(materialized.sparkSession)
-    return F.broadcast(materialized) if is_small else materialized
+    """Mark the rows for broadcast if they fit; otherwise a join with them shuffles as usual."""
+    return F.broadcast(materialized) if fits_broadcast(materialized) else materialized
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

@@ -9,7 +9,7 @@ from railtide.operators.constraints import accepted, check_station_records
 from railtide.operators.station_identity import identity_groups
 from railtide.sources.schemas import TABLES
 from railtide.sources.store import Store
-from railtide.sources.tables import Tables, read_current, read_table
+from railtide.sources.tables import Tables, read_current, read_table, spread
 from railtide.sources.workspace import cached, materialize
 
 SEARCH_PATTERNS = ("köln", "^harnsel[ -]", "(feld|mühle)$", "p&r", "abzw .*au[)]")
@@ -25,15 +25,16 @@ def station_download(
     """
     store = Store(spark, output)
     if force_refresh or "stations_live" not in store:
-        inputs = [read_table(spark, tables, name) for name in ("stations", "station_replies", "name_fixes")]
-        store.publish("stations_live", station_lists.live_station_list(*inputs), "csv")
+        stations, fixes = read_table(spark, tables, "stations"), read_table(spark, tables, "name_fixes")
+        replies = spread(read_table(spark, tables, "station_replies"))
+        store.publish("stations_live", station_lists.live_station_list(stations, replies, fixes), "csv")
     return store.read("stations_live")
 
 
 def station_info(spark: SparkSession, tables: Tables) -> DataFrame:
     """Describe each stored station from its latest XML reply, or from the table if there is none."""
-    stations, replies = read_table(spark, tables, "stations"), read_table(spark, tables, "station_replies")
-    return station_lists.describe_stations(stations, replies)
+    replies = spread(read_table(spark, tables, "station_replies"))
+    return station_lists.describe_stations(read_table(spark, tables, "stations"), replies)
 
 
 def station_search(spark: SparkSession, tables: Tables, patterns: Sequence[str] = SEARCH_PATTERNS) -> DataFrame:

@@ -6,7 +6,7 @@ from railtide.operators import zones
 from railtide.operators.constraints import accepted, rejected
 from railtide.sources.matrices import read_matrix
 from railtide.sources.store import Store
-from railtide.sources.tables import Tables, read_if_available, read_table
+from railtide.sources.tables import Tables, read_if_available, read_table, spread
 
 MATRIX = "zone_interaction_matrix"
 
@@ -31,7 +31,7 @@ def zone_feature_build(
     placed on the map are saved apart, with the reason.
     """
     zone_table = read_table(spark, tables, "zones")
-    judged = zones.place_records(read_table(spark, tables, "station_records"), zone_table)
+    judged = zones.place_records(spread(read_table(spark, tables, "station_records")), zone_table)
     with Store(spark, output).update() as update:
         update.replace("zone_features", zones.zone_influence_columns(accepted(judged), zone_table, sigma_km), "csv")
         update.replace("unplaced_records", rejected(judged), "csv")

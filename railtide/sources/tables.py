@@ -99,7 +99,7 @@ def read_polls(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has fewer splits than that, ahead of costly parsing.
+    """Deal a scan out over all cores if it has far fewer splits than that, ahead of costly work on each row.
 
     Raw bodies compress so well that a single split can hold minutes of work. A large table has enough splits
     and is left alone, so its bodies are never shuffled.

@@ -29,15 +29,14 @@ def read_training_lines(files: DataFrame) -> DataFrame:
     split = files.withColumn("layout", once(header, _layout)).select(
         "path", "layout", F.explode(data_lines).alias("line")
     )
-    typed = split.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("fields"))
-
-    texts = {name: _field_text(name) for name in OBSERVATION}
-    values = {name: _READERS[data_type](texts[name]) for name, data_type in OBSERVATION.items()}
+    texts = once(csv_fields(F.col("line")), _texts_by_column)
+    values = {name: _READERS[data_type](F.col("text")[name]) for name, data_type in OBSERVATION.items()}
+    unreadable = {name: F.col("text")[name].isNotNull() & F.col(name).isNull() for name in OBSERVATION}
     reason = F.coalesce(
-        F.when(F.size("fields") != F.col("layout.width"), "field_count"),
-        *(F.when(texts[name].isNotNull() & F.col(name).isNull(), f"unreadable_{name}") for name in OBSERVATION),
+        F.when(~F.col("text.fits_header"), "field_count"),
+        *(F.when(is_unreadable, f"unreadable_{name}") for name, is_unreadable in unreadable.items()),
     )
-    judged = typed.withColumns(values).withColumn("reason", reason)
+    judged = split.withColumn("text", F.explode(F.array(texts))).withColumns(values).withColumn("reason", reason)
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
     return judged.select("path", *OBSERVATION, "reason", rejected_line)
 
@@ -51,5 +50,7 @@ def _layout(header: Column) -> Column:
     return F.struct(F.size(header).alias("width"), *indexes)
 
 
-def _field_text(name: str) -> Column:
-    return F.nullif(F.get("fields", F.col("layout")[name]), F.lit(""))
+def _texts_by_column(fields: Column) -> Column:
+    """A line's fields under the names of their columns; an empty or missing field is null."""
+    texts = [F.nullif(F.get(fields, F.col("layout")[name]), F.lit("")).alias(name) for name in OBSERVATION]
+    return F.struct((F.size(fields) == F.col("layout.width")).alias("fits_header"), *texts)

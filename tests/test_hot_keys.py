@@ -83,8 +83,8 @@ def test_only_counted_few_rows_are_broadcast(spark):
     def plan(size):
         return executed_plan(spark.range(99).join(broadcast_if_small(spark.range(size)), "id"))
 
-    assert "Broadcast" in plan(7)
-    assert "Broadcast" not in plan(8)
+    assert "Broadcast" in plan(70)
+    assert "Broadcast" not in plan(71)
 
 
 def test_too_many_zones_for_a_literal_are_joined_instead(spark, tiny):
