@@ -1,36 +1,34 @@
 """Applying station records strictly one after another, each seeing what the earlier ones did.
 
-Only one question truly needs the order: which records add a station or hand it a new number (``eva``)?
-Call those *moves*. Records that provably are no move are set aside, the rest fall into groups that share no
-name or number, and the groups are stepped through in parallel. With the moves known, every record's outcome
-follows from running aggregates, which split a busy station over many tasks.
+Once it is known which records add or renumber a station (see ``station_moves``), every record's outcome follows
+from joins and running aggregates, which split a busy station over many tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.operators.components import connected_components
 from railtide.operators.constraints import station_rules, with_verdict
 from railtide.operators.ordering import OrderedGroups, with_position
-from railtide.operators.skew import look_up, max_task_rows
+from railtide.operators.skew import look_up
 from railtide.operators.station_merge import RECORD_ORDER
-from railtide.sources.workspace import materialize
+from railtide.operators.station_moves import START, find_moves
 
-_STEP = ("step", "name", "eva")
+_CODES = ("eva", "ds100")
+# Rows that are no record have no record_id, and so come before the record of the same step.
+_TIMELINE = ["step", "record_id"]
 
 
 def decide_records(stations: DataFrame, records: DataFrame) -> DataFrame:
     """Every record with its ``step`` in the order, its ``outcome`` and its ``target`` station's name."""
     judged = with_verdict(records, station_rules())
     valid = with_position(judged.where("valid").select(*records.columns), RECORD_ORDER, "step")
-    stored = stations.select(F.lit(0).cast("long").alias("step"), "name", "eva", "id")
-    moves = materialize(_find_moves(_possible_moves(stored.select(*_STEP), valid.select(*_STEP))))
+    stored = stations.select(F.lit(START).cast("long").alias("step"), "name", "eva", "id")
+    moves = find_moves(stored.drop("id"), valid.select("step", "name", "eva"))
 
     history = stored.unionByName(moves, allowMissingColumns=True)
     # Compared as structs, stations rank by age: stored ones by id, then new ones by the step that added them.
     ages = history.groupBy("name").agg(F.min(F.struct("step", "id", "name")).alias("station"))
-    with_holder = _with_holder(valid, look_up(history, ages, "name"))
-    matched = look_up(with_holder, ages, "name")
+    matched = look_up(_with_holder(valid, look_up(history, ages, "name")), ages, "name")
 
     namesake = F.when(F.col("station.step") <= F.col("step"), F.col("station"))
     target = F.least(namesake, "holder")["name"]
@@ -51,80 +49,26 @@ def applied_records(decided: DataFrame) -> DataFrame:
 
 def replay_report(stations: DataFrame, decided: DataFrame) -> DataFrame:
     """What each record did, and the codes that its station had just afterwards."""
-    codes = ("eva", "ds100")
-    steps = decided.select("record_id", "outcome", "target", "step", *codes)
-    start = stations.select(F.col("name").alias("target"), F.lit(0).alias("step"), *codes)
-    takes_effect = F.col("target").isNotNull() & ~F.col("outcome").eqNullSafe("conflict")
-    latest = {f"last_{code}": F.when(takes_effect & F.col(code).isNotNull(), F.struct("step", code)) for code in codes}
-    timelines = OrderedGroups.of(steps.unionByName(start, allowMissingColumns=True), ["target"], ["step", "record_id"])
-    return (
-        timelines.running(maxima=latest)
-        .rows.where(F.col("record_id").isNotNull())
-        .select(
-            "record_id",
-            "outcome",
-            F.col("target").alias("station_name"),
-            *(F.col(f"last_{code}.{code}").alias(f"{code}_after") for code in codes),
-        )
-    )
-
 
-def _possible_moves(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored stations (as step 0) and the records that might be moves, labelled with their ``group``."""
-    numbered = records.where(F.col("eva").isNotNull())
-    # A stored station that is never listed under another number keeps its own, so nobody can move to it.
-    renumbering = numbered.select(F.col("name").alias("listed_name"), F.col("eva").alias("listed_eva")).distinct()
-    differs = (F.col("name") == F.col("listed_name")) & (F.col("eva") != F.col("listed_eva"))
-    kept_for_good = stored.join(renumbering, differs, "left_anti").select("eva")
-    contested = look_up(numbered, kept_for_good, "eva", "left_anti")
-    # A record without a number can only add its name, and only the first such record can.
-    unnumbered = records.where(F.col("eva").isNull()).groupBy("name", "eva").agg(F.min("step").alias("step"))
-    steps = materialize(stored.unionByName(contested).unionByName(unnumbered))
-
-    # Two keys with the same hash would only put two groups into one, which does no harm.
-    name_node, number_node = F.xxhash64(F.lit("name"), "name"), F.xxhash64(F.lit("eva"), "eva")
-    links = steps.where(F.col("eva").isNotNull()).select(name_node.alias("a"), number_node.alias("b"))
-    grouped = steps.join(connected_components(links), name_node == F.col("node"), "left").select(
-        F.coalesce("component", name_node).alias("group"), *_STEP
+    def written(code: str) -> Column:
+        takes_effect = F.col("target").isNotNull() & ~F.col("outcome").eqNullSafe("conflict")
+        return F.when(takes_effect & F.col(code).isNotNull(), F.struct("step", code))
+
+    start = stations.select(F.col("name").alias("target"), F.lit(START).alias("step"), *_CODES)
+    steps = decided.select("record_id", "outcome", *start.columns).unionByName(start, allowMissingColumns=True)
+    latest = {f"last_{code}": written(code) for code in _CODES}
+    carried = OrderedGroups.of(steps, ["target"], _TIMELINE).running(maxima=latest).rows
+    return carried.where(F.col("record_id").isNotNull()).select(
+        "record_id",
+        "outcome",
+        F.col("target").alias("station_name"),
+        *(F.col(f"last_{code}.{code}").alias(f"{code}_after") for code in _CODES),
     )
 
-    # After any record its number is held, so the same number again changes nothing. This thins out a busy
-    # station's records in stretches of bounded length, before a group comes together in one task.
-    stretch = F.floor(F.col("step") / max_task_rows(records.sparkSession))
-    previous = F.lag("eva").over(Window.partitionBy("group", stretch).orderBy("step"))
-    repeats = F.coalesce(previous == F.col("eva"), F.lit(False))
-    return grouped.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")
-
-
-def _find_moves(candidates: DataFrame) -> DataFrame:
-    """Stream each group in order, remembering only which of its stations holds which number."""
-
-    # Nested, so that it travels with the task and the executors need not have this package installed.
-    def keep_moves(batches):
-        current_group, number_of, held = None, {}, set()
-        for batch in batches:
-            is_move = []
-            for group, name, eva in zip(*(batch[column].to_pylist() for column in ("group", "name", "eva"))):
-                if group != current_group:
-                    current_group, number_of, held = group, {}, set()
-                is_move.append(name not in number_of if eva is None else eva not in held)
-                if is_move[-1]:
-                    held.discard(number_of.get(name))
-                    held.add(eva)
-                    number_of[name] = eva
-            yield batch.filter(is_move)
-
-    in_order = candidates.repartition("group").sortWithinPartitions("group", "step")
-    return in_order.mapInArrow(keep_moves, candidates.schema).where("step > 0").select(*_STEP)
-
 
 def _with_holder(records: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``holder``, the station that has the record's number just after the record: an as-of join."""
-    handovers = history.where(F.col("eva").isNotNull()).select(
-        "eva", "step", F.struct("step", "station").alias("handover")
-    )
-    # A handover has no record_id, so it sorts ahead of the record that caused it.
-    events = records.unionByName(handovers, allowMissingColumns=True)
-    carried = OrderedGroups.sliced(events, ["eva"], ["step", "record_id"]).running(maxima={"last": F.col("handover")})
-    found = carried.rows.where(F.col("record_id").isNotNull())
+    handovers = history.where(F.col("eva").isNotNull()).select("eva", "step", F.struct("step", "station").alias("to"))
+    timelines = OrderedGroups.sliced(records.unionByName(handovers, allowMissingColumns=True), ["eva"], _TIMELINE)
+    found = timelines.running(maxima={"last": F.col("to")}).rows.where(F.col("record_id").isNotNull())
     return found.select(*records.columns, F.col("last.station").alias("holder"))

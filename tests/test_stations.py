@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from railtide.operators.skew import TASK_ROWS_SETTING
 from railtide.plans.stations import jobs
 from railtide.sources.store import Store
 from tests.brute_force.stations import replay
@@ -13,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     at,
     by_key,
+    configured,
     csv_lines,
     rows_of,
     stopping_before_publishing,
@@ -52,7 +54,7 @@ def test_upsert_fills_ids_and_times_and_quarantines_with_reasons(spark, tmp_path
     jobs.station_upsert(spark, write_tables(tmp_path, stations=STORED, station_records=RECORDS), output)
     table = by_key(Store(spark, output).read("stations"), "name")
     assert {name: row["action"] for name, row in table.items()} == {"A": "updated", "B": "unchanged", "C": "inserted"}
-    assert [table["A"][name] for name in ("id", "ds100", "latitude", "longitude")] == [7, "OLD", Decimal("48.12345679"), 2]
+    assert {"id": 7, "ds100": "OLD", "latitude": Decimal("48.12345679"), "longitude": 2}.items() <= table["A"].items()
     assert table["A"]["updated_at"] > table["A"]["created_at"] == table["B"]["updated_at"] == at(0)
     assert table["C"]["id"] == 2**40 + 1 and table["C"]["created_at"] > at(0)
 
@@ -77,10 +79,11 @@ def test_upsert_survives_a_stop_and_applies_no_record_twice(spark, tmp_path, out
     assert Store(spark, output).read("rejected_records").count() == 3
 
 
-@pytest.mark.parametrize(("seed", "names", "numbers"), [(1, 6, 9), (2, 40, 60), (3, 150, 120)])
-def test_replay_of_heavily_entangled_records_equals_one_by_one(spark, tmp_path, output, seed, names, numbers):
-    chance = random.Random(seed)
-    stored = [{"id": 99 - index, "name": f"S{index}", "eva": str(index) if index % 4 else None} for index in range(names // 2)]
+@pytest.mark.parametrize("task_rows", ["1000", "40"])
+@pytest.mark.parametrize(("names", "numbers"), [(6, 9), (40, 60), (150, 120)])
+def test_replay_of_heavily_entangled_records_equals_one_by_one(spark, tmp_path, output, names, numbers, task_rows):
+    chance = random.Random(names)
+    stored = [{"id": 99 - n, "name": f"S{n}", "eva": str(n) if n % 4 else None} for n in range(names // 2)]
     records = [
         {
             "record_id": record_id,
@@ -93,7 +96,8 @@ def test_replay_of_heavily_entangled_records_equals_one_by_one(spark, tmp_path,
     ]
     tables = write_tables(tmp_path, stations=stored, station_records=records)
     report, final = replay(LoadedTables(tables))
-    assert_same_rows(rows_of(jobs.station_upsert_replay(spark, tables, output)), report)
+    with configured(spark, {TASK_ROWS_SETTING: task_rows}):
+        assert_same_rows(rows_of(jobs.station_upsert_replay(spark, tables, output)), report)
 
     codes = ("name", "eva", "ds100")
     saved = Store(spark, output).read("stations")
