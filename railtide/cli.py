@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from railtide.catalog import all_jobs
 from railtide.session import build_session
+from railtide.sources.database import append_to_database
 from railtide.sources.store import Store
 from railtide.sources.tables import table_locations
 
@@ -19,7 +20,7 @@ _PARSERS = {str: str, str | None: str, int: int, int | None: int, float: float}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(_parser().parse_args(argv))
-    name, tables, elsewhere, shown = (options.pop(key) for key in ("job", "tables", "table", "show"))
+    name, tables, elsewhere, database, shown = map(options.pop, ("job", "tables", "table", "append_to", "show"))
     job = all_jobs()[name]
     if elsewhere:
         tables = table_locations(tables, **dict(elsewhere))
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, tables, **options)
     if save_to:
         result = Store(spark, save_to).publish(name, result)
+    if database:
+        append_to_database(result, *database)
     if shown:
         result.show(shown, truncate=40)
 
@@ -52,6 +55,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         "--table", action="append", nargs=2, metavar=("NAME", "LOCATION"), help="take one table from elsewhere"
     )
     command.add_argument("--output", help="folder in which the outputs are kept")
+    command.add_argument("--append-to", nargs=2, metavar=("JDBC_URL", "TABLE"), help="insert the result there")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")

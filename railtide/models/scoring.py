@@ -1,12 +1,15 @@
 """Answering dispatchers with saved models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.delays import DEFAULT_DISTANCE_KM, advice, fixed_range, is_peak_hour
 from railtide.functions.ensemble import ENSEMBLE, interval, member_spread, z_value
 from railtide.models.ensemble import Ensemble, Member
 from railtide.models.features import with_features
+from railtide.operators.skew import fits_broadcast
+from railtide.sources.schemas import JOURNEY_COLUMNS
+from railtide.sources.workspace import materialize
 
 ADVICE_COLUMNS = ("predicted", "lower_bound", "upper_bound", "advice")
 
@@ -14,7 +17,7 @@ ADVICE_COLUMNS = ("predicted", "lower_bound", "upper_bound", "advice")
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with a ``reason`` if its hour or weekday is missing or impossible."""
 
-    def outside(name: str, highest: int):
+    def outside(name: str, highest: int) -> Column:
         return ~F.coalesce(F.col(name).between(0, highest), F.lit(False))
 
     reason = F.when(outside("time_of_day", 23), "hour_range").when(outside("day_of_week", 6), "weekday_range")
@@ -34,7 +37,7 @@ def as_journeys(requests: DataFrame) -> DataFrame:
 
 def with_interval(journeys: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Add every member's prediction, the ensemble's, and its interval at the row's ``confidence_level``."""
-    predicted = ensemble.predict(with_features(journeys)).withColumnRenamed(ENSEMBLE, "predicted")
+    predicted = _predict(journeys, ensemble).withColumnRenamed(ENSEMBLE, "predicted")
     z = z_value(F.col("confidence_level"))
     lower, upper = interval(F.col("predicted"), member_spread(), z)
     return predicted.withColumns({"z": z, "lower_bound": lower, "upper_bound": upper})
@@ -42,8 +45,20 @@ def with_interval(journeys: DataFrame, ensemble: Ensemble) -> DataFrame:
 
 def with_advice(journeys: DataFrame, member: Member) -> DataFrame:
     """Add one model's prediction to a tenth of a minute, the fixed range around it, and what to do."""
-    predicted = member.predict(with_features(journeys)).withColumn("predicted", F.round(member.name, 1))
+    predicted = _predict(journeys, member).withColumn("predicted", F.round(member.name, 1))
     lower, upper = fixed_range(F.col("predicted"))
     return predicted.withColumns(
         {"model": F.lit(member.name), "lower_bound": lower, "upper_bound": upper, "advice": advice(F.col("predicted"))}
     )
+
+
+def _predict(journeys: DataFrame, model: Ensemble | Member) -> DataFrame:
+    """Walking a hundred trees costs far more than a join, so a journey that recurs is predicted only once.
+
+    Hours, weekdays, flags and listed distances allow few distinct journeys. If a count finds too many for a
+    broadcast, every row is predicted where it is.
+    """
+    distinct = materialize(journeys.select(*JOURNEY_COLUMNS).distinct())
+    if not fits_broadcast(distinct):
+        return model.predict(with_features(journeys))
+    return journeys.join(F.broadcast(model.predict(with_features(distinct))), list(JOURNEY_COLUMNS))

@@ -68,6 +68,15 @@ def check_station_records(records: DataFrame) -> DataFrame:
     return with_verdict(judged, rules).select(*records.columns, "valid", "reasons")
 
 
+def check_stored_delays(delays: DataFrame, stations: DataFrame) -> DataFrame:
+    """Judge rows of the delay table by its rules and by whether the station that they refer to exists."""
+    known = stations.select(F.col("id").alias("station_id"), F.lit(True).alias("has_station"))
+    dangling = F.col("station_id").isNotNull() & F.col("has_station").isNull()
+    rules = {"station_unknown": dangling, **observation_rules()}
+    judged = with_verdict(delays.join(known, "station_id", "left"), rules)
+    return judged.select(*delays.columns, "valid", "reasons")
+
+
 def as_stored() -> list[Column]:
     """An observation's columns in the delay table's names and types: two decimals, boolean flags."""
     numbers = [F.col(name).cast(TABLES["real_delays"][name]).alias(name) for name in NUMERIC_COLUMNS]

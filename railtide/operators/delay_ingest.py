@@ -16,7 +16,8 @@ DELAYS = {**TABLES["real_delays"], "poll_id": "bigint", "position": "int"}
 def in_schema(rows: DataFrame, schema: dict[str, str]) -> DataFrame:
     """The rows with exactly the schema's columns; those that they lack are null."""
     present = set(rows.columns)
-    return rows.select([name if name in present else F.lit(None).cast(kind).alias(name) for name, kind in schema.items()])
+    absent = {name: F.lit(None).cast(data_type) for name, data_type in schema.items() if name not in present}
+    return rows.withColumns(absent).select(*schema)
 
 
 def check_storable(judged: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from railtide.functions.ensemble import (
     weighted_prediction,
     z_value,
 )
+from railtide.operators.quantiles import exact_quantiles
 from railtide.operators.skew import look_up
 
 ACTUAL = "actual_minutes"
@@ -87,7 +88,8 @@ def combined_test_rows(scores: DataFrame) -> DataFrame:
     """Complete test rows with their run's validation figures, the ``ensemble`` prediction and ``spread``."""
     weights = weigh_members(_split(scores, "validation"), ["run_id"])
     combined = weighted_prediction({member: _or_equal(F.col(f"{member}_weight")) for member in MEMBERS})
-    return look_up(_split(scores, "test"), weights, "run_id").withColumns({ENSEMBLE: combined, "spread": member_spread()})
+    test_rows = look_up(_split(scores, "test"), weights, "run_id")
+    return test_rows.withColumns({ENSEMBLE: combined, "spread": member_spread()})
 
 
 def prediction_intervals(combined: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
@@ -116,6 +118,14 @@ def coverage(combined: DataFrame) -> DataFrame:
     return _aggregate_to_rows(combined, ["run_id"], [figures(kind, *ends) for kind, ends in kinds.items()])
 
 
+def needed_margins(combined: DataFrame) -> DataFrame:
+    """Per model, the half-width of a fixed range that holds 68%, 95% and 99% of all actual delays."""
+    models = (*MEMBERS, ENSEMBLE)
+    errors = combined.select([F.abs(F.col(ACTUAL) - F.col(model)).alias(model) for model in models])
+    margins = exact_quantiles(errors, models, {f"margin_{level * 100:.0f}": level for level in Z_BY_LEVEL})
+    return margins.withColumnRenamed("column_name", "model")
+
+
 def advice_matrix(combined: DataFrame) -> DataFrame:
     """For every pair of advice needed and advice given, how many rows it has; empty pairs included."""
     pairs = combined.groupBy(advice(F.col(ACTUAL)).alias("needed"), advice(F.col(ENSEMBLE)).alias("advised")).count()

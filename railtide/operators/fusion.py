@@ -79,6 +79,11 @@ def fuse_polls(
     return fused_observations(earliest_readings(poll_readings(polls)), weights, other_weight)
 
 
+def fused_periods(readings: DataFrame) -> DataFrame:
+    """One fused delay per station and period, from the period's earliest readings."""
+    return fuse(readings, PERIOD).drop("observed_at")
+
+
 def reading_agreement(readings: DataFrame) -> DataFrame:
     """Per station and pair of services, how much their earliest readings of the same visit differ."""
     # One element per service, so the list is as short as the list of services.

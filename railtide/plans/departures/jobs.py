@@ -77,6 +77,12 @@ def fused_collection(
     return Store(spark, output).publish("fused_observations", fused)
 
 
+def period_fusion(spark: SparkSession, tables: Tables, period_seconds: int = fusion.PERIOD_SECONDS) -> DataFrame:
+    """One fused delay per station and period of the clock, for polls that have already landed."""
+    readings = fusion.period_readings(read_polls(spark, tables), period_seconds)
+    return fusion.fused_periods(fusion.earliest_readings(readings, fusion.PERIOD))
+
+
 def live_departure_board(spark: SparkSession, tables: Tables, slots: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each station's next departures as of its latest visit, with synthetic filler where no service answered."""
     stations, polls = read_table(spark, tables, "stations"), read_table(spark, tables, "board_polls")

@@ -29,6 +29,11 @@ def interval_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     return evaluation.coverage(_test_rows(spark, tables))
 
 
+def fixed_range_calibration(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Find per model how wide the dispatchers' fixed range has to be to reach each confidence level."""
+    return evaluation.needed_margins(_test_rows(spark, tables))
+
+
 def advice_confusion(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count how often the advice from the predicted delay is the one that the actual delay called for."""
     return evaluation.advice_matrix(_test_rows(spark, tables))

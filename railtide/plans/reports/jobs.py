@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railtide.operators import history, profiles
 from railtide.operators.ordering import first_rows
 from railtide.sources.store import Store
-from railtide.sources.tables import Tables, read_table, small_table
+from railtide.sources.tables import Tables, read_table, small_table, table_locations
 
 
 def describe_observations(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -14,12 +14,15 @@ def describe_observations(spark: SparkSession, tables: Tables) -> DataFrame:
     return profiles.describe(read_table(spark, tables, "training_rows"))
 
 
-def delay_analysis_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def delay_analysis_report(
+    spark: SparkSession, tables: Tables, output: str | None = None, training_set: str | None = None
+) -> DataFrame:
     """Report the training set's typical delay, and how much worse rush hours, the hub and both together are.
 
-    The report is saved as CSV along with the list of columns and the summary of each numeric one.
+    ``training_set`` is where the set is, by default the ``training_rows`` table. The report is saved as CSV
+    along with the list of columns and the summary of each numeric one.
     """
-    rows = read_table(spark, tables, "training_rows")
+    rows = read_table(spark, table_locations(tables, training_rows=training_set), "training_rows")
     columns = [{"column_name": name, "data_type": data_type} for name, data_type in rows.dtypes]
     with Store(spark, output).update() as update:
         update.replace("columns", small_table(spark, columns, "column_name string, data_type string"), "csv")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from railtide.functions.draws import DEFAULT_SEED
 from railtide.operators import training_sets
-from railtide.operators.constraints import accepted, as_observation, as_stored, observation_rules, rejected, with_verdict
+from railtide.operators.constraints import (
+    accepted,
+    as_observation,
+    as_stored,
+    check_stored_delays,
+    observation_rules,
+    rejected,
+    with_verdict,
+)
 from railtide.operators.fusion import fuse_polls
 from railtide.operators.ordering import with_position
 from railtide.operators.synthetic import TRAFFIC
@@ -105,6 +113,12 @@ def observation_constraint_check(spark: SparkSession, tables: Tables, output: st
     return checked.select("row_id", "valid", "reasons")
 
 
+def delay_table_check(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Audit the stored delays against the rules that a database would enforce, the station key included."""
+    delays, stations = read_table(spark, tables, "real_delays"), read_table(spark, tables, "stations")
+    return check_stored_delays(delays, stations).select("id", "valid", "reasons")
+
+
 def load_training_data(spark: SparkSession, tables: Tables) -> DataFrame:
     """All observations of the delay store or, if it is missing or empty, of the saved training set.
 

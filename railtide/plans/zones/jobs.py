@@ -6,18 +6,21 @@ from railtide.operators import zones
 from railtide.operators.constraints import accepted, rejected
 from railtide.sources.matrices import read_matrix
 from railtide.sources.store import Store
-from railtide.sources.tables import Tables, read_if_available, read_table, spread
+from railtide.sources.tables import Tables, read_if_available, read_table, spread, table_locations
 
 MATRIX = "zone_interaction_matrix"
 
 
-def network_build(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def network_build(
+    spark: SparkSession, tables: Tables, output: str | None = None, station_list: str | None = None
+) -> DataFrame:
     """Assign listed stations to every zone whose name they contain, and save that network as CSV.
 
-    If there is no ``station_records`` table, each zone gets its main station as a placeholder.
+    ``station_list`` is where the list is, by default the ``station_records`` table. If there is no list, each
+    zone gets its main station as a placeholder.
     """
     zone_table = read_table(spark, tables, "zones")
-    records = read_if_available(spark, tables, "station_records")
+    records = read_if_available(spark, table_locations(tables, station_records=station_list), "station_records")
     listed = zones.placeholder_records(zone_table) if records is None else records
     return Store(spark, output).publish("network", zones.assign_by_name(listed, zone_table), "csv")
 

@@ -36,12 +36,13 @@ _OTHER_NAMES = {"observed_at": "timestamp", "listed_at": "timestamp"}
 _ROW_IDS = ("row_id", "record_id")
 
 
-def table_locations(folder: str, **elsewhere: str) -> dict[str, str]:
-    """Locations of all tables in a folder, except for those named to be somewhere else."""
+def table_locations(tables: Tables, **elsewhere: str | None) -> dict[str, str]:
+    """The tables' locations, except for those that are named to be somewhere else."""
     unknown = elsewhere.keys() - TABLES.keys()
     if unknown:
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
-    return {name: elsewhere.get(name) or locate(folder, name) for name in TABLES}
+    usual = tables if isinstance(tables, Mapping) else {name: locate(tables, name) for name in TABLES}
+    return {**usual, **{name: location for name, location in elsewhere.items() if location}}
 
 
 def locate(tables: Tables, name: str) -> str:

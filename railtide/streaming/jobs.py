@@ -97,7 +97,7 @@ def stream_window_fusion(
     def fuse(polls: DataFrame, update: Update) -> None:
         readings = fusion.period_readings(spread(polls), period_seconds)
         touched = merge_into_partitions("readings", readings, day, earliest, store, update)
-        update.replace_partitions("fused_periods", fusion.fuse(touched, fusion.PERIOD).drop("observed_at"), day)
+        update.replace_partitions("fused_periods", fusion.fused_periods(touched), day)
 
     run_stream(read_stream(spark, tables, "board_polls", files_per_batch), store, fuse, every)
     return store.read("fused_periods")

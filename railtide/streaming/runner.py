@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from railtide.functions.clock import utc_date
+from railtide.operators.skew import broadcast_if_small
 from railtide.sources import files
 from railtide.sources.schemas import ddl
 from railtide.sources.store import Store, Update, partitions_of
@@ -50,7 +51,8 @@ def run_stream(stream: DataFrame, store: Store, step: Step, every: str | None =
     if _LAST_BATCH in store.notes and not files.exists(store.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell what it has already published")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -72,13 +74,19 @@ def first_deliveries(polls: DataFrame, store: Store, update: Update) -> Iterator
         fresh = stack.enter_context(cached(polls))
         if _SEEN_POLLS in store:
             seen = store.read(_SEEN_POLLS, partitions_of(fresh, day))
-            fresh = stack.enter_context(cached(fresh.join(seen, "poll_id", "left_anti")))
+            repeated = seen.join(broadcast_if_small(fresh.select("poll_id")), "poll_id", "left_semi")
+            fresh = stack.enter_context(cached(fresh.join(repeated, "poll_id", "left_anti")))
         update.append(_SEEN_POLLS, fresh.select("poll_id", "fetched_at"), day)
         yield fresh
 
 
 def merge_into_partitions(
-    name: str, rows: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame], store: Store, update: Update
+    name: str,
+    rows: DataFrame,
+    partition: Column,
+    combine: Callable[[DataFrame], DataFrame],
+    store: Store,
+    update: Update,
 ) -> DataFrame:
     """Fold rows into a partitioned table with ``combine``, and return the partitions that were rewritten.
 

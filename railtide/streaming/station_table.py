@@ -52,7 +52,8 @@ def report(store: Store) -> DataFrame:
 def _with_lasting_ids(merged: DataFrame, store: Store, update: Update) -> DataFrame:
     """An added station keeps the id and the creation time that it got when it first appeared."""
     used_ids = merged.select("id").union(store.read(_IDS).select("id")) if _IDS in store else merged
-    newcomers = station_merge.number_new_stations(store.unseen(merged, _IDS, ["name"]), station_merge.highest_id(used_ids))
+    without_id = store.unseen(merged, _IDS, ["name"])
+    newcomers = station_merge.number_new_stations(without_id, station_merge.highest_id(used_ids))
     update.append(_IDS, newcomers.select("name", "id", "created_at"))
     assigned = update.read(_IDS).select("name", F.struct("id", "created_at").alias("assigned"))
     lasting = {name: F.coalesce(f"assigned.{name}", name) for name in ("id", "created_at")}

@@ -51,8 +51,8 @@ def ridge_model(tables):
 
 def zone_aware_ridge(tables):
     pull = {
-        station_id: sum(zone["population"] / 1e6 * math.exp(-_km(station, zone) ** 2 / 5000) for zone in tables["zones"])
-        for station_id, station in _located(tables).items()
+        key: sum(zone["population"] / 1e6 * math.exp(-_km(station, zone) ** 2 / 5000) for zone in tables["zones"])
+        for key, station in _located(tables).items()
     }
     rows = [row | {"pull": pull[row["station_id"]]} for row in _timed_delays(tables) if is_complete(row)]
     cut = datetime(2025, 2, 15, tzinfo=UTC)
@@ -74,7 +74,9 @@ def zone_delay_propagation(tables):
     zones = sorted(tables["zones"], key=lambda zone: zone["zone_name"])
     strengths = np.array([[0 if a is b else math.exp(-_km(a, b) ** 2 / 1800) for b in zones] for a in zones])
     home = {key: np.argmin([_km(station, zone) for zone in zones]) for key, station in _located(tables).items()}
-    dated = [row | {"day": row["api_timestamp"].date(), "zone": home[row["station_id"]]} for row in _timed_delays(tables)]
+    dated = [
+        row | {"day": row["api_timestamp"].date(), "zone": home[row["station_id"]]} for row in _timed_delays(tables)
+    ]
     for (day,), rows in grouped(dated, "day").items():
         own = np.zeros(len(zones))
         for (index,), delays in grouped(rows, "zone").items():

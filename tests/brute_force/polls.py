@@ -49,9 +49,13 @@ def fused_collection(tables):
         }
 
 
+def period_fusion(tables):
+    for (station, start), kept in grouped(_earliest(tables, "period"), "station_name", "period").items():
+        yield {"station_name": station, "period_start": start, "readings": len(kept), "fused_delay": _fused(kept)}
+
+
 def stream_window_fusion(tables):
-    for (station, start), readings in grouped(_earliest(tables, "period"), "station_name", "period").items():
-        yield {"station_name": station, "period_start": start, "readings": len(readings), "fused_delay": _fused(readings)}
+    return period_fusion(tables)
 
 
 def api_reading_agreement(tables):

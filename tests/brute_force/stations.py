@@ -34,7 +34,7 @@ def replay(tables) -> tuple[list[dict], list[dict]]:
     report = []
     for record in sorted(tables["station_records"], key=_listing_order):
         outcome, station = _apply(record, stations) if _is_valid(record) else ("invalid", {})
-        after = {"station_name": station.get("name"), "eva_after": station.get("eva"), "ds100_after": station.get("ds100")}
+        after = {"station_name": station.get("name")} | {f"{key}_after": station.get(key) for key in ("eva", "ds100")}
         report.append({"record_id": record["record_id"], "outcome": outcome} | after)
     return report, stations
 
@@ -52,8 +52,9 @@ def station_identity_groups(tables):
             waiting = [other for other in waiting if other not in linked]
             group += linked
         counts = {f"{key}_count": len({member[key] for member in group} - {None}) for key in ("name", "eva")}
+        counts["group_size"] = len(group)
         for member in group:
-            yield {"record_id": member["record_id"], "group_id": group[0]["record_id"], "group_size": len(group)} | counts
+            yield {"record_id": member["record_id"], "group_id": group[0]["record_id"]} | counts
 
 
 def _latest(tables, asked: str, api: str) -> dict | None:

@@ -77,7 +77,8 @@ def run_sample_predictions(tables):
     for run, _, lines in _run_files(tables, "full.log"):
         start = next((index for index, line in enumerate(lines) if "SAMPLE PREDICTIONS" in line), len(lines))
         split = [line.removesuffix(" min").rpartition(":") for line in takewhile(bool, lines[start + 1 :])]
-        samples = [(label.strip(" "), _number(text)) for label, colon, text in split if colon and _number(text) is not None]
+        read = [(label.strip(" "), _number(text)) for label, colon, text in split if colon]
+        samples = [(label, minutes) for label, minutes in read if minutes is not None]
         for position, (label, minutes) in enumerate(samples, 1):
             yield run | {"position": position, "label": label, "predicted_minutes": minutes}
 
@@ -115,7 +116,8 @@ def run_health(tables):
             new_best = r2 is not None and r2 > best["best_r2"]
             if new_best:
                 best = {"best_r2": r2, "best_run": run}
-            flags = {"new_best": new_best, "alarm": run > 5 and r2 is not None and r2 < 0.2, "health_check": run % 5 == 0}
+            alarm = run > 5 and r2 is not None and r2 < 0.2
+            flags = {"new_best": new_best, "alarm": alarm, "health_check": run % 5 == 0}
             yield {"experiment": row["experiment"], "run": run, "ensemble_r2": r2} | best | flags
 
 

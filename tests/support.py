@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from railtide.sources import files
 from railtide.sources.schemas import TABLES
 
 MONDAY = datetime(2025, 3, 3, 8, 0, tzinfo=UTC)
@@ -122,7 +123,7 @@ def configured(spark, settings: dict[str, str]):
 @contextmanager
 def stopping_before_publishing():
     """Let the job in the block write all its files and then die, just before they would become visible."""
-    with patch("railtide.sources.files.create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+    with patch.object(files, "create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
         yield
 
 

@@ -33,7 +33,7 @@ def test_first_rows_are_the_same_for_small_and_large_limits(spark, limit):
 def test_a_hot_group_is_split_and_its_running_aggregates_carry_over(spark):
     chance = random.Random(1)
     rows = [
-        {"key": chance.choice(["hot", "hot", None, f"rare {step % 40}"]), "step": step, "value": chance.randint(-9, 999)}
+        {"key": chance.choice(["hot", "hot", None, f"k{step % 40}"]), "step": step, "value": chance.randint(-9, 999)}
         for step in range(2000)
     ]
     groups = OrderedGroups.of(small_table(spark, rows, "key string, step int, value int"), ["key"], ["step"])
@@ -54,13 +54,15 @@ def test_quantiles_are_exact_when_one_value_fills_a_third_of_the_column(spark):
     rows[0]["b"] = 3.0
     shares = {"low": 0.0, "third": 1 / 3, "half": 0.5, "high": 0.9, "top": 1.0}
     found = by_key(exact_quantiles(small_table(spark, rows, "a double, b double"), ["a", "b"], shares), "column_name")
-    assert [found["a"][name] for name in shares] == pytest.approx(np.quantile([row["a"] for row in rows], [*shares.values()]))
+    expected = np.quantile([row["a"] for row in rows], list(shares.values()))
+    assert [found["a"][name] for name in shares] == pytest.approx(expected)
     assert [found["b"][name] for name in shares] == [3.0] * 5
 
 
 def test_components_of_a_long_chain_a_star_and_lone_pairs(spark):
     chain, star = range(300), range(1000, 1100)
-    edges = [(node, node + 1) for node in chain[:-1]] + [(star[-1], node) for node in star] + [(-5, -6), (-6, -5), (9**9, 9**9)]
+    edges = [(node, node + 1) for node in chain[:-1]] + [(star[-1], node) for node in star]
+    edges += [(-5, -6), (-6, -5), (9999, 9999)]
     labels = connected_components(small_table(spark, [{"a": a, "b": b} for a, b in edges], "a bigint, b bigint"))
     found = {frozenset(row["node"] for row in rows) for rows in grouped(rows_of(labels), "component").values()}
     assert found == {frozenset(chain), frozenset(star), frozenset({-5, -6})}

@@ -26,7 +26,14 @@ def test_a_body_is_parsed_once(spark, tiny, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["model_features", "holdout_split", "station_search", "run_log_metrics", "run_weight_files", "connection_log_outages"],
+    [
+        "model_features",
+        "holdout_split",
+        "station_search",
+        "run_log_metrics",
+        "run_weight_files",
+        "connection_log_outages",
+    ],
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny, name):
     assert "Exchange" not in plan_of(spark, tiny, name)

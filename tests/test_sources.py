@@ -54,7 +54,7 @@ def test_a_second_writer_does_not_overwrite_the_first(spark, output):
 
 def test_csv_outputs_read_back_exactly(spark, output):
     texts = [None, "", " padded ", 'say "hi", \\ twice', "two\nlines", "cr\r\nlf", "#1", "Köln 😀", "null"]
-    rows = [{"text": text, "number": 0.1 + index / 3, "at": at(index / 7).isoformat()} for index, text in enumerate(texts)]
+    rows = [{"text": text, "number": 0.1 + n / 3, "at": at(n / 7).isoformat()} for n, text in enumerate(texts)]
     frame = small_table(spark, rows, "text string, number double, at timestamp")
     assert rows_of(Store(spark, output).publish("odd", frame, "csv")) == rows_of(frame)
 
@@ -69,7 +69,7 @@ def test_a_csv_file_is_brought_into_the_declared_schema(spark, tmp_path):
     path = tmp_path / "training.csv"
     path.write_text("delay_minutes,time_of_day,timestamp\n1.5,7,2025-03-03T08:00:00\nNaN,x,\n")
     first, second = rows_of(read_table(spark, {"training_rows": str(path)}, "training_rows"))
-    assert (first["delay_minutes"], first["time_of_day"], first["observed_at"], first["source"]) == (1.5, 7, at(0), None)
+    assert {"delay_minutes": 1.5, "time_of_day": 7, "observed_at": at(0), "source": None}.items() <= first.items()
     assert (second["delay_minutes"], second["time_of_day"]) == (None, None)
     assert first["row_id"] != second["row_id"]
 
@@ -81,7 +81,8 @@ def test_a_working_folder_reads_like_the_table_of_its_files(spark, tiny, tmp_pat
     for file in expected:
         (folder / file["path"]).parent.mkdir(parents=True, exist_ok=True)
         (folder / file["path"]).write_bytes(file["content"].encode())
-    assert_same_rows(rows_of(read_table(spark, {"work_files": str(folder)}, "work_files").drop("modified_at")), expected)
+    found = read_table(spark, {"work_files": str(folder)}, "work_files")
+    assert_same_rows(rows_of(found.drop("modified_at")), expected)
 
 
 def test_missing_tables_and_unreachable_databases_are_unavailable(spark, tmp_path):

@@ -79,7 +79,8 @@ def test_an_interrupted_stream_matches_its_sql(spark, awkward, tmp_path, output,
 
 def test_ingest_matches_the_batch_job_down_to_the_quarantine(spark, awkward, tmp_path, output):
     landing, batch = Landing(tmp_path, "board_polls", awkward), str(tmp_path / "batch")
-    result = run_with_interruptions(spark, jobs.stream_departure_ingest, landing, LoadedTables(awkward)["board_polls"], output)
+    rows = LoadedTables(awkward)["board_polls"]
+    result = run_with_interruptions(spark, jobs.stream_departure_ingest, landing, rows, output)
     assert_same_rows(result, rows_of(parse_departures(spark, awkward, batch)))
     assert_same_rows(*(rows_of(Store(spark, folder).read("quarantine")) for folder in (output, batch)))
 
@@ -114,7 +115,8 @@ def test_scoring_uses_one_forest_across_restarts(spark, awkward, tmp_path, outpu
 
 def test_the_station_table_and_its_quarantine_match_one_merge(spark, sample, tmp_path, output):
     landing, batch = Landing(tmp_path, "station_records", sample), str(tmp_path / "batch")
-    result = run_with_interruptions(spark, jobs.stream_station_upsert, landing, LoadedTables(sample)["station_records"], output)
+    rows = LoadedTables(sample)["station_records"]
+    result = run_with_interruptions(spark, jobs.stream_station_upsert, landing, rows, output)
     assert_same_rows(result, rows_of(station_upsert(spark, sample, batch)))
 
     store = Store(spark, output)

@@ -1,6 +1,7 @@
 """Collecting, loading, merging and exporting training data. The bad CSV lines are made up for the tests."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from tests.support import LoadedTables, assert_same_rows, at, by_key, rows_of, s
 def test_a_collected_set_has_the_earliest_real_rows_and_is_topped_up(spark, request, output, folder):
     tables = request.getfixturevalue(folder)
     size = len(polls_in_order(LoadedTables(tables)))
-    fused = sorted(fused_collection(LoadedTables(tables)), key=lambda row: (row["observed_at"], row["cycle_id"], row["station_name"]))
+    fused = sorted(fused_collection(LoadedTables(tables)), key=itemgetter("observed_at", "cycle_id", "station_name"))
     real = [{name: value for name, value in row.items() if name != "readings"} for row in fused[: 3 * size // 10]]
 
     rows = rows_of(jobs.training_set_collect(spark, tables, output))
@@ -97,7 +98,8 @@ def test_the_export_files_are_in_position_order(spark, sample, output, as_if_hug
     size = jobs.delay_history_export(spark, sample, output).count()
     parts = sorted(Path(Store(spark, output).location("training_rows")).glob("*.parquet"))
     assert len(parts) > 1
-    assert [value for part in parts for value in pq.read_table(part)["position"].to_pylist()] == list(range(1, size + 1))
+    positions = [value for part in parts for value in pq.read_table(part)["position"].to_pylist()]
+    assert positions == list(range(1, size + 1))
 
 
 def test_an_unavailable_delay_table_exports_nothing(spark, tiny, tmp_path):
@@ -112,7 +114,15 @@ def test_valid_observations_are_stored_in_the_delay_tables_types(spark, awkward,
     assert set(by_key(valid, "row_id")) == {key for key, row in verdicts.items() if row["valid"]}
 
     invalid = [row | {"reasons": verdicts[row["row_id"]]["reasons"]} for row in LoadedTables(awkward)["training_rows"]]
-    assert_same_rows(rows_of(Store(spark, output).read("rejected_observations")), [row for row in invalid if row["reasons"]])
+    quarantined = rows_of(Store(spark, output).read("rejected_observations"))
+    assert_same_rows(quarantined, [row for row in invalid if row["reasons"]])
+
+
+def test_the_audit_finds_delays_of_stations_that_do_not_exist(spark, tmp_path):
+    delays = [{"id": 1, "station_id": 5}, {"id": 2}, {"id": 3, "station_id": 6, "time_of_day": 24}]
+    tables = write_tables(tmp_path, real_delays=delays, stations=[{"id": 5, "name": "A"}])
+    reasons = {row["id"]: row["reasons"] for row in jobs.delay_table_check(spark, tables).collect()}
+    assert reasons == {1: "", 2: "", 3: "station_unknown,hour_range"}
 
 
 def test_an_empty_store_falls_back_to_the_saved_set_in_the_same_schema(spark, tiny, empty):

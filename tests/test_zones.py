@@ -50,11 +50,12 @@ def test_the_saved_matrix_is_square_and_reads_back_as_ranked_edges(spark, tmp_pa
 
 def test_delays_spill_over_to_neighbours_but_not_to_an_isolated_zone(spark, tmp_path):
     stations = [
-        {"id": index, "name": zone["zone_name"]} | {name: Decimal(str(zone[name])) for name in ("latitude", "longitude")}
+        {"id": index, "name": str(index)} | {name: Decimal(str(zone[name])) for name in ("latitude", "longitude")}
         for index, zone in enumerate(ZONES)
     ]
-    delays = [{"id": index, "station_id": index, "delay_minutes": Decimal(6), "api_timestamp": at(0)} for index in (0, 2)]
-    settled = rows_of(jobs.zone_delay_propagation(spark, write_tables(tmp_path, zones=ZONES, stations=stations, real_delays=delays)))
+    delays = [{"id": key, "station_id": key, "delay_minutes": Decimal(6), "api_timestamp": at(0)} for key in (0, 2)]
+    tables = write_tables(tmp_path, zones=ZONES, stations=stations, real_delays=delays)
+    settled = rows_of(jobs.zone_delay_propagation(spark, tables))
     assert {row["zone_name"]: row["settled_delay"] for row in settled} == pytest.approx(
         {"St. Anna, Nord": 4, "Über`see": 2, "007": 6}
     )
