@@ -6,9 +6,7 @@ files that have landed and returns its table; with ``every``, such as ``"1 minut
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from railtide.functions.basics import floor_div
 from railtide.functions.clock import DAY, utc_date
 from railtide.functions.draws import DEFAULT_SEED
 from railtide.functions.ensemble import FOREST
@@ -19,17 +17,14 @@ from railtide.operators.constraints import accepted
 from railtide.operators.profiles import FLAGS
 from railtide.operators.training_sets import observation_values
 from railtide.plans.prediction.jobs import with_forest
-from railtide.plans.prediction.refresh import refresh
 from railtide.plans.training_sets.table import append_training_rows
 from railtide.sources.boards import read_boards
 from railtide.sources.schemas import LABEL, OBSERVATION_COLUMNS
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table, spread
-from railtide.streaming import station_table
+from railtide.streaming import model_refresh, station_table
 from railtide.streaming.runner import first_deliveries, merge_into_partitions, read_stream, run_stream
 
-CYCLES_PER_PARTITION = 10_000
-
 
 def stream_departure_ingest(
     spark: SparkSession,
@@ -185,35 +180,22 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Fuse polls into observations as they land, and retrain the serving ensemble on a schedule.
 
-    The schedule runs on the data's clock: the first batch trains, and so does each one whose newest reading is
-    ``retrain_after_seconds`` past the last training's. A new ensemble is published in one step, so scoring jobs
-    that use ``output`` as their model folder always load a whole one. The result is the history of trainings.
+    The schedule runs on the data's clock: a training is due once the newest reading is ``retrain_after_seconds``
+    past the last training's. The stream, which keeps its tables in ``<output>/fusion``, goes on meanwhile. A new
+    ensemble is published in one step, so scoring jobs that use ``output`` as their model folder always load a
+    whole one. The result is the history of trainings.
     """
-    store = Store(spark, output)
-    cycles = floor_div(F.col("cycle_id"), CYCLES_PER_PARTITION)
-
-    def fuse_and_retrain(polls: DataFrame, update: Update) -> None:
-        readings = fusion.poll_readings(spread(polls))
-        touched = merge_into_partitions("readings", readings, cycles, fusion.earliest_readings, store, update)
-        fused = update.replace_partitions("fused_observations", fusion.fused_observations(touched), cycles)
-        newest = fused.agg(F.unix_seconds(F.max("observed_at"))).first()[0]
-        if _is_due(update.notes, newest, retrain_after_seconds):
-            generation = update.notes.get("generation", 0) + 1
-            known = read_table(spark, tables, "training_rows")
-            comparison = refresh(update, known, update.read("fused_observations"), seed)
-            trained_through = F.timestamp_seconds(F.lit(newest).cast("long")).alias("trained_through")
-            update.append("trainings", comparison.select(F.lit(generation).alias("generation"), trained_through, "*"))
-            update.notes.update(generation=generation, trained_through=newest)
-
-    run_stream(read_stream(spark, tables, "board_polls", files_per_batch), store, fuse_and_retrain, every)
-    return store.read("trainings").withColumn("serving", F.col("generation") == store.notes["generation"])
+    models = Store(spark, output)
+    store = Store(spark, f"{models.folder}/fusion")
+    run_stream(
+        read_stream(spark, tables, "board_polls", files_per_batch),
+        store,
+        lambda polls, update: model_refresh.fuse_batch(polls, store, update),
+        every,
+        alongside=lambda: model_refresh.retrain_if_due(models, store.folder, tables, retrain_after_seconds, seed),
+    )
+    return model_refresh.history(models)
 
 
 def _boards(polls: DataFrame) -> DataFrame:
     return departures.distinct_boards(read_boards(spread(polls), departures.OBSERVATION_FIELDS))
-
-
-def _is_due(notes: dict, newest: int | None, interval: int) -> bool:
-    if "generation" not in notes:
-        return True
-    return newest is not None and (notes["trained_through"] is None or newest - notes["trained_through"] >= interval)

@@ -17,6 +17,7 @@ Step = Callable[[DataFrame, Update], object]
 
 _LAST_BATCH = "last_batch"
 _SEEN_POLLS = "seen_polls"
+_LOOK_AGAIN_SECONDS = 5
 
 
 def read_stream(spark: SparkSession, tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,11 +32,20 @@ def read_stream(spark: SparkSession, tables: Tables, name: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(location)
 
 
-def run_stream(stream: DataFrame, store: Store, step: Step, every: str | None = None, mode: str = "append") -> None:
+def run_stream(
+    stream: DataFrame,
+    store: Store,
+    step: Step,
+    every: str | None = None,
+    mode: str = "append",
+    alongside: Callable[[], None] = lambda: None,
+) -> None:
     """Apply ``step`` to each micro-batch: until all that has landed is done, or forever at the interval ``every``.
 
     A batch's number is published together with its writes. If the job stops after publishing but before Spark
     has noted the batch as done, Spark delivers it again and it is recognised by that number.
+
+    ``alongside`` is called now and then while the stream goes on, and once more when it has ended.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -54,12 +64,15 @@ def run_stream(stream: DataFrame, store: Store, step: Step, every: str | None =
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
     query = writer.start(checkpointLocation=checkpoint)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_LOOK_AGAIN_SECONDS):
+            alongside()
     finally:
         query.stop()
     if _LAST_BATCH not in store.notes:
+        # Nothing has landed yet. An empty batch creates the tables, so that they can be read.
         with store.update() as update:
             step(store.spark.createDataFrame([], stream.schema), update)
+    alongside()
 
 
 @contextmanager
