@@ -1,6 +1,6 @@
 """Per-key steps that stay parallel when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,16 @@ def broadcast_if_small(materialized: DataFrame) -> DataFrame:
     return F.broadcast(materialized) if fits_broadcast(materialized) else materialized
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join rows to an aggregate that has one row per key, such that Spark can split a hot key.
+def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows to an aggregate that has one row per key, such that adaptive execution splits a hot key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate on
-    the join key would be joined in place, which rules that out; rebalancing it first prevents this.
+    It declines to in two cases, and both are ruled out here. The aggregate is rebalanced, because both sides must
+    come straight from a shuffle. And the key's hash joins as a second key, because a split is also refused if a
+    later step on the key could reuse the join's partitioning.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    hashed = {"_key_hash": F.xxhash64(key)}
+    joined = rows.withColumns(hashed).join(per_key.hint("rebalance").withColumns(hashed), [key, "_key_hash"], how)
+    return joined.drop(*hashed)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -45,6 +48,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return _pick(rows, keys, F.max_by, order)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose, order: Sequence[str | Column]) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[str | Column]) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     return rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("picked")).select(*keys, "picked.*")

@@ -12,7 +12,7 @@ from railtide.operators.station_merge import highest_id
 from railtide.sources.boards import read_boards
 from railtide.sources.store import Store
 from railtide.sources.tables import Tables, read_or_empty, read_polls, read_table
-from railtide.sources.workspace import cached
+from railtide.sources.workspace import cached, materialize
 
 
 def decode_departures(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -46,9 +46,9 @@ def departure_ingest(spark: SparkSession, tables: Tables, output: str | None = N
     with (
         cached(read_boards(read_polls(spark, tables), OBSERVATION_FIELDS)) as boards,
         cached(store.unseen(departures.choose_boards(boards), "stored_visits", VISIT)) as chosen,
-        cached(delay_ingest.check_storable(departures.observe_entries(chosen, routes))) as judged,
         store.update() as update,
     ):
+        judged = materialize(delay_ingest.check_storable(departures.observe_entries(chosen, routes)))
         added = update.append("stations", delay_ingest.unknown_stations(accepted(judged), stations))
         last_id = highest_id(store.read("real_delays"))
         update.append("real_delays", delay_ingest.delay_rows(accepted(judged), stations.unionByName(added), last_id))

@@ -10,7 +10,7 @@ from railtide.operators.station_identity import identity_groups
 from railtide.sources.schemas import TABLES
 from railtide.sources.store import Store
 from railtide.sources.tables import Tables, read_current, read_table, spread
-from railtide.sources.workspace import cached, materialize
+from railtide.sources.workspace import materialize
 
 SEARCH_PATTERNS = ("köln", "^harnsel[ -]", "(feld|mühle)$", "p&r", "abzw .*au[)]")
 
@@ -50,8 +50,8 @@ def station_lookup(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def station_constraint_check(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Sort station records into valid and rejected ones by the table's length, range and uniqueness rules."""
-    records = read_table(spark, tables, "station_records")
-    with cached(check_station_records(records)) as checked, Store(spark, output).update() as update:
+    checked = materialize(check_station_records(read_table(spark, tables, "station_records")))
+    with Store(spark, output).update() as update:
         valid = update.replace("station_records", checked.where("valid"))
         rejected = update.replace("rejected_records", checked.where("NOT valid"))
     return valid.unionByName(rejected).select("record_id", "valid", "reasons")

@@ -48,7 +48,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep the rows on the executors for the length of a block. Lost parts are recomputed.
+
+    By default Spark does not split a hot key in a join that ends a cached plan; ``materialize`` such rows.
+    """
     try:
         yield frame.persist()
     finally:

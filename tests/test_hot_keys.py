@@ -71,14 +71,16 @@ def test_components_of_a_long_chain_a_star_and_lone_pairs(spark):
 def test_spark_can_split_a_hot_key_in_a_look_up(spark):
     rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999))
     eager_to_split = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     with configured(spark, eager_to_split):
-        joined = look_up(rows, rows.groupBy("key").count(), "key")
-        assert len(joined.collect()) == 90_000
-        assert "skew=true" in executed_plan(joined)
+        joined = look_up(rows, rows.groupBy("key").agg(F.max("id").alias("last")), "key")
+        regrouped = joined.groupBy("key").agg(F.count_if(F.col("id") <= F.col("last")).alias("rows"))
+        assert sum(row["rows"] for row in regrouped.collect()) == 90_000
+        assert "skew=true" in executed_plan(regrouped)
 
 
 def test_only_counted_few_rows_are_broadcast(spark):
