@@ -1,7 +1,9 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and sharing it between threads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Executor, Future
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -22,3 +24,8 @@ def build_session(name: str = "railtide", settings: Mapping[str, str] | None = N
     """Start a session with the recommended settings. Master and sizing come from ``spark-submit``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def submit(pool: Executor, spark: SparkSession, work: Callable, *arguments) -> Future:
+    """Start Spark work in another thread, which gets its own copy of the caller's job group and tags."""
+    return pool.submit(inheritable_thread_target(spark)(work), *arguments)
