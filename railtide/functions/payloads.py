@@ -14,18 +14,19 @@ from railtide.functions.basics import once
 _END = "railtide_end_of_body"
 _BROKEN = "railtide_broken_body"
 
-# A comment or a processing instruction.
+# Groups repeat only possessively (*+). Java recurses for any other repetition, and a long body would then
+# overflow the stack. A remark is a comment or a processing instruction.
 _XML_REMARK = r"(?><!--.*?-->|<\?.*?\?>)"
 # Parts of a document in which something may look like a tag without being one.
 _XML_ASIDES = rf"(?s){_XML_REMARK}|<!\[CDATA\[.*?\]\]>|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>"
-_XML_PADDING = rf"(?:\s++|{_XML_REMARK})*+"
+_XML_PADDING = rf"(?:[ \t\r\n]++|{_XML_REMARK})*+"
 _XML_LAST_END_TAG = rf"(?s)</[^<>]*+>{_XML_PADDING}\z"
-_XML_EMPTY_ROOT = rf"(?s)\A{_XML_PADDING}<[^<]*/>{_XML_PADDING}\z"
+_XML_EMPTY_ROOT = rf"(?s)\A\ufeff?{_XML_PADDING}<[^/<][^<]*/>{_XML_PADDING}\z"
 _XML_ATTRIBUTE = r"""(?:\s++[^\s=<>/]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))"""
 
 
 def json_document(body: Column) -> Column:
-    """The body as a variant, or null unless it is exactly one well-formed JSON value."""
+    """The body as a variant, or null unless it is exactly one well-formed JSON value that repeats no key."""
     marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
     return once(
         marked,
@@ -78,7 +79,8 @@ def first_xml_element(body: Column, tag: str, attributes: Sequence[str], having:
     no such element or the body is broken. A schema cannot say "at any depth" and ``xpath`` fails the task on
     a broken body, so a pattern locates the start tag and the XML reader then decodes it.
     """
-    required = rf"""(?={_XML_ATTRIBUTE}*?\s+{having}\s*=\s*(?:"[^"]|'[^']))""" if having else ""
+    named = rf"\s++{having}\s*+=\s*+"
+    required = rf"""(?=(?:(?!{named}){_XML_ATTRIBUTE})*+{named}(?:"[^"]|'[^']))""" if having else ""
     pattern = rf"(?s)\A[^<]*+<.*?(<{tag}(?=[\s/>]){required}{_XML_ATTRIBUTE}*+)"
     schema = ", ".join(f"_{name} string" for name in attributes)
     plain_names = "struct<" + ", ".join(f"{name}: string" for name in attributes) + ">"
