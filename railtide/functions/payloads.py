@@ -26,14 +26,14 @@ _XML_ATTRIBUTE = r"""(?:\s++[^\s=<>/]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))"""
 
 
 def json_document(body: Column) -> Column:
-    """The body as a variant, or null unless it is exactly one well-formed JSON value that repeats no key."""
+    """The parsed body for ``json_part``, or null unless it is exactly one well-formed value that repeats no key."""
     marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
-    return once(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+    return once(marked, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END, pair))
+
+
+def json_part(document: Column, path: str, data_type: str = "variant") -> Column:
+    """What a ``json_document`` holds at a path such as ``.departures[0]``; null if that is not of the type."""
+    return F.try_variant_get(document, f"$[0]{path}", data_type)
 
 
 def is_json_container(body: Column) -> Column:

@@ -1,0 +1,53 @@
+"""Shrinking a training set to a size that tree learners can pass over hundreds of times.
+
+A tree cannot tell equal journeys apart, and under squared error all it needs of them is their number and their
+mean delay. Hours, weekdays, flags and whole kilometres allow only so many different journeys, so a large set
+is pooled into weighted examples. Every row counts towards one of them; none is left out.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from railtide.operators.skew import broadcast_if_small
+from railtide.sources.schemas import JOURNEY_COLUMNS, LABEL
+from railtide.sources.workspace import materialize
+
+WEIGHT = "pooled_rows"
+# A set is pooled into about this many examples, plus at most one for each different journey.
+TARGET_EXAMPLES = 100_000
+
+
+def rounded_distance() -> Column:
+    """The distance as the trees see it, which is still finer than the 32 bins that they sort it into.
+
+    It is in whole kilometres, or in whole thousands where it is so large that it was probably given in metres.
+    """
+    distance = F.col("distance_km")
+    return F.when(F.abs(distance) < 1000, F.rint(distance)).otherwise(F.rint(distance / 1000) * 1000)
+
+
+def pooled_examples(train: DataFrame, target: int = TARGET_EXAMPLES) -> DataFrame:
+    """Journeys with a label and a weight: the rows themselves if they are few, else random pools of equal ones.
+
+    A frequent journey gets more pools than a rare one, so that pools are of about the same size at most. Drawing
+    pools for a tree's sample then has much the same effect as drawing rows.
+    """
+    rows = train.select("draw", *JOURNEY_COLUMNS, LABEL).withColumn("distance_km", rounded_distance())
+    size = rows.count()
+    if size == 0:
+        raise ValueError("there are no complete train rows to learn from")
+    if size <= target:
+        return rows.drop("draw").withColumn(WEIGHT, F.lit(1))
+
+    pools = materialize(rows.groupBy(*JOURNEY_COLUMNS).agg(F.ceil(F.count("*") * (target / size)).alias("pools")))
+    pooled = (
+        rows.join(broadcast_if_small(pools), list(JOURNEY_COLUMNS))
+        .groupBy(*JOURNEY_COLUMNS, F.pmod(F.xxhash64("draw"), "pools").alias("pool"))
+        .agg(_repeatable_mean(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
+    )
+    return materialize(pooled.drop("pool"))
+
+
+def _repeatable_mean(name: str) -> Column:
+    """A mean without its last digits, which depend on the order of summing, and within the values' range."""
+    return F.greatest(F.min(name), F.least(F.max(name), F.avg(name).cast("float").cast("double")))

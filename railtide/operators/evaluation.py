@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.basics import total
-from railtide.functions.delays import ADVICE_CLASSES, advice, fixed_range
+from railtide.functions.delays import ADVICE_CLASSES, MONITOR_ABOVE, advice, fixed_range
 from railtide.functions.ensemble import (
     DEFAULT_LEVEL,
     ENSEMBLE,
@@ -145,6 +145,28 @@ def advice_matrix(combined: DataFrame) -> DataFrame:
     return _aggregate_to_rows(pairs, [], [cell(*pair) for pair in product(ADVICE_CLASSES, repeat=2)])
 
 
+def lateness_detection(combined: DataFrame, late_above: float = MONITOR_ABOVE) -> DataFrame:
+    """Per run and model, the shares of late and of punctual trains that it recognised, and their mean.
+
+    Most trains are punctual, so plain accuracy would flatter a model that never predicts a late one.
+    """
+    is_late = F.col(ACTUAL) > late_above
+
+    def figures(model: str) -> Column:
+        is_right = (F.col(model) > late_above) == is_late
+        late, punctual = (F.avg(F.when(side, is_right.cast("int"))) for side in (is_late, ~is_late))
+        return F.struct(
+            F.lit(model).alias("model"),
+            F.count("*").alias("samples"),
+            F.count_if(is_late).alias("late_samples"),
+            late.alias("late_recall"),
+            punctual.alias("punctual_recall"),
+            ((late + punctual) / 2).alias("balanced_accuracy"),
+        )
+
+    return _aggregate_to_rows(combined, ["run_id"], [figures(model) for model in (*MEMBERS, ENSEMBLE)])
+
+
 def weighting_gain(combined: DataFrame) -> DataFrame:
     """Per run with both splits, the test error of the weighted mean, the plain mean and the best member."""
     best_r2 = F.greatest(*(f"{member}_r2" for member in MEMBERS))

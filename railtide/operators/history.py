@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railtide.functions.clock import utc_date
 from railtide.functions.delays import ADVICE_CLASSES, advice
+from railtide.sources.schemas import FLAGS
 
 ON_TIME_MINUTES = 5
 STATION_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -96,6 +97,32 @@ def weekly_profile(delays: DataFrame) -> DataFrame:
     )
 
 
+def tail_fit(delays: DataFrame, above: float = ON_TIME_MINUTES) -> DataFrame:
+    """Per combination of flags, a power law and an exponential fitted to the delays beyond ``above`` minutes.
+
+    Both are maximum-likelihood fits (Clauset, Shalizi and Newman, 2009), which need just one mean each.
+    ``power_law_advantage`` is the gain in log-likelihood per delay: positive where the tail is heavy.
+    """
+    if above <= 0:
+        raise ValueError("a tail must start above 0 minutes")
+    delay = F.col("delay_minutes").cast("double")
+    late = F.when(delay > above, delay)
+    fitted = (
+        delays.dropna(subset=[*FLAGS, "delay_minutes"])
+        .groupBy(*FLAGS)
+        .agg(
+            F.count("*").alias("observations"),
+            F.count(late).alias("tail_observations"),
+            (1 + F.try_divide(F.lit(1), F.avg(F.log(late / above)))).alias("tail_exponent"),
+            F.avg(late - above).alias("mean_excess"),
+        )
+    )
+    exponent = F.col("tail_exponent")
+    power_law = F.log((exponent - 1) / above) - exponent / (exponent - 1)
+    exponential = -F.log("mean_excess") - 1
+    return fitted.withColumn("power_law_advantage", power_law - exponential)
+
+
 def _mean(decimal_sum: Column, count: Column) -> Column:
     """A mean from an exact sum with two decimals; null over no rows.
 

@@ -79,12 +79,18 @@ class OrderedGroups:
         self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
     ) -> "OrderedGroups":
         """Add sums and maxima over each row's group, from its start up to and including that row."""
-        sums, maxima = sums or {}, maxima or {}
+        return self._accumulate(sums or {}, maxima or {}, Window.currentRow)
+
+    def with_previous(self, name: str, *columns: str) -> "OrderedGroups":
+        """Add a struct with the order and the given columns of the row before; null for a group's first row."""
+        return self._accumulate({}, {name: F.struct(*self.order, *columns)}, Window.currentRow - 1)
+
+    def _accumulate(self, sums: Mapping[str, Column], maxima: Mapping[str, Column], up_to: int) -> "OrderedGroups":
         steps = {name: (F.sum, value) for name, value in sums.items()}
         steps |= {name: (F.max, value) for name, value in maxima.items()}
         is_sliced = "_slice" in self.frame.columns
         piece = [*self.keys, "_slice"] if is_sliced else self.keys
-        so_far = Window.partitionBy(*piece).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(*piece).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, up_to)
         local = self.frame.withColumns({name: how(value).over(so_far) for name, (how, value) in steps.items()})
         if not is_sliced:
             return replace(self, frame=local)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from railtide.operators.ordering import OrderedGroups
 from railtide.operators.quantiles import exact_quantiles
-from railtide.sources.schemas import LABEL, NUMERIC_COLUMNS
+from railtide.sources.schemas import FLAGS, LABEL, NUMERIC_COLUMNS
 
-FLAGS = ["is_peak_hour", "is_cologne_bottleneck"]
 MEASURED_SOURCES = ("real", "real_fused")
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -91,7 +90,7 @@ def compare_with_synthetic(rows: DataFrame) -> DataFrame:
     accumulated = ordered.running(sums={f"{side}_up_to": F.col(side) for side in sides}).rows
     measured_share, synthetic_share = (F.try_divide(f"{side}_up_to", f"{side}_rows") for side in sides)
     return (
-        accumulated.join(F.broadcast(four_totals), FLAGS)
+        accumulated.join(F.broadcast(four_totals), list(FLAGS))
         .groupBy(*four_totals.columns)
         .agg(F.max(F.abs(measured_share - synthetic_share)).alias("max_share_gap"))
     )

@@ -9,15 +9,15 @@ from railtide.operators.ordering import OrderedGroups
 from railtide.sources.boards import (
     BACKUP_SERVICE,
     PRIMARY_SERVICE,
-    XML_SERVICE,
+    TOO_MANY_REQUESTS,
     has_departures,
     is_answered,
+    is_rate_limited,
     is_well_formed,
 )
 
 MAX_FAILURES = 3
 CACHE_SECONDS = 300
-TOO_MANY_REQUESTS = 429
 
 HEALTH_PERIOD = ["api", "period_start"]
 _HEALTH_COUNTS = ("requests", "answered", "limited", "failed", "late_polls")
@@ -49,7 +49,7 @@ def circuit_breaker(polls: DataFrame, max_failures: int = MAX_FAILURES) -> DataF
     """Per poll: its outcome, the failure counter after it, and whether the service was already switched off."""
     outcome = (
         F.when(is_answered() & is_well_formed(F.col("api"), F.col("body")), "ok")
-        .when(_is_rate_limited(), "limited")
+        .when(is_rate_limited(), "limited")
         .otherwise("failed")
     )
     outcomes = polls.select("cycle_id", "api", *POLL_ORDER, outcome.alias("outcome"))
@@ -69,7 +69,7 @@ def circuit_breaker(polls: DataFrame, max_failures: int = MAX_FAILURES) -> DataF
 
 def outages(polls: DataFrame, min_failures: int = MAX_FAILURES) -> DataFrame:
     """Each service's runs of consecutive failures over all collectors, and the success that ended them."""
-    attempts = polls.where(~_is_rate_limited()).select("api", *POLL_ORDER, "station_name", is_answered().alias("ok"))
+    attempts = polls.where(~is_rate_limited()).select("api", *POLL_ORDER, "station_name", is_answered().alias("ok"))
     ok, fetched_at = F.col("ok"), F.col("fetched_at")
     history = _with_streaks(OrderedGroups.sliced(attempts.distinct(), ["api"], POLL_ORDER), ok, ~ok).rows
     fails_or_recovers = F.col("streak") == F.col("successes") - ok.cast("int")
@@ -171,11 +171,6 @@ def add_up_health(tallies: DataFrame) -> DataFrame:
     return totals.select(*HEALTH_PERIOD, "requests", "answered", "limited", "failed", availability, "late_polls")
 
 
-def _is_rate_limited() -> Column:
-    """Two of the services ask callers to slow down, which is not a failure."""
-    return F.col("http_status").eqNullSafe(TOO_MANY_REQUESTS) & F.col("api").isin(XML_SERVICE, PRIMARY_SERVICE)
-
-
 def _with_streaks(attempts: OrderedGroups, ok: Column, failed: Column) -> OrderedGroups:
     """Add the counts behind ``_streak_length``, and ``streak``: the successes before the latest failure."""
     counted = attempts.running(sums={"successes": ok.cast("int"), "all_failures": failed.cast("int")})

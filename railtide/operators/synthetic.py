@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railtide.functions.delays import HUB_FACTOR, PEAK_FACTOR, is_peak_hour
 from railtide.functions.draws import Draws
 
-ROWS_PER_PARTITION = 5_000_000
+ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)

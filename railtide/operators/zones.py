@@ -148,9 +148,12 @@ def total_influence(stations: DataFrame, zones: DataFrame) -> DataFrame:
 
 def daily_exposure(delays: DataFrame, stations: DataFrame, zones: DataFrame) -> DataFrame:
     """Each day's delays attributed to every zone by its influence on the stations where they occurred."""
-    station_days = _station_days(delays).join(located_stations(stations), "station_id")
+    # One list per station, as long as the list of zones, so that distances are not worked out again for each day.
+    influences = zone_influences(located_stations(stations), zones).groupBy("station_id")
     totals = (
-        zone_influences(station_days, zones)
+        _station_days(delays)
+        .join(influences.agg(F.collect_list(F.struct("zone_name", "influence")).alias("by_zone")), "station_id")
+        .select("report_date", "trains", "minutes", F.inline("by_zone"))
         .groupBy("zone_name", "report_date")
         .agg(
             F.sum(F.col("influence") * F.col("trains")).alias("exposure"),

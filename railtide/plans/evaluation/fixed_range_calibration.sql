@@ -1,8 +1,4 @@
-WITH errors AS (
-    SELECT model, abs(actual_minutes - predicted) AS error FROM {{member_predictions}}
-    UNION ALL
-    SELECT 'ensemble', abs(actual_minutes - predicted) FROM {{ensemble_intervals}} JOIN holdout_scores USING (sample_id)
-)
+WITH errors AS (SELECT model, abs(actual_minutes - predicted) AS error FROM {{model_predictions}})
 SELECT model, quantile_cont(error, 0.68) AS margin_68, quantile_cont(error, 0.95) AS margin_95,
        quantile_cont(error, 0.99) AS margin_99
 FROM errors

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtide.functions.delays import MONITOR_ABOVE
 from railtide.functions.ensemble import DEFAULT_LEVEL
 from railtide.operators import evaluation
 from railtide.sources.store import Store
@@ -39,6 +40,11 @@ def advice_confusion(spark: SparkSession, tables: Tables) -> DataFrame:
     return evaluation.advice_matrix(_test_rows(spark, tables))
 
 
+def late_train_detection(spark: SparkSession, tables: Tables, late_above: float = MONITOR_ABOVE) -> DataFrame:
+    """Score each run's models by their balanced accuracy in telling late trains from punctual ones."""
+    return evaluation.lateness_detection(_test_rows(spark, tables), late_above)
+
+
 def weighted_vs_equal_ensemble(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show per run whether weighting by R² beats a plain average and the best single member."""
     return evaluation.weighting_gain(_test_rows(spark, tables))

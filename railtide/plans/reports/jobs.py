@@ -64,6 +64,11 @@ def hour_weekday_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     return history.weekly_profile(read_table(spark, tables, "real_delays"))
 
 
+def delay_tail_fit(spark: SparkSession, tables: Tables, above: float = history.ON_TIME_MINUTES) -> DataFrame:
+    """Test whether long delays are heavy-tailed, or fall off exponentially as the synthetic top-up assumes."""
+    return history.tail_fit(read_table(spark, tables, "real_delays"), above)
+
+
 def earliest_delays(spark: SparkSession, tables: Tables, limit: int = 1000) -> DataFrame:
     """The first ``limit`` stored observations in time order; those without a time come last."""
     shown = ("station_id", "delay_minutes", "source", "api_timestamp")

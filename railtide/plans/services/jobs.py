@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtide.operators import fusion, services
+from railtide.operators import collectors, fusion, services
 from railtide.sources.probe_logs import read_probe_logs
 from railtide.sources.tables import Tables, read_polls, read_table
 
@@ -22,6 +22,21 @@ def api_outages(spark: SparkSession, tables: Tables, min_failures: int = service
     return services.outages(read_table(spark, tables, "board_polls"), min_failures)
 
 
+def request_pacing(
+    spark: SparkSession,
+    tables: Tables,
+    min_interval_seconds: int = collectors.MIN_INTERVAL_SECONDS,
+    pause_seconds: int = collectors.PAUSE_SECONDS,
+) -> DataFrame:
+    """Per service and day, how often collectors asked again too soon, and how often they were told to slow down."""
+    return collectors.pacing(read_table(spark, tables, "board_polls"), min_interval_seconds, pause_seconds)
+
+
+def retry_outcomes(spark: SparkSession, tables: Tables, max_attempts: int = collectors.MAX_ATTEMPTS) -> DataFrame:
+    """Per service, how often a first, second or later request for the same board brought the answer."""
+    return collectors.attempts(read_table(spark, tables, "board_polls"), max_attempts)
+
+
 def api_reading_agreement(spark: SparkSession, tables: Tables) -> DataFrame:
     """Measure per station how well the services' readings agree, as evidence for the fusion weights."""
     return fusion.reading_agreement(fusion.earliest_readings(fusion.poll_readings(read_polls(spark, tables))))

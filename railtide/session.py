@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default encoding, this one carries the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs add no code of their own to a session, so generated classes may be compiled once for all sessions.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -1,6 +1,7 @@
 """Decoding the raw answers of the departure services: JSON departure lists and XML timetables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from railtide.functions.payloads import (
     json_document,
     json_integer,
     json_number,
+    json_part,
     json_present,
     json_string,
 )
@@ -22,16 +24,14 @@ XML_SERVICE = "iris"
 PRIMARY_SERVICE = "v6"
 BACKUP_SERVICE = "vbb"
 
-# The leaves are variants so that a field of the wrong type spoils neither its entry nor its list.
-# An entry that is not an object reads as null.
-DEPARTURE_LIST = """array<struct<
-    tripId: variant,
-    `when`: variant,
-    direction: variant,
-    line: struct<name: variant>,
-    delay: variant,
-    delayInMinutes: variant
->>"""
+TOO_MANY_REQUESTS = 429
+
+
+class Field(NamedTuple):
+    """A typed value that can be asked of an entry: the JSON keys that it needs, and how it is read from them."""
+
+    keys: Sequence[str]
+    read: Callable[[Column], Column]
 
 
 def _minutes_late(entry: Column) -> Column:
@@ -43,17 +43,17 @@ def _minutes_late(entry: Column) -> Column:
     )
 
 
-# The typed fields that can be asked of an entry.
 ENTRY_FIELDS = {
-    "trip_id": lambda entry: json_string(entry["tripId"]),
-    "line_name": lambda entry: json_string(entry["line"]["name"]),
-    "direction": lambda entry: json_string(entry["direction"]),
-    "when_text": lambda entry: json_string(entry["when"]),
-    "when_of_any_type": lambda entry: entry["when"].try_cast("string"),
-    "delay_seconds": lambda entry: json_integer(entry["delay"]),
-    "delay_in_minutes": lambda entry: json_integer(entry["delayInMinutes"]),
-    "minutes_late": _minutes_late,
+    "trip_id": Field(["tripId"], lambda entry: json_string(entry["tripId"])),
+    "line_name": Field(["line"], lambda entry: json_string(entry["line"]["name"])),
+    "direction": Field(["direction"], lambda entry: json_string(entry["direction"])),
+    "when_text": Field(["when"], lambda entry: json_string(entry["when"])),
+    "when_of_any_type": Field(["when"], lambda entry: entry["when"].try_cast("string")),
+    "delay_seconds": Field(["delay"], lambda entry: json_integer(entry["delay"])),
+    "delay_in_minutes": Field(["delayInMinutes"], lambda entry: json_integer(entry["delayInMinutes"])),
+    "minutes_late": Field(["delay", "delayInMinutes"], _minutes_late),
 }
+_NESTED_KEYS = {"line": "struct<name: variant>"}
 
 
 def is_answered() -> Column:
@@ -61,6 +61,11 @@ def is_answered() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
+def is_rate_limited() -> Column:
+    """Whether a request was told to slow down. Two of the services do that, and it is not a failure."""
+    return F.col("http_status").eqNullSafe(TOO_MANY_REQUESTS) & F.col("api").isin(XML_SERVICE, PRIMARY_SERVICE)
+
+
 def read_boards(polls: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace the body of every answered JSON poll by its ``entries``, holding just the given fields.
 
@@ -69,10 +74,10 @@ def read_boards(polls: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
 
     def typed(entry: Column) -> Column:
-        return F.when(entry.isNotNull(), F.struct(*(ENTRY_FIELDS[name](entry).alias(name) for name in fields)))
+        return F.when(entry.isNotNull(), F.struct(*(ENTRY_FIELDS[name].read(entry).alias(name) for name in fields)))
 
     def board(document: Column) -> Column:
-        entries = F.transform(_in_departure_list(document, "", DEPARTURE_LIST), typed)
+        entries = F.transform(_in_departure_list(document, "", _list_schema(fields)), typed)
         return F.struct(document.isNotNull().alias("readable"), entries.alias("entries"))
 
     # A generator, because later filters would be pushed through a projection and parse each body again.
@@ -102,15 +107,20 @@ def first_delay_seconds(api: Column, body: Column) -> Column:
     """The delay of the first train on a board, or null if it is not given as an integer."""
     arrival = first_xml_element(body, "ar", ["tl"], having="tl")
     from_xml = once(arrival["tl"], lambda text: read_integer(text, "bigint"))
-    from_json = once(
-        json_document(body), lambda document: json_integer(_in_departure_list(document, "[0].delay"))
-    )
+    from_json = once(json_document(body), lambda document: json_integer(_in_departure_list(document, "[0].delay")))
     return F.when(api == XML_SERVICE, from_xml).otherwise(from_json)
 
 
+def _list_schema(fields: Sequence[str]) -> str:
+    """The schema of a departure list with just the keys behind these fields.
+
+    The leaves are variants so that a value of the wrong type spoils neither its entry nor its list. An entry
+    that is not an object reads as null.
+    """
+    keys = {key: _NESTED_KEYS.get(key, "variant") for name in fields for key in ENTRY_FIELDS[name].keys}
+    return "array<struct<" + ", ".join(f"`{key}`: {data_type}" for key, data_type in keys.items()) + ">>"
+
+
 def _in_departure_list(document: Column, path: str, data_type: str = "variant") -> Column:
     """A part of the departure list, which comes bare or wrapped as ``{"departures": [...]}``."""
-    return F.coalesce(
-        F.try_variant_get(document, f"$.departures{path}", data_type),
-        F.try_variant_get(document, f"${path}", data_type),
-    )
+    return F.coalesce(json_part(document, f".departures{path}", data_type), json_part(document, path, data_type))

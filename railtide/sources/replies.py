@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.basics import once
-from railtide.functions.payloads import first_xml_element, json_document, json_number, json_string
+from railtide.functions.payloads import first_xml_element, json_document, json_number, json_part, json_string
 from railtide.sources.boards import PRIMARY_SERVICE, XML_SERVICE, is_answered
 
 JSON_STATION = "struct<id: variant, name: variant, location: struct<latitude: variant, longitude: variant>>"
@@ -23,7 +23,7 @@ _REPLIED = {
 def read_replies(replies: DataFrame) -> DataFrame:
     """The answered replies that list a station, with the first one listed as the struct ``replied``."""
     body = F.col("body")
-    from_json = once(F.try_variant_get(json_document(body), "$[0]", JSON_STATION), _from_json)
+    from_json = once(json_part(json_document(body), "[0]", JSON_STATION), _from_json)
     from_xml = once(first_xml_element(body, "station", XML_STATION), _from_xml)
     station = F.when(F.col("api") == PRIMARY_SERVICE, from_json).when(F.col("api") == XML_SERVICE, from_xml)
     replied = F.explode(F.array_compact(F.array(station))).alias("replied")

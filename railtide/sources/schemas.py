@@ -1,7 +1,8 @@
 """Declared schemas of the input tables. Nothing is inferred from the data."""
 
 # What is known about a journey before it happens, and the delay it turned out to have.
-JOURNEY_COLUMNS = ("distance_km", "time_of_day", "day_of_week", "is_peak_hour", "is_cologne_bottleneck")
+FLAGS = ("is_peak_hour", "is_cologne_bottleneck")
+JOURNEY_COLUMNS = ("distance_km", "time_of_day", "day_of_week", *FLAGS)
 LABEL = "delay_minutes"
 NUMERIC_COLUMNS = (*JOURNEY_COLUMNS, LABEL)
 

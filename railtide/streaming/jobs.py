@@ -14,12 +14,11 @@ from railtide.models.ensemble import load_member
 from railtide.models.scoring import ADVICE_COLUMNS, with_advice
 from railtide.operators import departures, fusion, services
 from railtide.operators.constraints import accepted
-from railtide.operators.profiles import FLAGS
 from railtide.operators.training_sets import observation_values
 from railtide.plans.prediction.jobs import with_forest
 from railtide.plans.training_sets.table import append_training_rows
 from railtide.sources.boards import read_boards
-from railtide.sources.schemas import LABEL, OBSERVATION_COLUMNS
+from railtide.sources.schemas import FLAGS, LABEL, OBSERVATION_COLUMNS
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table, spread
 from railtide.streaming import model_refresh, station_table

@@ -7,39 +7,47 @@ stream never waits for a training.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtide.functions.basics import floor_div
 from railtide.operators import fusion
+from railtide.operators.departures import VISIT
+from railtide.operators.skew import broadcast_if_small, last_per_key
 from railtide.plans.prediction.refresh import refresh
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table, spread
-from railtide.streaming.runner import merge_into_partitions
 
-# A visit can straddle midnight, so its readings are kept together by cycle and not by day.
-CYCLES_PER_PARTITION = 10_000
-
-_FUSED = "fused_observations"
+_READINGS = "readings"
+_REVISIONS = "fused_revisions"
 
 
 def fuse_batch(polls: DataFrame, store: Store, update: Update) -> None:
-    """Add a batch's visits to the fused observations, correct those it completes, and advance the data's clock."""
-    cycles = floor_div(F.col("cycle_id"), CYCLES_PER_PARTITION)
-    readings = fusion.poll_readings(spread(polls))
-    touched = merge_into_partitions("readings", readings, cycles, fusion.earliest_readings, store, update)
-    fused = update.replace_partitions(_FUSED, fusion.fused_observations(touched), cycles)
-    newest = fused.agg(F.unix_seconds(F.max("observed_at"))).first()[0]
+    """Append a batch's readings and a new revision of each visit that they belong to; advance the data's clock."""
+    readings = update.append(_READINGS, fusion.earliest_readings(fusion.poll_readings(spread(polls))))
+    first_cycle, last_cycle, newest = readings.agg(
+        F.min("cycle_id"), F.max("cycle_id"), F.unix_seconds(F.max("fetched_at"))
+    ).first()
+    if _READINGS in store:
+        # The range lets the scan skip the files of other cycles.
+        nearby = store.read(_READINGS).where(F.col("cycle_id").between(F.lit(first_cycle), F.lit(last_cycle)))
+        earlier = nearby.join(broadcast_if_small(readings.select(*VISIT)), VISIT, "left_semi")
+        readings = fusion.earliest_readings(readings.unionByName(earlier))
+    update.append(_REVISIONS, fusion.fused_observations(readings).withColumn("revision", F.lit(update.version)))
     update.notes["clock"] = max(update.notes.get("clock", 0), newest or 0)
 
 
+def fused_so_far(store: Store) -> DataFrame:
+    """One observation per visit: its latest revision, which late polls may have corrected."""
+    return last_per_key(store.read(_REVISIONS), VISIT, ["revision"]).drop("revision")
+
+
 def retrain_if_due(models: Store, fusion_folder: str, tables: Tables, interval_seconds: int, seed: int) -> None:
     """Train and publish a new ensemble if there is none yet, or the data's clock has moved on by the interval."""
     collected = Store(models.spark, fusion_folder)
-    if _FUSED not in collected:
+    if _REVISIONS not in collected:
         return
     clock, generation = collected.notes["clock"], models.notes.get("generation", 0) + 1
     if generation > 1 and clock < models.notes["trained_through"] + max(interval_seconds, 1):
         return
     with models.update() as update:
-        comparison = refresh(update, read_table(models.spark, tables, "training_rows"), collected.read(_FUSED), seed)
+        comparison = refresh(update, read_table(models.spark, tables, "training_rows"), fused_so_far(collected), seed)
         trained_through = F.timestamp_seconds(F.lit(clock)).alias("trained_through")
         update.append("trainings", comparison.select(F.lit(generation).alias("generation"), trained_through, "*"))
         update.notes.update(generation=generation, trained_through=clock)

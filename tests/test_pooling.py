@@ -1,0 +1,61 @@
+"""Pooling a large training set into weighted examples for the tree members."""
+
+from collections import Counter
+from statistics import fmean
+
+import pytest
+from pyspark.sql import functions as F
+
+from railtide.models.features import in_split, split_examples
+from railtide.models.pooling import WEIGHT, pooled_examples
+from railtide.models.trees import fit_trees
+from railtide.sources.schemas import FLAGS, JOURNEY_COLUMNS, LABEL
+from railtide.sources.tables import read_table
+from tests.support import LoadedTables, assert_same_rows, grouped, rows_of, write_tables
+
+HOT_JOURNEY = dict(zip(JOURNEY_COLUMNS, (50.0, 8, 0, 1, 1)))
+
+
+@pytest.fixture(scope="module")
+def skewed(spark, sample, tmp_path_factory):
+    """Examples of which every third is the same journey, and a few with odd distances and labels."""
+    rows = [row | HOT_JOURNEY if row["row_id"] % 3 == 0 else row for row in LoadedTables(sample)["training_rows"]]
+    odd = [(-0.2, 1e300), (999.4, -0.1), (70_400.0, 0.1), (1e300, 0.0)]
+    rows += [HOT_JOURNEY | {"row_id": -n, "distance_km": km, LABEL: delay} for n, (km, delay) in enumerate(odd, 1)]
+    tables = write_tables(tmp_path_factory.mktemp("skewed"), training_rows=rows)
+    return split_examples(read_table(spark, tables, "training_rows"))
+
+
+def test_a_small_set_keeps_its_rows(skewed):
+    examples = rows_of(pooled_examples(skewed))
+    assert {row[WEIGHT] for row in examples} == {1}
+    assert Counter(row[LABEL] for row in examples) == Counter(row[LABEL] for row in rows_of(skewed))
+    assert {0, 999, 70_000} <= {row["distance_km"] for row in examples}
+
+
+def test_pools_keep_each_journeys_count_and_mean_and_split_a_frequent_one(skewed):
+    unpooled = grouped(rows_of(pooled_examples(skewed)), *JOURNEY_COLUMNS)
+    pooled = grouped(rows_of(pooled_examples(skewed, target=60)), *JOURNEY_COLUMNS)
+    assert pooled.keys() == unpooled.keys()
+    for journey, rows in unpooled.items():
+        labels, weights = zip(*((pool[LABEL], pool[WEIGHT]) for pool in pooled[journey]))
+        assert sum(weights) == len(rows)
+        assert fmean(labels, weights) == pytest.approx(fmean(row[LABEL] for row in rows), rel=1e-6)
+    assert sum(map(len, pooled.values())) <= 60 + len(unpooled)
+    assert len(pooled[tuple(HOT_JOURNEY.values())]) in range(20, 23)
+
+
+def test_pools_do_not_depend_on_how_the_rows_are_stored(skewed):
+    first, second = (rows_of(pooled_examples(rows, target=60)) for rows in (skewed, skewed.repartition(7)))
+    assert_same_rows(first, second, tolerance=0)
+
+
+@pytest.mark.parametrize(("name", "allowed"), [("xgb", 1.03), ("rf", 1.06)])
+def test_trees_fitted_on_pools_are_about_as_good_as_the_means_by_flag(spark, large, name, allowed):
+    examples = split_examples(read_table(spark, large, "training_rows"))
+    train = in_split(examples, "train")
+    member = fit_trees(name, pooled_examples(train, target=2_000), seed=42)
+    test = in_split(examples, "test").join(train.groupBy(*FLAGS).agg(F.avg(LABEL).alias("by_flag")), list(FLAGS))
+    errors = [F.avg((F.col(LABEL) - F.col(model)) ** 2) for model in (name, "by_flag")]
+    error, baseline = member.predict(test).agg(*errors).first()
+    assert error <= allowed * baseline

@@ -13,7 +13,7 @@ from railtide.plans.prediction.jobs import random_forest_model
 from railtide.plans.stations.jobs import station_upsert
 from railtide.sources import files
 from railtide.sources.store import Store
-from railtide.sources.tables import table_locations
+from railtide.sources.tables import read_table, table_locations
 from railtide.statements import sql_statements
 from railtide.streaming import jobs, model_refresh
 from tests.brute_force import polls
@@ -27,6 +27,7 @@ from tests.support import (
     run_sql,
     stopping_before_publishing,
     write_file,
+    write_tables,
 )
 
 
@@ -159,10 +160,20 @@ def test_the_ensemble_is_retrained_on_schedule_and_swapped(spark, tiny, tmp_path
     expected = list(polls.fused_collection(given))
     assert (serving.pop("ensemble")["generation"], serving["rf"]["fresh_rows"]) == (2, len(expected))
 
-    assert_same_rows(rows_of(Store(spark, f"{output}/fusion").read("fused_observations")), expected)
+    assert_same_rows(rows_of(model_refresh.fused_so_far(Store(spark, f"{output}/fusion"))), expected)
     assert Ensemble.load(Store(spark, output)).weights == {model: row["weight"] for model, row in serving.items()}
 
 
+def test_visits_spread_over_batches_are_revised_whatever_their_cycle_ids(spark, awkward, tmp_path, output):
+    rows = [row | {"cycle_id": row["cycle_id"] * 10**15} for row in LoadedTables(awkward)["board_polls"]]
+    store = Store(spark, output)
+    for number, batch in enumerate((rows[0::3], [], rows[1::3], rows[2::3])):
+        landed = read_table(spark, write_tables(tmp_path / str(number), board_polls=batch), "board_polls")
+        with store.update() as update:
+            model_refresh.fuse_batch(landed, store, update)
+    assert_same_rows(rows_of(model_refresh.fused_so_far(store)), list(polls.fused_collection({"board_polls": rows})))
+
+
 def test_polls_are_fused_while_a_training_is_under_way(spark, tiny, tmp_path, output):
     landing = Landing(tmp_path, "board_polls", tiny)
     landing.deliver([poll(1, [{"delay": 60}])])
@@ -176,7 +187,7 @@ def test_polls_are_fused_while_a_training_is_under_way(spark, tiny, tmp_path, ou
 
     with patch.object(model_refresh, "refresh", slow_training), pytest.raises(InterruptedError):
         jobs.stream_model_refresh(spark, landing.tables, output, every="200 milliseconds")
-    assert Store(spark, f"{output}/fusion").read("fused_observations").count() == 2
+    assert model_refresh.fused_so_far(Store(spark, f"{output}/fusion")).count() == 2
     assert not spark.streams.active
 
 
