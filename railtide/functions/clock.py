@@ -58,9 +58,11 @@ def written_hour(text: Column) -> Column:
 
     The offset is ignored on purpose: rush hour follows the station's wall clock.
     """
-    digits = F.replace(text, F.lit("-"))
-    day = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")
-    return F.when(text.rlike(_ISO_DATE_TIME) & day.isNotNull(), digits.substr(10, 2).try_cast("int"))
+    has_hyphens = text.substr(5, 1) == "-"
+    hyphenated = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    day = F.when(has_hyphens, text.substr(1, 10)).otherwise(hyphenated).try_cast("date")
+    hour = F.when(has_hyphens, text.substr(12, 2)).otherwise(text.substr(10, 2)).try_cast("int")
+    return F.when(text.rlike(_ISO_DATE_TIME) & day.isNotNull(), hour)
 
 
 def read_instant(text: Column) -> Column:

@@ -16,13 +16,20 @@ _BROKEN = "railtide_broken_body"
 
 # Groups repeat only possessively (*+). Java recurses for any other repetition, and a long body would then
 # overflow the stack. A remark is a comment or a processing instruction.
-_XML_REMARK = r"(?><!--.*?-->|<\?.*?\?>)"
+_XML_REMARK = r"(?><!--.*?--|<\?.*?\?(?=>))>"
 # Parts of a document in which something may look like a tag without being one.
 _XML_ASIDES = rf"(?s){_XML_REMARK}|<!\[CDATA\[.*?\]\]>|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>"
 _XML_PADDING = rf"(?:[ \t\r\n]++|{_XML_REMARK})*+"
 _XML_LAST_END_TAG = rf"(?s)</[^<>]*+>{_XML_PADDING}\z"
 _XML_EMPTY_ROOT = rf"(?s)\A\ufeff?{_XML_PADDING}<[^/<][^<]*/>{_XML_PADDING}\z"
-_XML_ATTRIBUTE = r"""(?:\s++[^\s=<>/]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))"""
+_XML_VALUE = r"""(?:"[^"]*+"|'[^']*+')"""
+_XML_ATTRIBUTE = rf"(?:\s++[^\s=<>/]++\s*+=\s*+{_XML_VALUE})"
+
+# A *plain* document is a few levels of elements with simple attributes: no text, escapes or declarations.
+_PLAIN_DEPTH = 4
+_PLAIN_NAME = r"[A-Za-z]\w*+"
+_PLAIN_VALUE = r'"[^"<>&\x00-\x1f\ufffe\uffff]*+"'
+_PLAIN_PADDING = r"(?:[ \t\r\n]++|<!--[\w ]*+-->)*+"
 
 
 def json_document(body: Column) -> Column:
@@ -63,13 +70,18 @@ def json_number(value: Column) -> Column:
 
 
 def is_well_formed_xml(body: Column) -> Column:
-    """Whether the body is exactly one well-formed XML document."""
+    """Whether the body is exactly one well-formed XML document.
+
+    Nearly all bodies are plain, which a pattern confirms faster than Spark's XML reader can start up. The reader
+    decides the others; it refuses more than 1,000 levels, or as many attributes on one element.
+    """
     marked = F.regexp_replace(F.ltrim(body, F.lit("\ufeff")), _XML_LAST_END_TAG, f"<{_END}>1</{_END}>$0")
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BROKEN}
-    return body.isNotNull() & once(
+    is_read_to_its_end = once(
         F.from_xml(marked, f"{_END} string, {_BROKEN} string", options),
         lambda root: root[_BROKEN].isNull() & (root[_END].isNotNull() | body.rlike(_XML_EMPTY_ROOT)),
     )
+    return body.isNotNull() & (body.rlike(rf"\A{_plain_element(_PLAIN_DEPTH)}\z") | is_read_to_its_end)
 
 
 def first_xml_element(body: Column, tag: str, attributes: Sequence[str], having: str | None = None) -> Column:
@@ -77,18 +89,38 @@ def first_xml_element(body: Column, tag: str, attributes: Sequence[str], having:
 
     With ``having``, only elements in which that attribute is not empty count. The result is null if there is
     no such element or the body is broken. A schema cannot say "at any depth" and ``xpath`` fails the task on
-    a broken body, so a pattern locates the start tag and the XML reader then decodes it.
+    a broken body, so a pattern locates the start tag.
     """
-    named = rf"\s++{having}\s*+=\s*+"
-    required = rf"""(?=(?:(?!{named}){_XML_ATTRIBUTE})*+{named}(?:"[^"]|'[^']))""" if having else ""
+    required = rf"""(?={_up_to_value(having)}(?:"[^"]|'[^']))""" if having else ""
     pattern = rf"(?s)\A[^<]*+<.*?(<{tag}(?=[\s/>]){required}{_XML_ATTRIBUTE}*+)"
-    schema = ", ".join(f"_{name} string" for name in attributes)
-    plain_names = "struct<" + ", ".join(f"{name}: string" for name in attributes) + ">"
 
     def decoded(start_tag: Column) -> Column:
-        element = F.from_xml(F.concat(start_tag, F.lit("/>")), schema, {"ignoreSurroundingSpaces": "false"})
-        return F.when((start_tag != "") & is_well_formed_xml(body), element.cast(plain_names))
+        quoted = [F.regexp_extract(start_tag, rf"\A<{tag}{_up_to_value(name)}({_XML_VALUE})", 1) for name in attributes]
+        values = [once(text, _attribute_value).alias(name) for name, text in zip(attributes, quoted)]
+        return F.when((start_tag != "") & is_well_formed_xml(body), F.struct(*values))
 
     has_asides = body.contains("<!") | body.contains("<?")
     elements = F.when(has_asides, F.regexp_replace(body, _XML_ASIDES, "")).otherwise(body)
     return once(F.regexp_extract(elements, pattern, 1), decoded)
+
+
+def _plain_element(depth: int) -> str:
+    """A pattern for a plain element whose end tag matches and which repeats no attribute, and what pads it."""
+    attribute = rf" (?<attribute{depth}>{_PLAIN_NAME})={_PLAIN_VALUE}(?![^>]*? \k<attribute{depth}>=)"
+    children = rf"(?:{_plain_element(depth - 1)})*+" if depth > 1 else ""
+    rest = rf"(?:/>|>{_PLAIN_PADDING}{children}</\k<tag{depth}>>)"
+    return rf"<(?<tag{depth}>{_PLAIN_NAME})(?:{attribute})*+{rest}{_PLAIN_PADDING}"
+
+
+def _up_to_value(attribute: str) -> str:
+    """A pattern for a start tag's text from after its name up to this attribute's opening quote."""
+    named = rf"\s++{attribute}\s*+=\s*+"
+    return rf"(?:(?!{named}){_XML_ATTRIBUTE})*+{named}"
+
+
+def _attribute_value(quoted: Column) -> Column:
+    """What a quoted attribute says, or null if there is none. Escapes and line breaks are left to the reader."""
+    element = F.concat(F.lit("<a value="), quoted, F.lit("/>"))
+    decoded = F.from_xml(element, "_value string", {"ignoreSurroundingSpaces": "false"})["_value"]
+    as_written = quoted.substr(F.lit(2), F.length(quoted) - 2)
+    return F.when(quoted.rlike(r"[&\t\r\n]"), decoded).when(quoted != "", as_written)

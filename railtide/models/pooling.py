@@ -29,17 +29,18 @@ def rounded_distance() -> Column:
 def pooled_examples(train: DataFrame, target: int = TARGET_EXAMPLES) -> DataFrame:
     """Journeys with a label and a weight: the rows themselves if they are few, else random pools of equal ones.
 
-    A frequent journey gets more pools than a rare one, so that pools are of about the same size at most. Drawing
-    pools for a tree's sample then has much the same effect as drawing rows.
+    A frequent journey gets more pools than a rare one, so that no pool outweighs the others. Drawing pools for
+    a tree's sample then has much the same effect as drawing rows.
     """
     rows = train.select("draw", *JOURNEY_COLUMNS, LABEL).withColumn("distance_km", rounded_distance())
-    size = rows.count()
-    if size == 0:
+    journeys = materialize(rows.groupBy(*JOURNEY_COLUMNS).count())
+    size = journeys.agg(F.sum("count")).first()[0]
+    if not size:
         raise ValueError("there are no complete train rows to learn from")
     if size <= target:
         return rows.drop("draw").withColumn(WEIGHT, F.lit(1))
 
-    pools = materialize(rows.groupBy(*JOURNEY_COLUMNS).agg(F.ceil(F.count("*") * (target / size)).alias("pools")))
+    pools = journeys.select(*JOURNEY_COLUMNS, F.ceil(F.col("count") * (target / size)).alias("pools"))
     pooled = (
         rows.join(broadcast_if_small(pools), list(JOURNEY_COLUMNS))
         .groupBy(*JOURNEY_COLUMNS, F.pmod(F.xxhash64("draw"), "pools").alias("pool"))

@@ -1,32 +1,55 @@
-"""Exact quantiles of whole columns, without gathering a column's values in one task."""
+"""Exact quantiles of whole columns, without gathering or sorting a column's values.
 
-from collections.abc import Mapping, Sequence
+Spark's ``percentile`` keeps every distinct value in one task's memory. Here a first pass counts the values per
+*band*, a narrow range of magnitudes, which shows in which bands the wanted ranks lie. A second pass orders the
+values of just those bands.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.operators.ordering import OrderedGroups
+from railtide.sources.workspace import materialize
 
+# A band is about a thousandth of its values wide, so that all doubles together fill at most 1.5 million bands.
+_BANDS_PER_LOG_UNIT = 1_000
+_BAND = ["column_name", "band"]
 
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per ``column_name`` that has values, with each named quantile, interpolated linearly.
 
-    Spark's ``percentile`` keeps every distinct value in one task's memory. Here equal values are counted,
-    the counts are accumulated slice by slice, and the values that cover the wanted ranks are picked out.
-    """
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """One row per ``column_name`` that has values, with each named quantile, interpolated linearly."""
+    band = (F.signum("value") * F.floor(F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT)).alias("band")
     values = rows.select([F.col(name).cast("double") for name in columns]).unpivot([], None, "column_name", "value")
-    counts = values.where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
-    ordered = OrderedGroups.sliced(counts, ["column_name"], ["value"])
-    one_row_per_column = ordered.rows.groupBy("column_name").agg(F.sum("count").alias("size"))
-    ranked = ordered.running(sums={"up_to": F.col("count")}).rows.join(F.broadcast(one_row_per_column), "column_name")
+    values = values.where(F.col("value").isNotNull()).select("*", band)
+
+    wanted = _bands_holding(values, quantiles.values())
+    counts = materialize(values.join(F.broadcast(wanted), _BAND).groupBy(*wanted.columns, "value").count())
+    ranked = OrderedGroups.of(counts, _BAND, ["value"]).running(sums={"in_band": F.col("count")}).rows
     picked = [_interpolated(share).alias(name) for name, share in quantiles.items()]
     return ranked.groupBy("column_name", "size").agg(*picked).drop("size")
 
 
+def _bands_holding(values: DataFrame, shares: Iterable[float]) -> DataFrame:
+    """At most two bands per column and share, with the column's ``size`` and the number of values ``below``."""
+    column = Window.partitionBy("column_name")
+    up_to = F.sum("count").over(column.orderBy("band"))
+    bands = values.groupBy(*_BAND).count().withColumns({"size": F.sum("count").over(column), "up_to": up_to})
+    below = F.col("up_to") - F.col("count")
+    holds_one = F.exists(F.array(*map(_place, shares)), lambda place: (place > below - 1) & (place < F.col("up_to")))
+    return bands.where(holds_one).select(*_BAND, "size", below.alias("below"))
+
+
 def _interpolated(share: float) -> Column:
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("up_to") > rank, F.col("value")))
+        return F.min(F.when(F.col("below") + F.col("in_band") > rank, F.col("value")))
+
+    place = _place(share)
+    lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
+    return lower + (upper - lower) * (place - F.floor(place))
+
 
-    place = (F.col("size") - 1) * share
-    below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-    return below + (above - below) * (place - F.floor(place))
+def _place(share: float) -> Column:
+    """Where a quantile lies in the column's ascending order, counted from 0; often between two ranks."""
+    return (F.col("size") - 1) * share

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railtide.operators.skew import first_per_key, last_per_key, look_up
 from railtide.sources.boards import PRIMARY_SERVICE, XML_SERVICE
 from railtide.sources.replies import XML_STATION, read_replies
+from railtide.sources.workspace import materialize
 
 
 def live_station_list(stations: DataFrame, replies: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def live_station_list(stations: DataFrame, replies: DataFrame, fixes: DataFrame)
 
     A station that no service described gets a placeholder with its stored name and number.
     """
-    described = _with_correct_name(_best_replies(replies), fixes)
+    described = _with_correct_name(materialize(_best_replies(replies)), fixes)
     corrected = F.col("correct_name").isNotNull()
     reason = F.concat(F.lit("API returned "), "replied.name", F.lit(" for "), "asked_name")
     return stations.join(described, F.col("name") == F.col("asked_name"), "left").select(
@@ -69,17 +70,16 @@ def _best_replies(replies: DataFrame) -> DataFrame:
 
 def _with_correct_name(replies: DataFrame, fixes: DataFrame) -> DataFrame:
     """Add ``correct_name`` from the oldest rule on the whole name, else the oldest on a fragment of it."""
-    rules = first_per_key(fixes, ["api_name", "asked_name"], ["fix_id"])
-    is_general = F.col("asked_name").isNull()
-    whole = rules.where(is_general).select(F.struct("api_name", "correct_name").alias("whole"))
-    fragments = rules.where(~is_general).select(F.struct(*rules.columns).alias("fragment"))
-
-    name = F.col("replied.name")
-    applies = (F.col("asked_name") == F.col("fragment.asked_name")) & name.contains(F.col("fragment.api_name"))
-    by_fragment = first_per_key(replies.join(fragments, applies, "left"), ["asked_name"], ["fragment.fix_id"])
-    by_both = by_fragment.join(whole, name == F.col("whole.api_name"), "left")
-    correct_name = F.coalesce("whole.correct_name", "fragment.correct_name")
-    return by_both.select(*replies.columns, correct_name.alias("correct_name"))
+    oldest = F.min_by("correct_name", "fix_id")
+    general = fixes.where(F.col("asked_name").isNull())
+    by_whole_name = general.groupBy("api_name").agg(oldest.alias("by_whole_name"))
+    # One station may have very many rules, so it is they that look up its reply.
+    specific = look_up(fixes, replies.select("asked_name", "replied.name"), "asked_name", "inner")
+    by_fragment = specific.where(F.contains("name", "api_name")).groupBy("asked_name").agg(oldest.alias("by_fragment"))
+
+    named = replies.join(by_fragment, "asked_name", "left").withColumn("api_name", F.col("replied.name"))
+    correct_name = F.coalesce("by_whole_name", "by_fragment").alias("correct_name")
+    return look_up(named, by_whole_name, "api_name").select(*replies.columns, correct_name)
 
 
 def _replied_or_stored(name: str) -> Column:

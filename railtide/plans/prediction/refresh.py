@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtide.models.ensemble import train
+from railtide.models.ensemble import train_and_save
 from railtide.models.features import split_examples
 from railtide.operators.training_sets import is_complete, merge_observations
 from railtide.plans.training_sets.table import replace_training_rows
@@ -23,8 +23,7 @@ def refresh(update: Update, known: DataFrame, fresh: DataFrame, seed: int) -> Da
         F.count_if(is_complete()).alias("usable_rows"),
     ).first()
 
-    training = train(split_examples(merged, seed, OBSERVATION_COLUMNS), seed)
-    training.save(update)
+    training = train_and_save(split_examples(merged, seed, OBSERVATION_COLUMNS), seed, update)
     comparison = training.comparison(update.spark)
     count_columns = [F.lit(count).cast("long").alias(name) for name, count in counts.asDict().items()]
     return comparison.select("model", *count_columns, *comparison.columns[1:])

@@ -40,10 +40,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a glob pattern."""
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last match of a glob pattern in sorted order, or None if nothing matches."""
     file_system, path = _resolve(spark, pattern)
-    return len(file_system.globStatus(path) or ())
+    found = file_system.globStatus(path)
+    return found[-1].getPath().getName() if found else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:

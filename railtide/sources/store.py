@@ -7,6 +7,7 @@ nothing that a reader sees. Nothing is overwritten or deleted, so earlier versio
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from railtide.sources import files
 from railtide.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "part"
 
 
@@ -30,7 +33,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark)
-        self.version = files.count_matching(spark, f"{self.folder}/_published/*.json")
+        newest = files.last_matching(spark, f"{self.folder}/_published/*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         self._index = {"outputs": {}, "notes": {}}
         if self.version:
             self._index = json.loads(files.read_text(spark, self._index_file(self.version)))
@@ -59,8 +63,10 @@ class Store:
         index = copy.deepcopy(self._index)
         yield Update(self, index)
         files.create_text(self.spark, self._index_file(self.version + 1), json.dumps(index))
+        changed = [name for name, output in index["outputs"].items() if output != self._index["outputs"].get(name)]
         self._index = index
         self.version += 1
+        log.info("published version %d in %s: %s", self.version, self.folder, ", ".join(changed))
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace one table and return its rows as written."""

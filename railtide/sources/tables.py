@@ -67,7 +67,7 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
         store = Store(spark, location)
         if store.version:
             return _conform(store.read(name), name)
-        if name == "work_files" and files.count_matching(spark, location + "/{raw,experiments,probes}"):
+        if name == "work_files" and files.last_matching(spark, location + "/{raw,experiments,probes}"):
             return files.read_working_folder(spark, location)
     return spark.read.schema(ddl(name)).parquet(location)
 

@@ -22,7 +22,7 @@ from railtide.sources.schemas import FLAGS, LABEL, OBSERVATION_COLUMNS
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table, spread
 from railtide.streaming import model_refresh, station_table
-from railtide.streaming.runner import first_deliveries, merge_into_partitions, read_stream, run_stream
+from railtide.streaming.runner import first_copies, first_deliveries, merge_into_partitions, read_stream, run_stream
 
 
 def stream_departure_ingest(
@@ -148,8 +148,8 @@ def stream_training_dedup(
     copy. The state store therefore serves as the set's index, and a batch costs one lookup per row.
     """
     store = Store(spark, output)
-    observations = observation_values(read_stream(spark, tables, "training_rows", files_per_batch))
-    run_stream(observations.dropDuplicates(), store, lambda unseen, update: append_training_rows(update, unseen), every)
+    unseen = first_copies(observation_values(read_stream(spark, tables, "training_rows", files_per_batch)))
+    run_stream(unseen, store, lambda batch, update: append_training_rows(update, batch), every, mode="update")
     return store.read("training_rows").select(*OBSERVATION_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtide.functions.clock import utc_date
 from railtide.operators.skew import broadcast_if_small
@@ -75,6 +76,17 @@ def run_stream(
     alongside()
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. To be run in ``update`` mode.
+
+    On a stream, ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
+    where they are read. The current time is the same throughout a batch, also when that batch is repeated.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 @contextmanager
 def first_deliveries(polls: DataFrame, store: Store, update: Update) -> Iterator[DataFrame]:
     """Of a batch's distinct polls, those that no earlier batch had; they are recorded as seen.

@@ -59,6 +59,32 @@ def test_quantiles_are_exact_when_one_value_fills_a_third_of_the_column(spark):
     assert [found["b"][name] for name in shares] == [3.0] * 5
 
 
+def test_quantiles_are_exact_for_crowded_and_for_far_flung_values(spark):
+    chance = random.Random(3)
+    rows = [
+        {
+            "crowded": 1e9 + chance.random(),
+            "tiny": chance.choice([-0.0, 0.0, chance.gauss(0, 1e-9)]),
+            "far_flung": chance.choice([-1, 1]) * 10 ** chance.uniform(-300, 300),
+        }
+        for _ in range(400)
+    ]
+    shares = {f"p{percent}": percent / 100 for percent in (0, 1, 25, 50, 75, 99, 100)}
+    frame = small_table(spark, rows, "crowded double, tiny double, far_flung double")
+    found = by_key(exact_quantiles(frame, frame.columns, shares), "column_name")
+    for column in frame.columns:
+        expected = np.quantile([row[column] for row in rows], list(shares.values()))
+        assert [found[column][name] for name in shares] == pytest.approx(expected, rel=1e-13, abs=0)
+
+
+def test_each_row_finds_the_one_before_it_across_slices(spark):
+    rows = spark.range(300).select((F.col("id") % 3 == 0).alias("key"), "id", (-F.col("id")).alias("value"))
+    found = OrderedGroups.of(rows, ["key"], ["id"]).with_previous("before", "value").rows.orderBy("id").collect()
+    for members in grouped(found, "key").values():
+        expected = [None, *((row["id"], row["value"]) for row in members[:-1])]
+        assert [row["before"] for row in members] == expected
+
+
 def test_components_of_a_long_chain_a_star_and_lone_pairs(spark):
     chain, star = range(300), range(1000, 1100)
     edges = [(node, node + 1) for node in chain[:-1]] + [(star[-1], node) for node in star]

@@ -52,6 +52,15 @@ def test_a_second_writer_does_not_overwrite_the_first(spark, output):
     assert ids(Store(spark, output).read("numbers")) == [0]
 
 
+def test_only_the_newest_published_file_is_needed(spark, output):
+    for size in range(1, 13):
+        with Store(spark, output).update() as update:
+            update.notes["size"] = size
+    for older in sorted(Path(output).glob("_published/*.json"))[:-1:2]:
+        older.unlink()
+    assert (Store(spark, output).version, Store(spark, output).notes) == (12, {"size": 12})
+
+
 def test_csv_outputs_read_back_exactly(spark, output):
     texts = [None, "", " padded ", 'say "hi", \\ twice', "two\nlines", "cr\r\nlf", "#1", "Köln 😀", "null"]
     rows = [{"text": text, "number": 0.1 + n / 3, "at": at(n / 7).isoformat()} for n, text in enumerate(texts)]

@@ -16,6 +16,7 @@ from railtide.sources.store import Store
 from railtide.sources.tables import read_table, table_locations
 from railtide.statements import sql_statements
 from railtide.streaming import jobs, model_refresh
+from railtide.streaming.runner import first_copies, read_stream
 from tests.brute_force import polls
 from tests.support import (
     LoadedTables,
@@ -82,6 +83,13 @@ def test_an_interrupted_stream_matches_its_sql(spark, awkward, tmp_path, output,
     assert_same_rows(result, run_sql(awkward, sql_statements()[job.__name__]))
 
 
+def test_copies_of_a_row_are_combined_before_they_are_shuffled(spark, tiny, output):
+    unseen = first_copies(read_stream(spark, tiny, "training_rows").select("source"))
+    query = unseen.writeStream.trigger(availableNow=True).start(None, "noop", "update", checkpointLocation=output)
+    query.awaitTermination()
+    assert "partial_min" in query._jsq.explainInternal(False).partition("Exchange")[2]
+
+
 def test_ingest_matches_the_batch_job_down_to_the_quarantine(spark, awkward, tmp_path, output):
     landing, batch = Landing(tmp_path, "board_polls", awkward), str(tmp_path / "batch")
     rows = LoadedTables(awkward)["board_polls"]
