@@ -14,14 +14,14 @@ MAX_LENGTH = {"name": 100, "eva": 10, "ds100": 5, "source": 20}
 _DECIMAL_OVERFLOW = 9999.995
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The rows that have no ``reason`` to be rejected."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The rows that have a ``reason`` to be rejected."""
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())
 
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
@@ -58,23 +58,23 @@ def with_verdict(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def check_station_records(records: DataFrame) -> DataFrame:
-    """Judge records by the station rules and by whether an earlier record has their name or number."""
-    rules, judged = station_rules(), records
+    """Check records against the station rules and for whether an earlier record has their name or number."""
+    rules, checked = station_rules(), records
     for column in ("name", "eva"):
         uses = records.where(F.col(column).isNotNull()).groupBy(column)
         repeated = uses.agg(F.min("record_id").alias(f"first_with_{column}"), F.count("*").alias("uses"))
-        judged = look_up(judged, repeated.where("uses > 1").drop("uses"), column)
+        checked = look_up(checked, repeated.where("uses > 1").drop("uses"), column)
         rules[f"{column}_repeated"] = F.col(f"first_with_{column}") < F.col("record_id")
-    return with_verdict(judged, rules).select(*records.columns, "valid", "reasons")
+    return with_verdict(checked, rules).select(*records.columns, "valid", "reasons")
 
 
 def check_stored_delays(delays: DataFrame, stations: DataFrame) -> DataFrame:
-    """Judge rows of the delay table by its rules and by whether the station that they refer to exists."""
+    """Check rows of the delay table against its rules and for whether their station exists."""
     known = stations.select(F.col("id").alias("station_id"), F.lit(True).alias("has_station"))
     dangling = F.col("station_id").isNotNull() & F.col("has_station").isNull()
     rules = {"station_unknown": dangling, **observation_rules()}
-    judged = with_verdict(delays.join(known, "station_id", "left"), rules)
-    return judged.select(*delays.columns, "valid", "reasons")
+    checked = with_verdict(delays.join(known, "station_id", "left"), rules)
+    return checked.select(*delays.columns, "valid", "reasons")
 
 
 def as_stored() -> list[Column]:

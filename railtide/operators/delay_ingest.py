@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.operators.constraints import MAX_LENGTH, as_stored, broken_rules, observation_rules
-from railtide.operators.ordering import with_position, with_serial
-from railtide.operators.station_merge import highest_id
+from railtide.operators.ordering import highest_id, with_position, with_serial
 from railtide.sources.schemas import NUMERIC_COLUMNS, TABLES
 
 # The tables as the ingest keeps them: their usual columns, and where a row came from.
@@ -20,10 +19,10 @@ def in_schema(rows: DataFrame, schema: dict[str, str]) -> DataFrame:
     return rows.withColumns(absent).select(*schema)
 
 
-def check_storable(judged: DataFrame) -> DataFrame:
+def check_storable(checked: DataFrame) -> DataFrame:
     """Give a ``reason`` also to the entries that parsed well but do not fit the tables' columns."""
     rules = {**observation_rules(), "name_length": F.length("station_name") > MAX_LENGTH["name"]}
-    return judged.withColumn("reason", F.coalesce("reason", F.nullif(broken_rules(rules), F.lit(""))))
+    return checked.withColumn("reason", F.coalesce("reason", F.nullif(broken_rules(rules), F.lit(""))))
 
 
 def unknown_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:

@@ -86,9 +86,9 @@ def observe_entries(boards: DataFrame, routes: DataFrame) -> DataFrame:
     return with_route_distance(parsed, routes).withColumns(derived).select(*ENTRY, *OBSERVATION_COLUMNS, "reason")
 
 
-def quarantined(boards: DataFrame, judged: DataFrame) -> DataFrame:
+def quarantined(boards: DataFrame, checked: DataFrame) -> DataFrame:
     """Rejected entries, and unreadable bodies with their text but no position; each with its ``reason``."""
-    return rejected(judged).select(*ENTRY, "reason").unionByName(unreadable_bodies(boards), allowMissingColumns=True)
+    return rejected(checked).select(*ENTRY, "reason").unionByName(unreadable_bodies(boards), allowMissingColumns=True)
 
 
 def serving_polls(polls: DataFrame) -> DataFrame:

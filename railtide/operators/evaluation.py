@@ -1,7 +1,7 @@
-"""Judging predictions on held-out rows: scores, ensemble weights, intervals and advice.
+"""Evaluating predictions on held-out rows: scores, ensemble weights, intervals and advice.
 
 The rows have a ``split_name``, the label ``actual_minutes`` and one prediction per member, and belong to any
-number of training runs. All runs are judged together, in one aggregation per split.
+number of training runs. All runs are scored together, in one aggregation per split.
 """
 
 from collections.abc import Sequence

@@ -42,6 +42,11 @@ def with_serial(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     return marked.withColumn(name, serial).drop(*marks)
 
 
+def highest_id(table: DataFrame) -> int:
+    """The greatest ``id`` in a table, after which new rows are numbered; 0 if it is empty."""
+    return table.agg(F.max("id")).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered within each group, ready for running aggregates."""

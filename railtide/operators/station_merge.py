@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.operators.constraints import broken_rules, station_rules
-from railtide.operators.ordering import with_position
+from railtide.operators.ordering import highest_id, with_position
 from railtide.operators.skew import look_up
 from railtide.sources.schemas import TABLES
 
@@ -65,8 +65,8 @@ def number_owners(claims: DataFrame) -> DataFrame:
 
 def granted_claims(claims: DataFrame) -> DataFrame:
     """The claims that carry no number, or one that belongs to their target."""
-    judged = look_up(claims, number_owners(claims), "claimed_eva")
-    return judged.where(F.col("owner").isNull() | (F.col("owner") == F.col("target"))).drop("owner")
+    checked = look_up(claims, number_owners(claims), "claimed_eva")
+    return checked.where(F.col("owner").isNull() | (F.col("owner") == F.col("target"))).drop("owner")
 
 
 def refused_records(routed: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def bidding_records(routed: DataFrame) -> DataFrame:
 
 def outbid_records(bids: DataFrame, claims: DataFrame) -> DataFrame:
     """The bidding records whose number went to another station, with their ``reason``."""
-    judged = look_up(bids, number_owners(claims).withColumnRenamed("claimed_eva", "eva"), "eva", "inner")
-    lost = judged.where(F.col("owner") != F.col("target"))
+    checked = look_up(bids, number_owners(claims).withColumnRenamed("claimed_eva", "eva"), "eva", "inner")
+    lost = checked.where(F.col("owner") != F.col("target"))
     return lost.select(*TABLES["station_records"], F.lit(NUMBER_TAKEN).alias("reason"))
 
 
@@ -102,11 +102,6 @@ def apply_claims(stations: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def highest_id(table: DataFrame) -> int:
-    """The greatest ``id`` in a table, 0 if it is empty."""
-    return table.agg(F.max("id")).first()[0] or 0
-
-
 def number_new_stations(merged: DataFrame, after: int) -> DataFrame:
     """The stations that have no id yet, given the ids that follow ``after`` in the order of their names."""
     numbered = with_position(merged.where(F.col("id").isNull()), ["name"])

@@ -20,8 +20,8 @@ _TIMELINE = ["step", "record_id"]
 
 def decide_records(stations: DataFrame, records: DataFrame) -> DataFrame:
     """Every record with its ``step`` in the order, its ``outcome`` and its ``target`` station's name."""
-    judged = with_verdict(records, station_rules())
-    valid = with_position(judged.where("valid").select(*records.columns), RECORD_ORDER, "step")
+    checked = with_verdict(records, station_rules())
+    valid = with_position(checked.where("valid").select(*records.columns), RECORD_ORDER, "step")
     stored = stations.select(F.lit(START).cast("long").alias("step"), "name", "eva", "id")
     moves = find_moves(stored.drop("id"), valid.select("step", "name", "eva"))
 
@@ -38,7 +38,7 @@ def decide_records(stations: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     decided = matched.select(*valid.columns, outcome.alias("outcome"), target.alias("target"))
-    invalid = judged.where("NOT valid").select(*records.columns, F.lit("invalid").alias("outcome"))
+    invalid = checked.where("NOT valid").select(*records.columns, F.lit("invalid").alias("outcome"))
     return decided.unionByName(invalid, allowMissingColumns=True)
 
 

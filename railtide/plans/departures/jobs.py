@@ -8,7 +8,7 @@ from railtide.functions.draws import DEFAULT_SEED
 from railtide.operators import delay_ingest, departures, fusion
 from railtide.operators.constraints import accepted
 from railtide.operators.departures import OBSERVATION_FIELDS, VISIT
-from railtide.operators.station_merge import highest_id
+from railtide.operators.ordering import highest_id
 from railtide.sources.boards import read_boards
 from railtide.sources.store import Store
 from railtide.sources.tables import Tables, read_or_empty, read_polls, read_table
@@ -27,9 +27,9 @@ def parse_departures(spark: SparkSession, tables: Tables, output: str | None = N
     """
     boards = departures.distinct_boards(read_boards(read_polls(spark, tables), OBSERVATION_FIELDS))
     with cached(boards), Store(spark, output).update() as update:
-        judged = departures.observe_entries(boards, read_table(spark, tables, "route_distances"))
-        observations = update.replace("observations", accepted(judged))
-        update.replace("quarantine", departures.quarantined(boards, judged))
+        checked = departures.observe_entries(boards, read_table(spark, tables, "route_distances"))
+        observations = update.replace("observations", accepted(checked))
+        update.replace("quarantine", departures.quarantined(boards, checked))
     return observations
 
 
@@ -48,11 +48,11 @@ def departure_ingest(spark: SparkSession, tables: Tables, output: str | None = N
         cached(store.unseen(departures.choose_boards(boards), "stored_visits", VISIT)) as chosen,
         store.update() as update,
     ):
-        judged = materialize(delay_ingest.check_storable(departures.observe_entries(chosen, routes)))
-        added = update.append("stations", delay_ingest.unknown_stations(accepted(judged), stations))
+        checked = materialize(delay_ingest.check_storable(departures.observe_entries(chosen, routes)))
+        added = update.append("stations", delay_ingest.unknown_stations(accepted(checked), stations))
         last_id = highest_id(store.read("real_delays"))
-        update.append("real_delays", delay_ingest.delay_rows(accepted(judged), stations.unionByName(added), last_id))
-        update.append("quarantine", store.unseen(departures.quarantined(boards, judged), "quarantine", ["poll_id"]))
+        update.append("real_delays", delay_ingest.delay_rows(accepted(checked), stations.unionByName(added), last_id))
+        update.append("quarantine", store.unseen(departures.quarantined(boards, checked), "quarantine", ["poll_id"]))
         update.append("stored_visits", chosen.select(*VISIT, "poll_id"))
     return delay_ingest.ingested_entries(store.read("real_delays"), store.read("stations"))
 

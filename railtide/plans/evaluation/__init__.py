@@ -1 +1 @@
-"""Jobs that judge the held-out predictions of earlier training runs."""
+"""Jobs that evaluate the held-out predictions of earlier training runs."""

@@ -34,11 +34,11 @@ def zone_feature_build(
     placed on the map are saved apart, with the reason.
     """
     zone_table = read_table(spark, tables, "zones")
-    judged = zones.place_records(spread(read_table(spark, tables, "station_records")), zone_table)
+    checked = zones.place_records(spread(read_table(spark, tables, "station_records")), zone_table)
     with Store(spark, output).update() as update:
-        update.replace("zone_features", zones.zone_influence_columns(accepted(judged), zone_table, sigma_km), "csv")
-        update.replace("unplaced_records", rejected(judged), "csv")
-    return zones.zone_influences(accepted(judged), zone_table, sigma_km).select(
+        update.replace("zone_features", zones.zone_influence_columns(accepted(checked), zone_table, sigma_km), "csv")
+        update.replace("unplaced_records", rejected(checked), "csv")
+    return zones.zone_influences(accepted(checked), zone_table, sigma_km).select(
         "record_id", "zone_name", "station_name", "station_city", "latitude", "longitude", "influence"
     )
 

@@ -31,7 +31,7 @@ Tables = str | Mapping[str, str]
 log = logging.getLogger(__name__)
 
 # Columns that CSV files and exports are known to hold under another name.
-_OTHER_NAMES = {"observed_at": "timestamp", "listed_at": "timestamp"}
+_OTHER_NAMES = {"observed_at": "timestamp", "listed_at": "timestamp", "row_id": "id"}
 # Ids that only tell rows apart, so that a file without them can be numbered as it is read.
 _ROW_IDS = ("row_id", "record_id")
 
@@ -106,7 +106,11 @@ def spread(scan: DataFrame) -> DataFrame:
     and is left alone, so its bodies are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # Spark cuts a small input into about one split per core, but only those where a row group lies hold rows.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits <= cores / 2 else scan
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

@@ -36,9 +36,9 @@ def read_training_lines(files: DataFrame) -> DataFrame:
         F.when(~F.col("text.fits_header"), "field_count"),
         *(F.when(is_unreadable, f"unreadable_{name}") for name, is_unreadable in unreadable.items()),
     )
-    judged = split.withColumn("text", F.explode(F.array(texts))).withColumns(values).withColumn("reason", reason)
+    checked = split.withColumn("text", F.explode(F.array(texts))).withColumns(values).withColumn("reason", reason)
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    return judged.select("path", *OBSERVATION, "reason", rejected_line)
+    return checked.select("path", *OBSERVATION, "reason", rejected_line)
 
 
 def _layout(header: Column) -> Column:

@@ -37,9 +37,9 @@ def stream_departure_ingest(
 
     def ingest(polls: DataFrame, update: Update) -> None:
         with first_deliveries(_boards(polls), store, update) as boards:
-            judged = departures.observe_entries(boards, read_table(spark, tables, "route_distances"))
-            update.append("observations", accepted(judged))
-            update.append("quarantine", departures.quarantined(boards, judged))
+            checked = departures.observe_entries(boards, read_table(spark, tables, "route_distances"))
+            update.append("observations", accepted(checked))
+            update.append("quarantine", departures.quarantined(boards, checked))
 
     run_stream(read_stream(spark, tables, "board_polls", files_per_batch), store, ingest, every)
     return store.read("observations")
@@ -127,7 +127,7 @@ def stream_board_cache(
 ) -> DataFrame:
     """Keep the latest answer per station and service, and serve it only while it is fresh.
 
-    The state has one entry per station and service. Freshness is judged when the cache is read.
+    The state has one entry per station and service. Freshness is decided when the cache is read.
     """
     store = Store(spark, output)
     answers = services.latest_answers(read_stream(spark, tables, "board_polls", files_per_batch))

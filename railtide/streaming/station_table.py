@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from railtide.operators import station_merge
 from railtide.operators.constraints import accepted
+from railtide.operators.ordering import highest_id
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table
 from railtide.sources.workspace import cached, materialize
@@ -28,7 +29,7 @@ def merge_batch(records: DataFrame, store: Store, update: Update) -> None:
     """Fold one batch into the claims, and write the table and the quarantine that follow from them.
 
     ``rejected_records`` are rejected for good. ``outbid_records`` lost a new number to another station and
-    are judged again after every batch.
+    are checked again after every batch.
     """
     stations = store.read(_START)
     routed = materialize(station_merge.route_records(records, stations))
@@ -53,7 +54,7 @@ def _with_lasting_ids(merged: DataFrame, store: Store, update: Update) -> DataFr
     """An added station keeps the id and the creation time that it got when it first appeared."""
     used_ids = merged.select("id").union(store.read(_IDS).select("id")) if _IDS in store else merged
     without_id = store.unseen(merged, _IDS, ["name"])
-    newcomers = station_merge.number_new_stations(without_id, station_merge.highest_id(used_ids))
+    newcomers = station_merge.number_new_stations(without_id, highest_id(used_ids))
     update.append(_IDS, newcomers.select("name", "id", "created_at"))
     assigned = update.read(_IDS).select("name", F.struct("id", "created_at").alias("assigned"))
     lasting = {name: F.coalesce(f"assigned.{name}", name) for name in ("id", "created_at")}

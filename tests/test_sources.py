@@ -10,7 +10,7 @@ from railtide.sources.database import append_to_database, read_database_table
 from railtide.sources.store import Store, partitions_of
 from railtide.sources.tables import read_if_available, read_table, small_table, spread, table_locations
 from railtide.sources.workspace import CHECKPOINT_SETTING, materialize, temporary_folder
-from tests.support import LoadedTables, assert_same_rows, at, rows_of, stopping_before_publishing
+from tests.support import LoadedTables, assert_same_rows, at, configured, rows_of, stopping_before_publishing
 
 
 def ids(frame):
@@ -120,6 +120,14 @@ def test_only_scans_with_few_splits_are_spread(spark):
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
 
 
+def test_a_file_of_one_row_group_is_spread_even_if_it_has_a_split_per_core(spark, tiny):
+    cores, size = spark.sparkContext.defaultParallelism, Path(tiny, "board_polls.parquet").stat().st_size
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(size // cores)}):
+        scan = read_table(spark, tiny, "board_polls")
+        assert scan.rdd.getNumPartitions() >= cores
+        assert spread(scan).select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING))
     before = set(shared.rglob("rdd-*"))
