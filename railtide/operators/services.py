@@ -19,6 +19,7 @@ from railtide.sources.boards import (
 MAX_FAILURES = 3
 CACHE_SECONDS = 300
 
+CACHE_KEY = ["station_name", "api"]
 HEALTH_PERIOD = ["api", "period_start"]
 _HEALTH_COUNTS = ("requests", "answered", "limited", "failed", "late_polls")
 
@@ -133,14 +134,11 @@ def cached_boards(requests: DataFrame, polls: DataFrame, lifetime_seconds: int =
 def latest_answers(polls: DataFrame) -> DataFrame:
     """Per station and service, the latest answered poll and when it was last asked. Works on streams too."""
     answer = F.when(is_answered(), F.struct(*POLL_ORDER, "body"))
-    return polls.groupBy("station_name", "api").agg(
-        F.max(answer).alias("answer"), F.max("fetched_at").alias("last_asked_at")
-    )
+    return polls.groupBy(*CACHE_KEY).agg(F.max(answer).alias("answer"), F.max("fetched_at").alias("last_asked_at"))
 
 
-def read_cache(answers: DataFrame, lifetime_seconds: int = CACHE_SECONDS, now: Column | None = None) -> DataFrame:
-    """The cache as seen at ``now``, by default the time of the latest poll. Stale bodies are withheld."""
-    now = answers.agg(F.max("last_asked_at")).scalar() if now is None else now
+def read_cache(answers: DataFrame, now: Column, lifetime_seconds: int = CACHE_SECONDS) -> DataFrame:
+    """The cache as seen at the instant ``now``. Stale bodies are withheld."""
     entries = answers.where(F.col("answer").isNotNull())
     return entries.withColumn("fresh", is_younger("answer.fetched_at", now, lifetime_seconds)).select(
         "station_name",

@@ -6,6 +6,7 @@ files that have landed and returns its table; with ``every``, such as ``"1 minut
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtide.functions.clock import DAY, utc_date
 from railtide.functions.draws import DEFAULT_SEED
@@ -22,8 +23,11 @@ from railtide.sources.schemas import FLAGS, LABEL, OBSERVATION_COLUMNS
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table, spread
 from railtide.streaming import model_refresh, station_table
+from railtide.streaming.revisions import RevisedTable
 from railtide.streaming.runner import first_copies, first_deliveries, merge_into_partitions, read_stream, run_stream
 
+CACHED_ANSWERS = RevisedTable("answer_revisions", services.CACHE_KEY)
+
 
 def stream_departure_ingest(
     spark: SparkSession,
@@ -127,12 +131,14 @@ def stream_board_cache(
 ) -> DataFrame:
     """Keep the latest answer per station and service, and serve it only while it is fresh.
 
-    The state has one entry per station and service. Freshness is decided when the cache is read.
+    The state has one entry per station and service, and a batch writes only those that it touched. Freshness is
+    decided when the cache is read, here at the time of the latest poll.
     """
     store = Store(spark, output)
     answers = services.latest_answers(read_stream(spark, tables, "board_polls", files_per_batch))
-    run_stream(answers, store, lambda batch, update: update.replace("answers", batch), every, mode="complete")
-    return services.read_cache(store.read("answers"), lifetime_seconds)
+    run_stream(answers, store, CACHED_ANSWERS.revise, every, mode="update")
+    latest_poll = store.read(CACHED_ANSWERS.name).agg(F.max("last_asked_at")).scalar()
+    return services.read_cache(CACHED_ANSWERS.read(store), latest_poll, lifetime_seconds)
 
 
 def stream_training_dedup(

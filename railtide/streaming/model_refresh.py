@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from railtide.operators import fusion
 from railtide.operators.departures import VISIT
-from railtide.operators.skew import broadcast_if_small, last_per_key
+from railtide.operators.skew import broadcast_if_small
 from railtide.plans.prediction.refresh import refresh
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table, spread
+from railtide.streaming.revisions import RevisedTable
+
+FUSED = RevisedTable("fused_revisions", VISIT)
 
 _READINGS = "readings"
-_REVISIONS = "fused_revisions"
 
 
 def fuse_batch(polls: DataFrame, store: Store, update: Update) -> None:
@@ -29,25 +31,20 @@ def fuse_batch(polls: DataFrame, store: Store, update: Update) -> None:
         nearby = store.read(_READINGS).where(F.col("cycle_id").between(F.lit(first_cycle), F.lit(last_cycle)))
         earlier = nearby.join(broadcast_if_small(readings.select(*VISIT)), VISIT, "left_semi")
         readings = fusion.earliest_readings(readings.unionByName(earlier))
-    update.append(_REVISIONS, fusion.fused_observations(readings).withColumn("revision", F.lit(update.version)))
+    FUSED.revise(fusion.fused_observations(readings), update)
     update.notes["clock"] = max(update.notes.get("clock", 0), newest or 0)
 
 
-def fused_so_far(store: Store) -> DataFrame:
-    """One observation per visit: its latest revision, which late polls may have corrected."""
-    return last_per_key(store.read(_REVISIONS), VISIT, ["revision"]).drop("revision")
-
-
 def retrain_if_due(models: Store, fusion_folder: str, tables: Tables, interval_seconds: int, seed: int) -> None:
     """Train and publish a new ensemble if there is none yet, or the data's clock has moved on by the interval."""
     collected = Store(models.spark, fusion_folder)
-    if _REVISIONS not in collected:
+    if FUSED.name not in collected:
         return
     clock, generation = collected.notes["clock"], models.notes.get("generation", 0) + 1
     if generation > 1 and clock < models.notes["trained_through"] + max(interval_seconds, 1):
         return
     with models.update() as update:
-        comparison = refresh(update, read_table(models.spark, tables, "training_rows"), fused_so_far(collected), seed)
+        comparison = refresh(update, read_table(models.spark, tables, "training_rows"), FUSED.read(collected), seed)
         trained_through = F.timestamp_seconds(F.lit(clock)).alias("trained_through")
         update.append("trainings", comparison.select(F.lit(generation).alias("generation"), trained_through, "*"))
         update.notes.update(generation=generation, trained_through=clock)

@@ -1,0 +1,34 @@
+"""Keyed tables that a stream keeps current by writing only the rows that a batch changed."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from railtide.operators.skew import last_per_key
+from railtide.sources.store import Store, Update
+
+# Superseded rows are cleared out once in this many batches, which bounds what a reader has to merge.
+REWRITE_EVERY = 100
+
+
+@dataclass(frozen=True)
+class RevisedTable:
+    """An output in which each key's current row is the one with the highest ``revision``."""
+
+    name: str
+    key: Sequence[str]
+
+    def revise(self, changed: DataFrame, update: Update) -> None:
+        """Add or supersede rows, at most one per key."""
+        update.append(self.name, changed.withColumn("revision", F.lit(update.version)))
+        if update.version % REWRITE_EVERY == 0:
+            update.replace(self.name, self._current(update.read(self.name)))
+
+    def read(self, store: Store) -> DataFrame:
+        """One row per key. A filter on the key reaches the files."""
+        return self._current(store.read(self.name)).drop("revision")
+
+    def _current(self, revisions: DataFrame) -> DataFrame:
+        return last_per_key(revisions, self.key, ["revision"])

@@ -15,7 +15,7 @@ from railtide.sources import files
 from railtide.sources.store import Store
 from railtide.sources.tables import read_table, table_locations
 from railtide.statements import sql_statements
-from railtide.streaming import jobs, model_refresh
+from railtide.streaming import jobs, model_refresh, revisions
 from railtide.streaming.runner import first_copies, read_stream
 from tests.brute_force import polls
 from tests.support import (
@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     at,
     by_key,
+    executed_plan,
     poll,
     rows_of,
     run_sql,
@@ -83,6 +84,22 @@ def test_an_interrupted_stream_matches_its_sql(spark, awkward, tmp_path, output,
     assert_same_rows(result, run_sql(awkward, sql_statements()[job.__name__]))
 
 
+def test_the_cache_writes_only_touched_entries_and_clears_out_old_ones(spark, tiny, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(revisions, "REWRITE_EVERY", 3)
+    landing = Landing(tmp_path, "board_polls", tiny)
+
+    def after(*landed):
+        landing.deliver(list(landed))
+        served = set(by_key(jobs.stream_board_cache(spark, landing.tables, output), "poll_id"))
+        return served, Store(spark, output).read(jobs.CACHED_ANSWERS.name).count()
+
+    assert after(poll(1, []), poll(2, [], station_name="B")) == ({1, 2}, 2)
+    assert after(poll(4, [])) == ({2, 4}, 3)
+    assert after(poll(3, [])) == ({2, 4}, 2)
+    one_station = jobs.CACHED_ANSWERS.read(Store(spark, output)).where("station_name = 'B'")
+    assert "EqualTo(station_name,B)" in executed_plan(one_station)
+
+
 def test_copies_of_a_row_are_combined_before_they_are_shuffled(spark, tiny, output):
     unseen = first_copies(read_stream(spark, tiny, "training_rows").select("source"))
     query = unseen.writeStream.trigger(availableNow=True).start(None, "noop", "update", checkpointLocation=output)
@@ -168,7 +185,7 @@ def test_the_ensemble_is_retrained_on_schedule_and_swapped(spark, tiny, tmp_path
     expected = list(polls.fused_collection(given))
     assert (serving.pop("ensemble")["generation"], serving["rf"]["fresh_rows"]) == (2, len(expected))
 
-    assert_same_rows(rows_of(model_refresh.fused_so_far(Store(spark, f"{output}/fusion"))), expected)
+    assert_same_rows(rows_of(model_refresh.FUSED.read(Store(spark, f"{output}/fusion"))), expected)
     assert Ensemble.load(Store(spark, output)).weights == {model: row["weight"] for model, row in serving.items()}
 
 
@@ -179,7 +196,7 @@ def test_visits_spread_over_batches_are_revised_whatever_their_cycle_ids(spark,
         landed = read_table(spark, write_tables(tmp_path / str(number), board_polls=batch), "board_polls")
         with store.update() as update:
             model_refresh.fuse_batch(landed, store, update)
-    assert_same_rows(rows_of(model_refresh.fused_so_far(store)), list(polls.fused_collection({"board_polls": rows})))
+    assert_same_rows(rows_of(model_refresh.FUSED.read(store)), list(polls.fused_collection({"board_polls": rows})))
 
 
 def test_polls_are_fused_while_a_training_is_under_way(spark, tiny, tmp_path, output):
@@ -195,7 +212,7 @@ def test_polls_are_fused_while_a_training_is_under_way(spark, tiny, tmp_path, ou
 
     with patch.object(model_refresh, "refresh", slow_training), pytest.raises(InterruptedError):
         jobs.stream_model_refresh(spark, landing.tables, output, every="200 milliseconds")
-    assert model_refresh.fused_so_far(Store(spark, f"{output}/fusion")).count() == 2
+    assert model_refresh.FUSED.read(Store(spark, f"{output}/fusion")).count() == 2
     assert not spark.streams.active
 
 
