@@ -72,8 +72,10 @@ class OrderedGroups:
         ``distinct`` drops exact copies, but only after the count, which then needs to read just the keys.
         """
         too_long = rows.groupBy(*keys).count().where(F.col("count") > max_task_rows(rows.sparkSession))
-        build = cls if too_long.isEmpty() else cls.sliced
-        return build(rows.distinct() if distinct else rows, keys, order)
+        if not too_long.isEmpty():
+            return cls.sliced(rows.distinct() if distinct else rows, keys, order)
+        # Copies share their keys, so the shuffle that the windows need also brings them together.
+        return cls(rows.repartition(*keys).distinct() if distinct else rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -70,7 +70,8 @@ def circuit_breaker(polls: DataFrame, max_failures: int = MAX_FAILURES) -> DataF
 
 def outages(polls: DataFrame, min_failures: int = MAX_FAILURES) -> DataFrame:
     """Each service's runs of consecutive failures over all collectors, and the success that ended them."""
-    attempts = polls.where(~is_rate_limited()).select("api", *POLL_ORDER, "station_name", is_answered().alias("ok"))
+    station_hit = F.when(~is_answered(), F.col("station_name")).alias("station_hit")
+    attempts = polls.where(~is_rate_limited()).select("api", *POLL_ORDER, is_answered().alias("ok"), station_hit)
     ok, fetched_at = F.col("ok"), F.col("fetched_at")
     history = _with_streaks(OrderedGroups.sliced(attempts.distinct(), ["api"], POLL_ORDER), ok, ~ok).rows
     fails_or_recovers = F.col("streak") == F.col("successes") - ok.cast("int")
@@ -84,7 +85,7 @@ def outages(polls: DataFrame, min_failures: int = MAX_FAILURES) -> DataFrame:
             F.max(F.when(~ok, fetched_at)).alias("last_failed_at"),
             F.max(F.when(ok, fetched_at)).alias("recovered_at"),
             F.count_if(~ok).alias("failures"),
-            F.count_distinct(F.when(~ok, F.col("station_name"))).alias("stations_hit"),
+            F.count_distinct("station_hit").alias("stations_hit"),
         )
         .where(F.col("failures") >= min_failures)
         .drop("streak")

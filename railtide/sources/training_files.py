@@ -8,6 +8,9 @@ from railtide.functions.clock import read_instant
 from railtide.functions.text import csv_fields, is_blank, lines, read_integer, read_number
 from railtide.sources.schemas import OBSERVATION
 
+# The lines of a longer file are dealt out to many tasks before they are parsed.
+LONG_FILE_BYTES = 4_000_000
+
 _HEADER_NAMES = {"observed_at": "timestamp"}
 _READERS = {"double": read_number, "int": read_integer, "timestamp": read_instant, "string": lambda text: text}
 
@@ -24,28 +27,33 @@ def read_training_lines(files: DataFrame) -> DataFrame:
     Fields are matched to columns by each file's own header. ``reason`` is null for a good line; otherwise it
     says why the line must be rejected, and ``line`` keeps its text.
     """
-    header = csv_fields(F.regexp_extract("content", "\\A\ufeff?([^\r\n]*)", 1))
-    data_lines = F.filter(lines("content"), lambda line, index: (index > 0) & ~is_blank(line))
-    split = files.withColumn("layout", once(header, _layout)).select(
-        "path", "layout", F.explode(data_lines).alias("line")
-    )
+    is_long = F.octet_length("content") > LONG_FILE_BYTES
+    split = _data_lines(files.where(~is_long)).unionByName(_data_lines(files.where(is_long)).hint("rebalance"))
     texts = once(csv_fields(F.col("line")), _texts_by_column)
-    values = {name: _READERS[data_type](F.col("text")[name]) for name, data_type in OBSERVATION.items()}
+    values = [_READERS[data_type](F.col("text")[name]).alias(name) for name, data_type in OBSERVATION.items()]
+    # Generators, because later filters would be pushed through a projection and read each field again.
+    typed = split.withColumn("text", F.explode(F.array(texts))).select("*", F.inline(F.array(F.struct(*values))))
+
     unreadable = {name: F.col("text")[name].isNotNull() & F.col(name).isNull() for name in OBSERVATION}
     reason = F.coalesce(
         F.when(~F.col("text.fits_header"), "field_count"),
         *(F.when(is_unreadable, f"unreadable_{name}") for name, is_unreadable in unreadable.items()),
     )
-    checked = split.withColumn("text", F.explode(F.array(texts))).withColumns(values).withColumn("reason", reason)
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    return checked.select("path", *OBSERVATION, "reason", rejected_line)
+    return typed.withColumn("reason", reason).select("path", *OBSERVATION, "reason", rejected_line)
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    header = csv_fields(F.regexp_extract("content", "\\A\ufeff?([^\r\n]*)", 1))
+    data_lines = F.filter(lines("content"), lambda line, index: (index > 0) & ~is_blank(line))
+    laid_out = files.withColumn("layout", once(header, _layout))
+    return laid_out.select("path", "layout", F.explode(data_lines).alias("line"))
 
 
 def _layout(header: Column) -> Column:
     """A header's number of fields, and each observation column's index in it (-1 if it is missing)."""
     indexes = [
-        (F.array_position(header, _HEADER_NAMES.get(name, name)) - 1).cast("int").alias(name)
-        for name in OBSERVATION
+        (F.array_position(header, _HEADER_NAMES.get(name, name)) - 1).cast("int").alias(name) for name in OBSERVATION
     ]
     return F.struct(F.size(header).alias("width"), *indexes)
 

@@ -13,7 +13,8 @@ from railtide.operators.quantiles import exact_quantiles
 from railtide.operators.skew import broadcast_if_small, look_up
 from railtide.operators.zones import with_each_zone
 from railtide.sources.tables import read_table, small_table
-from tests.support import assert_same_rows, by_key, configured, executed_plan, grouped, rows_of
+from railtide.sources.training_files import LONG_FILE_BYTES, read_training_lines
+from tests.support import assert_same_rows, by_key, configured, executed_plan, grouped, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -85,6 +86,22 @@ def test_each_row_finds_the_one_before_it_across_slices(spark):
         assert [row["before"] for row in members] == expected
 
 
+def test_short_groups_lose_their_copies_in_the_shuffle_that_orders_them(spark):
+    rows = spark.range(60).select((F.col("id") % 10).alias("key"), (F.col("id") % 20).alias("step"))
+    counted = OrderedGroups.of(rows, ["key"], ["step"], distinct=True).running(sums={"number": F.lit(1)}).rows
+    assert executed_plan(counted).count("Exchange") == 1
+    assert_same_rows(rows_of(counted), [{"key": n % 10, "step": n, "number": n // 10 + 1} for n in range(20)])
+
+
+def test_the_lines_of_a_long_file_are_parsed_by_many_tasks(spark, tmp_path):
+    line = "1.5," + "x" * 1000 + "\n"
+    count = LONG_FILE_BYTES // len(line) + 1
+    file = {"path": "raw/training_data_long.csv", "content": "delay_minutes,source\n" + line * count}
+    parsed = read_training_lines(read_table(spark, write_tables(tmp_path, work_files=[file]), "work_files"))
+    tasks = parsed.withColumn("task", F.spark_partition_id()).groupBy("task").sum("delay_minutes").collect()
+    assert len(tasks) == 8 and sum(minutes for _, minutes in tasks) == 1.5 * count
+
+
 def test_components_of_a_long_chain_a_star_and_lone_pairs(spark):
     chain, star = range(300), range(1000, 1100)
     edges = [(node, node + 1) for node in chain[:-1]] + [(star[-1], node) for node in star]
