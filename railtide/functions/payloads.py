@@ -25,11 +25,12 @@ _XML_EMPTY_ROOT = rf"(?s)\A\ufeff?{_XML_PADDING}<[^/<][^<]*/>{_XML_PADDING}\z"
 _XML_VALUE = r"""(?:"[^"]*+"|'[^']*+')"""
 _XML_ATTRIBUTE = rf"(?:\s++[^\s=<>/]++\s*+=\s*+{_XML_VALUE})"
 
-# A *plain* document is a few levels of elements with simple attributes: no text, escapes or declarations.
+# A *plain* document is a few levels of elements with simple attributes: no text, escapes or document type.
 _PLAIN_DEPTH = 4
 _PLAIN_NAME = r"[A-Za-z]\w*+"
 _PLAIN_VALUE = r'"[^"<>&\x00-\x1f\ufffe\uffff]*+"'
 _PLAIN_PADDING = r"(?:[ \t\r\n]++|<!--[\w ]*+-->)*+"
+_PLAIN_START = rf'\A(?:<\?xml version="1\.0"(?: encoding="(?i:UTF-8)")?\?>)?{_PLAIN_PADDING}'
 
 
 def json_document(body: Column) -> Column:
@@ -81,7 +82,7 @@ def is_well_formed_xml(body: Column) -> Column:
         F.from_xml(marked, f"{_END} string, {_BROKEN} string", options),
         lambda root: root[_BROKEN].isNull() & (root[_END].isNotNull() | body.rlike(_XML_EMPTY_ROOT)),
     )
-    return body.isNotNull() & (body.rlike(rf"\A{_plain_element(_PLAIN_DEPTH)}\z") | is_read_to_its_end)
+    return body.isNotNull() & (body.rlike(rf"{_PLAIN_START}{_plain_element(_PLAIN_DEPTH)}\z") | is_read_to_its_end)
 
 
 def first_xml_element(body: Column, tag: str, attributes: Sequence[str], having: str | None = None) -> Column:
