@@ -35,9 +35,9 @@ def temporary_folder(master: str) -> str:
     return made
 
 
-def new_folder(spark: SparkSession) -> str:
-    """A fresh location in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str = "output") -> str:
+    """A fresh location in the shared folder, by default for a job that was given no output folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
