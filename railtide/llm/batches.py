@@ -9,29 +9,65 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+Convert = Callable[..., pa.RecordBatch]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
 
 
-def map_batches(frame: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, convert: Convert, schema: str) -> DataFrame:
     """Convert each non-empty batch of rows by itself."""
 
     def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (convert(batch) for batch in batches if batch.num_rows)
 
-    return _in_small_batches(frame).mapInArrow(convert_all, schema)
+    return in_small_batches(frame).mapInArrow(convert_all, schema)
 
 
-def map_groups(
-    frame: DataFrame, keys: Sequence[str], convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
+def map_groups(frame: DataFrame, key: str, convert: Convert, schema: str) -> DataFrame:
     """Convert each group of rows, which the caller has kept to a bounded size, as one batch."""
 
     def convert_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([convert(single_batch(group))])
+        return pa.Table.from_batches([convert(_single_batch(group))])
 
-    return _in_small_batches(frame).groupBy(*keys).applyInArrow(convert_group, schema)
+    return in_small_batches(frame).groupBy(key).applyInArrow(convert_group, schema)
+
+
+def map_small_groups(frame: DataFrame, key: str, convert: Convert, schema: str) -> DataFrame:
+    """Convert batches that each hold many whole groups, ordered by their non-null integer key."""
+
+    def convert_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*unfinished, batch])
+            keys = rows[key].to_numpy()
+            last_group = np.searchsorted(keys, keys[-1])
+            unfinished = [rows[last_group:]]
+            if last_group:
+                yield convert(rows[:last_group])
+        yield from map(convert, unfinished)
+
+    return in_small_batches(frame).repartition(key).sortWithinPartitions(key).mapInArrow(convert_all, schema)
+
+
+def map_cogroups(left: DataFrame, right: DataFrame, keys: Sequence[str], convert: Convert, schema: str) -> DataFrame:
+    """Convert each key's rows of both frames, bounded in size by the caller, as two batches; one may be empty."""
+
+    def convert_both(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([convert(_single_batch(left_rows), _single_batch(right_rows))])
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(convert_both, schema)
+
+
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Work on text takes dozens of times its size in memory, too much at Spark's default batch size.
+
+    The limit is read when the frame is computed, so it stays set on the session. A caller's own limit is respected.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return frame
 
 
 def one_per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
@@ -46,9 +82,19 @@ def one_per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
     return copy
 
 
-def single_batch(table: pa.Table) -> pa.RecordBatch:
-    """All rows of a table, even of an empty one, in contiguous columns."""
-    return pa.record_batch([column.combine_chunks() for column in table.columns], names=table.column_names)
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold the numbers between consecutive bounds. Spark copies it as a whole."""
+    byte_bounds = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, byte_bounds, pa.py_buffer(values.tobytes())])
+
+
+def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a binary column and the bounds of its rows, without a copy."""
+    column = column.cast(pa.large_binary())
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return values, (bounds - bounds[0]) // values.itemsize
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +115,10 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     return begins
 
 
-def _in_small_batches(frame: DataFrame) -> DataFrame:
-    """Work on text takes dozens of times its size in memory, too much at Spark's default batch size.
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, followed by where the last one ends."""
+    return np.append(np.flatnonzero(begins_run(values)), len(values))
 
-    The limit is read when the frame is computed, so it stays set on the session. A caller's own limit is respected.
-    """
-    settings = frame.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    return frame
+
+def _single_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], names=table.column_names)
