@@ -84,18 +84,22 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataF
     empty text has counts of 0 and is too short; a long one is judged whole. A ratio equal to its threshold passes.
     A null or missing ``lang`` waives no rule. Columns named like the added ones are replaced, and others kept.
     """
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
 
     def verdict(counts: Column) -> Column:
-        failed = F.array_compact(F.array(*(F.when(rule.is_broken(counts, lang), rule.name) for rule in rules)))
+        failed = _failed_rules(docs, rules, counts)
         named = (counts[name].alias(name) for name in COUNTS)
-        return F.struct(*named, failed.cast("array<string>").alias("failed_rules"), (F.size(failed) == 0).alias("kept"))
+        return F.struct(*named, failed.alias("failed_rules"), (F.size(failed) == 0).alias("kept"))
 
     rows = docs.drop(*COUNTS, "failed_rules", "kept")
     judged = rows.select(F.struct("*").alias("row"), once(text_counts(), verdict).alias("verdict"))
     return judged.select("row.*", "verdict.*")
 
 
+def passes_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
+    """Just the ``kept`` of ``apply_rules``, to filter these documents by."""
+    return once(text_counts(), lambda counts: F.size(_failed_rules(docs, rules, counts)) == 0)
+
+
 def text_counts(text: Column | str = "text") -> Column:
     """A struct of the ``COUNTS``. Only lines that hold a word count as lines."""
     whole = text_or_empty(text)
@@ -121,6 +125,12 @@ def text_counts(text: Column | str = "text") -> Column:
     return once(F.struct(words(text).alias("words"), lines_with_words.alias("lines")), counted)
 
 
+def _failed_rules(docs: DataFrame, rules: Sequence[Rule], counts: Column) -> Column:
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    names = (F.when(rule.is_broken(counts, lang), rule.name) for rule in rules)
+    return F.array_compact(F.array(*names).cast("array<string>"))
+
+
 def _stop_word_spellings() -> list[str]:
     listed = " ".join(STOP_WORDS.values()).split()
     return sorted({*listed, *map(str.capitalize, listed)})

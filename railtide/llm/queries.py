@@ -1,16 +1,49 @@
 """Each corpus operator applied to its whole table with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtide.llm.bpe import Tokenizer, decode_documents, encode_documents
 from railtide.llm.corpus import read_corpus_table
+from railtide.llm.html_extraction import extract_main_text
+from railtide.llm.jaccard_join import jaccard_join
+from railtide.llm.line_dedup import remove_repeated_lines
+from railtide.llm.mixing import Mix, mix_sources
+from railtide.llm.nearest_neighbours import nearest_neighbours
 from railtide.llm.quality_classifier import classify_quality
 from railtide.llm.quality_rules import BASE_RULES, apply_rules
+from railtide.llm.substring_dedup import remove_repeated_substrings
 from railtide.llm.token_counts import count_tokens, title_and_body
 from railtide.sources.tables import Tables, spread
 
 
+def substring_removals(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur again, and a digest of what remains."""
+    return remove_repeated_substrings(read_corpus_table(spark, tables, "documents"), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def training_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, no document more than twice. By name, null last, sources weigh 3, 1, 2, 3, ..."""
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % 3
+    return mix_sources(docs, weights=F.lit([3, 1, 2])[turn], budget=1.5, max_repeats=2)
+
+
+def mix_usage(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How many words the training mix takes from each document, and the shards that it goes to."""
+    return training_mix(read_corpus_table(spark, tables, "documents")).usage()
+
+
+def near_duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's group among those linked by sharing three quarters of their five-word shingles."""
+    return jaccard_join(read_corpus_table(spark, tables, "documents"), n=5, threshold=0.75).components()
+
+
 def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each document's quality given its text and its site. Lacking a URL, its source is the host, its language the path."""
     labels = read_corpus_table(spark, tables, "labels")
@@ -24,6 +57,23 @@ def rule_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     return apply_rules(_documents(spark, tables)).select("doc_id", *counts, base_failed, "kept", "failed_rules")
 
 
+def deduplicated_lines(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's text without the runs of two or more lines that occurred earlier, and where those were."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, tables, "documents"))
+    return cleaned.select("doc_id", "text", "n_removed_lines", "removed_runs")
+
+
+def embedding_neighbours(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, tables, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def page_texts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, tables, "pages"))
+
+
 def section_token_counts(spark: SparkSession, tables: Tables, rank_file: str | None = None) -> DataFrame:
     """Each document's tokens, and how they divide between its first line and the rest."""
     return count_tokens(_documents(spark, tables), Tokenizer.load(rank_file), title_and_body())
