@@ -38,3 +38,9 @@ def keyed(docs: DataFrame, *telling_apart: Column) -> DataFrame:
         F.xxhash64(doc_id.isNull(), "text", *telling_apart).alias("tag"),
         F.struct("*").alias("row"),
     )
+
+
+def unkeyed(rows: DataFrame, **added: Column) -> DataFrame:
+    """The columns of each ``row`` again, followed by further ones. Those are computed first, out of the former's reach."""
+    results = F.struct(*(value.alias(name) for name, value in added.items()))
+    return rows.select("row", results.alias("added")).select("row.*", "added.*")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.functions.basics import once
-from railtide.llm.corpus import KEY, WORD, keyed
+from railtide.llm.corpus import KEY, WORD, keyed, unkeyed
 from railtide.llm.scratch import stored
 from railtide.llm.spans import gaps, maximal_runs, span, total_length
 from railtide.llm.suffix_array import suffix_array
@@ -50,9 +50,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     deletions = stored(copies.dropna().groupBy(*KEY).agg(F.collect_list("span").alias("spans")))
     joined = rows.join(deletions.hint("shuffle_hash"), KEY, "left").withColumn("spans", maximal_runs(F.col("spans")))
     text = F.when(F.size("spans") > 0, once(F.split("row.text", _LINE_BREAK), _remaining)).otherwise(F.col("row.text"))
-    return joined.withColumn("row", F.col("row").withField("text", text)).select(
-        "row.*", F.col("spans").alias("removed_runs"), total_length(F.col("spans")).alias("n_removed_lines")
-    )
+    cleaned = joined.withColumn("row", F.col("row").withField("text", text))
+    return unkeyed(cleaned, removed_runs=F.col("spans"), n_removed_lines=total_length(F.col("spans")))
 
 
 def _stretches_of_repeated_lines(rows: DataFrame, min_lines: int) -> DataFrame:

@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 from railtide.functions.basics import once
 from railtide.llm.batches import map_batches, map_groups, unpacked
 from railtide.llm.burrows_wheeler import bounded_common_prefixes, sorted_suffixes
-from railtide.llm.corpus import KEY, keyed, text_or_empty
+from railtide.llm.corpus import KEY, keyed, text_or_empty, unkeyed
 from railtide.llm.excerpts import cut_excerpts
 from railtide.llm.scratch import stored
 from railtide.llm.spans import gaps, maximal_runs, span, total_length
@@ -50,12 +50,12 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 400, shard_byt
     found = F.collect_set(span(F.col("repeat_start"), F.col("repeat_end")))
     per_document = stored(repeats.groupBy(*KEY).agg(found.alias("spans")))
     joined = rows.join(per_document.hint("shuffle_hash"), KEY, "left").withColumn("spans", maximal_runs(F.col("spans")))
-    return joined.select(
-        "row.*",
-        F.octet_length(content).cast("long").alias("n_bytes"),
-        F.col("spans").alias("removed_spans"),
-        total_length(F.col("spans")).alias("n_removed"),
-        once(content, partial(_without, F.col("spans"))).alias("kept_bytes"),
+    return unkeyed(
+        joined,
+        n_bytes=F.octet_length(content).cast("long"),
+        removed_spans=F.col("spans"),
+        n_removed=total_length(F.col("spans")),
+        kept_bytes=once(content, partial(_without, F.col("spans"))),
     )
 
 
