@@ -123,7 +123,7 @@ def _with_site_posteriors(rows: DataFrame) -> tuple[DataFrame, float]:
 
     as_parents = hosts.select("host_key", F.col("n").alias("parent_n"), F.col("good").alias("parent_good"))
     paths = look_up(paths, as_parents, "host_key")
-    host_strength = prior_strength(hosts.withColumns({"parent_n": F.lit(n), "parent_good": F.lit(good)}))
+    host_strength = prior_strength(hosts.withColumns({"parent_n": F.lit(max(n, 1.0)), "parent_good": F.lit(good)}))
     path_strength = prior_strength(paths)
 
     def posterior(group_good: str, group_size: str, prior: Column | float, strength: float) -> Column:
