@@ -24,6 +24,11 @@ _XML_LAST_END_TAG = rf"(?s)</[^<>]*+>{_XML_PADDING}\z"
 _XML_EMPTY_ROOT = rf"(?s)\A\ufeff?{_XML_PADDING}<[^/<][^<]*/>{_XML_PADDING}\z"
 _XML_VALUE = r"""(?:"[^"]*+"|'[^']*+')"""
 _XML_ATTRIBUTE = rf"(?:\s++[^\s=<>/]++\s*+=\s*+{_XML_VALUE})"
+# Spark's reader does not check the declaration's grammar.
+_XML_DAMAGED_DECLARATION = (
+    r"""\A\ufeff?<\?(?i:xml)(?=[\s?])(?!(?<=xml)_+version_*=_*(["'])1\.[0-9]+\1"""
+    r"""(?:_+encoding_*=_*(["'])[A-Za-z][\w.-]*\2)?(?:_+standalone_*=_*(["'])(?:yes|no)\3)?_*\?>)"""
+).replace("_", r"[ \t\r\n]")
 
 # A *plain* document is a few levels of elements with simple attributes: no text, escapes or document type.
 _PLAIN_DEPTH = 4
@@ -34,9 +39,14 @@ _PLAIN_START = rf'\A(?:<\?xml version="1\.0"(?: encoding="(?i:UTF-8)")?\?>)?{_PL
 
 
 def json_document(body: Column) -> Column:
-    """The parsed body for ``json_part``, or null unless it is exactly one well-formed value that repeats no key."""
-    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
-    return once(marked, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END, pair))
+    """The parsed body for ``json_part``, or null unless it is exactly one well-formed value.
+
+    Of a repeated key the last value counts, given the session's ``NEEDED_SETTINGS``. The end marker is the body's own
+    hash, which the body cannot contain.
+    """
+    marker = F.xxhash64(body)
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), marker.cast("string"), F.lit("]")))
+    return once(marked, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == marker, pair))
 
 
 def json_part(document: Column, path: str, data_type: str = "variant") -> Column:
@@ -82,7 +92,8 @@ def is_well_formed_xml(body: Column) -> Column:
         F.from_xml(marked, f"{_END} string, {_BROKEN} string", options),
         lambda root: root[_BROKEN].isNull() & (root[_END].isNotNull() | body.rlike(_XML_EMPTY_ROOT)),
     )
-    return body.isNotNull() & (body.rlike(rf"{_PLAIN_START}{_plain_element(_PLAIN_DEPTH)}\z") | is_read_to_its_end)
+    is_plain = body.rlike(rf"{_PLAIN_START}{_plain_element(_PLAIN_DEPTH)}\z")
+    return body.isNotNull() & (is_plain | (~body.rlike(_XML_DAMAGED_DECLARATION) & is_read_to_its_end))
 
 
 def first_xml_element(body: Column, tag: str, attributes: Sequence[str], having: str | None = None) -> Column:

@@ -6,11 +6,17 @@ from concurrent.futures import Executor, Future
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# What the jobs rely on. Reading an input table adds these to any session that has no value of its own for them.
+NEEDED_SETTINGS = {
+    # Otherwise one repeated key would make a whole JSON body unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a join's hot partition even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 RECOMMENDED_SETTINGS = {
+    **NEEDED_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a join's hot partition even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached results have their partitions merged or split like any others.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one carries the statistics that time filters skip files by.
@@ -30,6 +36,13 @@ def build_session(name: str = "railtide", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def complete_settings(spark: SparkSession) -> None:
+    """Give a session that someone else built the ``NEEDED_SETTINGS`` that it leaves open."""
+    for name, value in NEEDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def submit(pool: Executor, spark: SparkSession, work: Callable, *arguments) -> Future:
     """Start Spark work in another thread, which gets its own copy of the caller's job group and tags."""
     return pool.submit(inheritable_thread_target(spark)(work), *arguments)
