@@ -9,6 +9,7 @@ TASK_ROWS_SETTING = "spark.railtide.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 100_000
 # A broadcast may hold this many tasks' worth of narrow rows.
 BROADCAST_FACTOR = 10
+MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 
 
 def max_task_rows(spark: SparkSession) -> int:
@@ -17,8 +18,11 @@ def max_task_rows(spark: SparkSession) -> int:
 
 
 def fits_broadcast(materialized: DataFrame) -> bool:
-    """Count narrow, already computed rows to see whether every executor can hold a copy of them."""
-    return materialized.count() <= BROADCAST_FACTOR * max_task_rows(materialized.sparkSession)
+    """Measure already computed rows of a few plain columns, to see whether every executor can hold a copy of them."""
+    texts = F.concat_ws("", *(name for name, data_type in materialized.dtypes if data_type == "string"))
+    rows, text_bytes = materialized.agg(F.count("*"), F.sum(F.octet_length(texts))).first()
+    max_rows = BROADCAST_FACTOR * max_task_rows(materialized.sparkSession)
+    return rows <= max_rows and (text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_small(materialized: DataFrame) -> DataFrame:
