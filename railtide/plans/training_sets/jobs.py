@@ -21,6 +21,7 @@ from railtide.operators.fusion import fuse_polls
 from railtide.operators.ordering import with_position
 from railtide.operators.synthetic import TRAFFIC
 from railtide.plans.training_sets.table import append_training_rows, replace_training_rows
+from railtide.sources.row_ids import with_row_ids
 from railtide.sources.schemas import OBSERVATION_COLUMNS
 from railtide.sources.store import Store
 from railtide.sources.tables import (
@@ -58,7 +59,7 @@ def training_set_collect(
     fused = materialize(fuse_polls(read_polls(spark, tables)))
     collected, real_rows = training_sets.top_up(fused, size, real_share, seed, TRAFFIC[traffic])
     with Store(spark, output).update() as update:
-        update.replace("training_rows", collected, "csv")
+        update.replace("training_rows", with_row_ids(collected), "csv")
         update.notes.update(real_rows=real_rows, synthetic_rows=size - real_rows)
     log.info("collected %d real and %d synthetic rows", real_rows, size - real_rows)
     return collected

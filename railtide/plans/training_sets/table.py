@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.operators.ordering import with_serial
+from railtide.sources.row_ids import value_hash
+from railtide.sources.schemas import OBSERVATION_COLUMNS
 from railtide.sources.store import Update
 
 _APPENDED = "appended_rows"
 
 
 def replace_training_rows(update: Update, observations: DataFrame) -> DataFrame:
-    """Make these observations the whole training set, and return them as written."""
-    row_id = F.monotonically_increasing_id().alias("row_id")
+    """Make these distinct observations the whole training set, and return them as written."""
+    row_id = value_hash(*OBSERVATION_COLUMNS).alias("row_id")
     return update.replace("training_rows", observations.select(row_id, _batch_id(update), "*"))
 
 

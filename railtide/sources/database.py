@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CONNECTIONS = 16
 ROWS_PER_INSERT = 10_000
+# The SQLSTATE codes by which databases say that a table does not exist.
+_NO_SUCH_TABLE = ("42704", "42P01", "42S02", "42S04", "42X05", "S0002")
 
 
 def is_database(location: str) -> bool:
@@ -11,6 +13,16 @@ def is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
+def is_missing_table(error: Exception) -> bool:
+    """Whether a database was reached and answered that it has no such table."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        if "getSQLState" in dir(cause) and cause.getSQLState() in _NO_SUCH_TABLE:
+            return True
+        cause = cause.getCause()
+    return False
+
+
 def read_database_table(
     spark: SparkSession, url: str, table: str, id_column: str | None, connections: int = CONNECTIONS
 ) -> DataFrame:

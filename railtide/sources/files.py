@@ -28,6 +28,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, so that it means the same from any working folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is one plain file."""
     file_system, path = _resolve(spark, location)

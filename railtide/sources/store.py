@@ -8,8 +8,9 @@ nothing that a reader sees. Nothing is overwritten or deleted, so earlier versio
 import copy
 import json
 import logging
+import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -21,7 +22,11 @@ from railtide.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# So many appended folders of one tier are merged into one of the next, up to the top tier.
+MERGE_AT, TOP_TIER = 16, 3
+
 _PARTITION = "part"
+_TIER = re.compile(r"_tier(\d+)(?:/|$)")
 
 
 class Store:
@@ -101,12 +106,30 @@ class Update:
         self._outputs[name] = self._write(name, rows, file_format, None)
         return _load(self._store, self._outputs[name])
 
-    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows to a table, which is created if it is absent."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add rows to a table, which is created if it is absent.
+
+        Now and then the latest folders are merged, their rows passing through ``condense``. That keeps the folders
+        few, and rewrites no row more often than there are tiers.
+        """
         written = self._write(name, rows, "parquet", partition)
-        self._outputs[name] = {**written, "folders": self._folders(name) + written["folders"]}
+        folders = self._folders(name) + written["folders"]
+        self._outputs[name] = {**self._outputs.get(name, {}), **written, "folders": folders}
+        for path in written["folders"]:
+            self._merge_peers(name, path, condense)
         return _load(self._store, written)
 
+    def adopt(self, name: str, location: str, schema: StructType) -> None:
+        """Start a table with the Parquet files at a location, which are not copied and so have to stay as they are."""
+        adopted = [files.qualified(self.spark, location)]
+        self._outputs[name] = {"format": "parquet", "schema": schema.jsonValue(), "folders": [], "adopted": adopted}
+
     def replace_partitions(self, name: str, rows: DataFrame, partition: Column) -> DataFrame:
         """Replace the partitions that these rows fall into, and keep all others."""
         written = self._write(name, rows, "parquet", partition)
@@ -128,6 +151,17 @@ class Update:
     def _folders(self, name: str) -> list[str]:
         return self._outputs.get(name, {}).get("folders", [])
 
+    def _merge_peers(self, name: str, path: str, condense: Callable[[DataFrame], DataFrame]) -> None:
+        output, partition, tier = self._outputs[name], _partition(path), _tier(path)
+        peers = [other for other in output["folders"] if (_partition(other), _tier(other)) == (partition, tier)]
+        if len(peers) < MERGE_AT or tier == TOP_TIER:
+            return
+        merged = f"{_new_subfolder(name)}_tier{tier + 1}" + (f"/{_PARTITION}={partition}" if partition else "")
+        rows = condense(_load(self._store, {**output, "adopted": [], "folders": peers}))
+        rows.hint("rebalance").write.parquet(f"{self._store.folder}/{merged}")
+        output["folders"] = [other for other in output["folders"] if other not in peers] + [merged]
+        self._merge_peers(name, merged, condense)
+
     def _write(self, name: str, rows: DataFrame, file_format: str, partition: Column | None) -> dict:
         path = _new_subfolder(name)
         location = f"{self._store.folder}/{path}"
@@ -152,10 +186,14 @@ def _new_subfolder(name: str) -> str:
 
 
 def _partition(path: str) -> str:
-    return path.rpartition(f"/{_PARTITION}=")[2]
+    return path.partition(f"/{_PARTITION}=")[2]
+
+
+def _tier(path: str) -> int:
+    return int(found[1]) if (found := _TIER.search(path)) else 0
 
 
 def _load(store: Store, output: dict) -> DataFrame:
-    locations = [f"{store.folder}/{path}" for path in output["folders"]]
+    locations = [*output.get("adopted", []), *(f"{store.folder}/{path}" for path in output["folders"])]
     options = {**files.READ_OPTIONS[output["format"]], "recursiveFileLookup": "true"}
     return store.spark.read.load(locations, output["format"], StructType.fromJson(output["schema"]), **options)

@@ -5,7 +5,7 @@ table names to locations. A location is one of
 
 * a Parquet file or folder,
 * a CSV file or glob pattern ending in ``.csv``,
-* the output folder of another job that published a table of that name,
+* the output folder of another job that published a table of that name, or one that can stand in for it,
 * a ``jdbc:`` URL,
 * for ``work_files``, a working folder with ``raw/``, ``experiments/`` or ``probes/`` in it.
 """
@@ -14,15 +14,18 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.functions.basics import constant
 from railtide.functions.clock import read_instant
 from railtide.functions.text import read_number
+from railtide.session import complete_settings
 from railtide.sources import files
-from railtide.sources.database import is_database, read_database_table
+from railtide.sources.database import is_database, is_missing_table, read_database_table
+from railtide.sources.revisions import STATION_REVISIONS
+from railtide.sources.row_ids import with_row_ids
 from railtide.sources.schemas import TABLES, ddl
 from railtide.sources.store import Store
 
@@ -31,9 +34,9 @@ Tables = str | Mapping[str, str]
 log = logging.getLogger(__name__)
 
 # Columns that CSV files and exports are known to hold under another name.
-_OTHER_NAMES = {"observed_at": "timestamp", "listed_at": "timestamp", "row_id": "id"}
-# Ids that only tell rows apart, so that a file without them can be numbered as it is read.
-_ROW_IDS = ("row_id", "record_id")
+_OTHER_NAMES = {"observed_at": "timestamp", "listed_at": "timestamp", "row_id": "id", "record_id": "station_id"}
+# Outputs of other jobs that can serve as a table.
+_STAND_INS = {"station_records": ("network", "stations_live"), "training_rows": ("fused_observations", "observations")}
 
 
 def table_locations(tables: Tables, **elsewhere: str | None) -> dict[str, str]:
@@ -56,6 +59,7 @@ def locate(tables: Tables, name: str) -> str:
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """A table with exactly its declared columns and types, wherever it is kept."""
+    complete_settings(spark)
     location = locate(tables, name)
     if is_database(location):
         first_column, first_type = next(iter(TABLES[name].items()))
@@ -66,18 +70,28 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     if not location.endswith(".parquet"):
         store = Store(spark, location)
         if store.version:
-            return _conform(store.read(name), name)
+            return _conform(_published(store, name), name)
         if name == "work_files" and files.last_matching(spark, location + "/{raw,experiments,probes}"):
             return files.read_working_folder(spark, location)
     return spark.read.schema(ddl(name)).parquet(location)
 
 
-def read_if_available(spark: SparkSession, tables: Tables, name: str) -> DataFrame | None:
-    """The table, or None if its location does not exist or its database does not answer."""
+def read_if_present(spark: SparkSession, tables: Tables, name: str) -> DataFrame | None:
+    """The table, or None if it is known not to exist. A database that does not answer raises an error."""
     try:
         return read_table(spark, tables, name)
-    except (FileNotFoundError, AnalysisException, Py4JJavaError) as error:
-        if not (_is_missing_path(error) or is_database(locate(tables, name))):
+    except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        if _is_missing_path(error) or is_missing_table(error):
+            return None
+        raise
+
+
+def read_if_available(spark: SparkSession, tables: Tables, name: str) -> DataFrame | None:
+    """The table, or None if it does not exist or its database does not answer. Only for jobs that have a fallback."""
+    try:
+        return read_if_present(spark, tables, name)
+    except (PySparkException, Py4JJavaError) as error:
+        if not is_database(locate(tables, name)):
             raise
         log.warning("table %s is unavailable (%s)", name, type(error).__name__)
         return None
@@ -86,7 +100,12 @@ def read_if_available(spark: SparkSession, tables: Tables, name: str) -> DataFra
 def read_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """The table, or no rows in its schema if it is unavailable."""
     rows = read_if_available(spark, tables, name)
-    return small_table(spark, [], ddl(name)) if rows is None else rows
+    return empty_table(spark, name) if rows is None else rows
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """No rows in a table's schema."""
+    return small_table(spark, [], ddl(name))
 
 
 def read_current(store: Store, tables: Tables, name: str) -> DataFrame:
@@ -124,13 +143,24 @@ def _is_missing_path(error: Exception) -> bool:
     return isinstance(error, FileNotFoundError)
 
 
+def _published(store: Store, name: str) -> DataFrame:
+    if name == "stations" and STATION_REVISIONS.name in store:
+        return STATION_REVISIONS.read(store)
+    found = next((output for output in (name, *_STAND_INS.get(name, ())) if output in store), name)
+    rows = store.read(found)
+    return rows.withColumn("city", F.col("zone_city")) if found == "network" else rows
+
+
 def _conform(rows: DataFrame, table: str) -> DataFrame:
+    if table == "training_rows" and not {"row_id", "id"} & set(map(str.lower, rows.columns)):
+        rows = with_row_ids(rows)
     present = {name.lower(): data_type for name, data_type in rows.dtypes}
 
     def column(name: str, data_type: str) -> Column:
         found = name if name in present else _OTHER_NAMES.get(name)
         if found not in present:
-            return F.monotonically_increasing_id() if name in _ROW_IDS else F.lit(None).cast(data_type)
+            # A record's id is its place in the list.
+            return F.monotonically_increasing_id() if name == "record_id" else F.lit(None).cast(data_type)
         if present[found] == "string" and data_type == "timestamp":
             return read_instant(F.col(found))
         if present[found] == "string" and data_type == "double":

@@ -4,9 +4,10 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from railtide.sources.database import append_to_database, read_database_table
+from railtide.sources.database import append_to_database, is_missing_table, read_database_table
 from railtide.sources.store import Store, partitions_of
 from railtide.sources.tables import read_if_available, read_table, small_table, spread, table_locations
 from railtide.sources.workspace import CHECKPOINT_SETTING, materialize, temporary_folder
@@ -44,6 +45,16 @@ def test_only_touched_partitions_are_read_and_replaced(spark, output):
     assert ids(store.read("numbers", partitions_of(spark.range(25, 35), tens))) == [20, 21]
 
 
+def test_appended_folders_are_merged_within_their_partition(spark, output, monkeypatch):
+    monkeypatch.setattr("railtide.sources.store.MERGE_AT", 2)
+    store = Store(spark, output)
+    for first in range(0, 8, 2):
+        with store.update() as update:
+            update.append("numbers", spark.range(first, first + 2), F.col("id") % 2)
+    assert ids(store.read("numbers", {"1"})) == [1, 3, 5, 7]
+    assert len({Path(file).parent for file in store.read("numbers").inputFiles()}) == 2
+
+
 def test_a_second_writer_does_not_overwrite_the_first(spark, output):
     first, second = Store(spark, output), Store(spark, output)
     first.publish("numbers", spark.range(1))
@@ -99,6 +110,13 @@ def test_missing_tables_and_unreachable_databases_are_unavailable(spark, tmp_pat
         assert read_if_available(spark, tables, "stations") is None
 
 
+@pytest.mark.parametrize(("state", "is_missing"), [("42P01", True), ("08001", False), (None, False)])
+def test_only_a_database_s_own_word_makes_a_table_absent(spark, state, is_missing):
+    java = spark._jvm.java
+    error = Py4JJavaError("made up for the test", java.lang.RuntimeException(java.sql.SQLException("failed", state)))
+    assert is_missing_table(error) == is_missing
+
+
 def test_a_misspelled_table_name_is_refused(tiny):
     with pytest.raises(ValueError, match="statoins"):
         table_locations(tiny, statoins="elsewhere")

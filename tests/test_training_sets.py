@@ -28,7 +28,9 @@ def test_a_collected_set_has_the_earliest_real_rows_and_is_topped_up(spark, requ
     assert len(rows) == size
     assert_same_rows([row for row in rows if row["source"] != "synthetic"], real)
     assert Store(spark, output).notes == {"real_rows": len(real), "synthetic_rows": size - len(real)}
-    assert_same_rows(rows_of(Store(spark, output).read("training_rows")), rows, tolerance=0)
+    saved = Store(spark, output).read("training_rows")
+    assert_same_rows(rows_of(saved.drop("row_id")), rows, tolerance=0)
+    assert saved.select("row_id").distinct().count() == size
 
 
 def test_the_newest_snapshot_is_the_training_set_and_earlier_ones_stay(spark, tiny, output):
