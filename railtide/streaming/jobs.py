@@ -19,14 +19,16 @@ from railtide.operators.training_sets import observation_values
 from railtide.plans.prediction.jobs import with_forest
 from railtide.plans.training_sets.table import append_training_rows
 from railtide.sources.boards import read_boards
+from railtide.sources.revisions import RevisedTable
 from railtide.sources.schemas import FLAGS, LABEL, OBSERVATION_COLUMNS
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table, spread
 from railtide.streaming import model_refresh, station_table
-from railtide.streaming.revisions import RevisedTable
+from railtide.streaming.readings import add_readings
 from railtide.streaming.runner import first_copies, first_deliveries, merge_into_partitions, read_stream, run_stream
 
 CACHED_ANSWERS = RevisedTable("answer_revisions", services.CACHE_KEY)
+FUSED_PERIODS = RevisedTable("period_revisions", fusion.PERIOD)
 
 
 def stream_departure_ingest(
@@ -86,19 +88,19 @@ def stream_window_fusion(
     every: str | None = None,
     period_seconds: int = fusion.PERIOD_SECONDS,
 ) -> DataFrame:
-    """Keep one fused delay per station and period up to date; a late poll corrects its period."""
-    store, day = Store(spark, output), utc_date("period_start")
+    """Keep one fused delay per station and period up to date; a late poll corrects its period.
 
-    def earliest(readings: DataFrame) -> DataFrame:
-        return fusion.earliest_readings(readings, fusion.PERIOD)
+    A batch fuses and writes only the stations and periods that it has readings for.
+    """
+    store = Store(spark, output)
 
     def fuse(polls: DataFrame, update: Update) -> None:
         readings = fusion.period_readings(spread(polls), period_seconds)
-        touched = merge_into_partitions("readings", readings, day, earliest, store, update)
-        update.replace_partitions("fused_periods", fusion.fused_periods(touched), day)
+        touched = add_readings(readings, fusion.PERIOD, "period_start", store, update)
+        FUSED_PERIODS.revise(fusion.fused_periods(touched), update)
 
     run_stream(read_stream(spark, tables, "board_polls", files_per_batch), store, fuse, every)
-    return store.read("fused_periods")
+    return FUSED_PERIODS.read(store)
 
 
 def stream_api_health(
@@ -151,11 +153,11 @@ def stream_training_dedup(
     """Append arriving observations to a training set that never holds an exact duplicate.
 
     Synthetic rows have no time by which a watermark or a partition could narrow the search for an earlier
-    copy. The state store therefore serves as the set's index, and a batch costs one lookup per row.
+    copy. The state store, which lies on disk, therefore serves as the set's index: a batch costs one lookup per row.
     """
     store = Store(spark, output)
     unseen = first_copies(observation_values(read_stream(spark, tables, "training_rows", files_per_batch)))
-    run_stream(unseen, store, lambda batch, update: append_training_rows(update, batch), every, mode="update")
+    run_stream(unseen, store, lambda batch, update: append_training_rows(update, batch), every)
     return store.read("training_rows").select(*OBSERVATION_COLUMNS)
 
 
@@ -185,9 +187,10 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Fuse polls into observations as they land, and retrain the serving ensemble on a schedule.
 
-    The schedule runs on the data's clock: a training is due once the newest reading is ``retrain_after_seconds``
-    past the last training's. The stream, which keeps its tables in ``<output>/fusion``, goes on meanwhile. A new
-    ensemble is published in one step, so scoring jobs that use ``output`` as their model folder always load a
+    A training is due when new polls have come and ``retrain_after_seconds`` have passed since the last one, on the
+    wall clock or on the data's clock, which no single poll can move. The stream, which keeps its tables in
+    ``<output>/fusion``, goes on meanwhile, and also after a training fails; those are listed in ``failed_trainings``.
+    A new ensemble is published in one step, so scoring jobs that use ``output`` as their model folder always load a
     whole one. The result is the history of trainings.
     """
     models = Store(spark, output)

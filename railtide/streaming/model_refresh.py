@@ -4,52 +4,71 @@ Each half publishes to a folder of its own. The trainer works on the observation
 stream never waits for a training.
 """
 
+import logging
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.operators import fusion
 from railtide.operators.departures import VISIT
-from railtide.operators.skew import broadcast_if_small
 from railtide.plans.prediction.refresh import refresh
+from railtide.sources.revisions import RevisedTable
 from railtide.sources.store import Store, Update
-from railtide.sources.tables import Tables, read_table, spread
-from railtide.streaming.revisions import RevisedTable
+from railtide.sources.tables import Tables, read_table, small_table, spread
+from railtide.streaming.readings import add_readings
 
-FUSED = RevisedTable("fused_revisions", VISIT)
+log = logging.getLogger(__name__)
 
-_READINGS = "readings"
+FUSED = RevisedTable("fused_revisions", VISIT)
+# The data's clock shows the latest time that this many different request times have reached.
+CLOCK_WITNESSES = 5
 
 
 def fuse_batch(polls: DataFrame, store: Store, update: Update) -> None:
     """Append a batch's readings and a new revision of each visit that they belong to; advance the data's clock."""
-    readings = update.append(_READINGS, fusion.earliest_readings(fusion.poll_readings(spread(polls))))
-    first_cycle, last_cycle, newest = readings.agg(
-        F.min("cycle_id"), F.max("cycle_id"), F.unix_seconds(F.max("fetched_at"))
-    ).first()
-    if _READINGS in store:
-        # The range lets the scan skip the files of other cycles.
-        nearby = store.read(_READINGS).where(F.col("cycle_id").between(F.lit(first_cycle), F.lit(last_cycle)))
-        earlier = nearby.join(broadcast_if_small(readings.select(*VISIT)), VISIT, "left_semi")
-        readings = fusion.earliest_readings(readings.unionByName(earlier))
+    readings = add_readings(fusion.poll_readings(spread(polls)), VISIT, "cycle_id", store, update)
     FUSED.revise(fusion.fused_observations(readings), update)
-    update.notes["clock"] = max(update.notes.get("clock", 0), newest or 0)
+    seconds = readings.select(F.unix_seconds("fetched_at").alias("seconds")).distinct()
+    newest = {row["seconds"] for row in seconds.orderBy(F.desc("seconds")).head(CLOCK_WITNESSES)}
+    update.notes["newest_times"] = sorted(newest.union(update.notes.get("newest_times", [])))[-CLOCK_WITNESSES:]
 
 
 def retrain_if_due(models: Store, fusion_folder: str, tables: Tables, interval_seconds: int, seed: int) -> None:
-    """Train and publish a new ensemble if there is none yet, or the data's clock has moved on by the interval."""
+    """Train and publish a new ensemble if one is due. A failure is recorded, and leaves the old ensemble serving."""
     collected = Store(models.spark, fusion_folder)
     if FUSED.name not in collected:
         return
-    clock, generation = collected.notes["clock"], models.notes.get("generation", 0) + 1
-    if generation > 1 and clock < models.notes["trained_through"] + max(interval_seconds, 1):
+    clock = min(collected.notes["newest_times"], default=0)
+    attempt = {"version": collected.version, "data_clock": clock, "wall_clock": time.time()}
+    if not _is_due(attempt, models.notes, interval_seconds):
         return
-    with models.update() as update:
-        comparison = refresh(update, read_table(models.spark, tables, "training_rows"), FUSED.read(collected), seed)
-        trained_through = F.timestamp_seconds(F.lit(clock)).alias("trained_through")
-        update.append("trainings", comparison.select(F.lit(generation).alias("generation"), trained_through, "*"))
-        update.notes.update(generation=generation, trained_through=clock)
+    generation = models.notes.get("generation", 0) + 1
+    labels = [F.lit(generation).alias("generation"), F.timestamp_seconds(F.lit(clock)).alias("trained_through")]
+    try:
+        with models.update() as update:
+            comparison = refresh(update, read_table(models.spark, tables, "training_rows"), FUSED.read(collected), seed)
+            update.append("trainings", comparison.select(*labels, "*"))
+            update.notes.update(generation=generation, last_attempt=attempt)
+    except Exception as error:
+        log.exception("training generation %d failed", generation)
+        failure = small_table(models.spark, [{"error": f"{type(error).__name__}: {error}"}], "error string")
+        with models.update() as update:
+            update.append("failed_trainings", failure.select(*labels, "*"))
+            update.notes["last_attempt"] = attempt
 
 
 def history(models: Store) -> DataFrame:
     """Every training's results per model, and whether that ensemble is the one now ``serving``."""
+    if "trainings" not in models:
+        raise RuntimeError(f"no training has succeeded: {models.read('failed_trainings').first()['error']}")
     return models.read("trainings").withColumn("serving", F.col("generation") == models.notes["generation"])
+
+
+def _is_due(now: dict, notes: dict, interval_seconds: int) -> bool:
+    """Due once there is news and either clock has moved by the interval; at once while no ensemble serves."""
+    last = notes.get("last_attempt")
+    if last is None:
+        return True
+    moved = max(abs(now[clock] - last[clock]) for clock in ("data_clock", "wall_clock"))
+    return now["version"] > last["version"] and (moved >= interval_seconds or "generation" not in notes)

@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.functions.clock import utc_date
 from railtide.operators.skew import broadcast_if_small
+from railtide.session import complete_settings
 from railtide.sources import files
 from railtide.sources.schemas import ddl
 from railtide.sources.store import Store, Update, partitions_of
@@ -16,6 +16,11 @@ from railtide.sources.workspace import cached
 
 Step = Callable[[DataFrame, Update], object]
 
+# How far behind the newest file another may be dated and still be read. Spark remembers file names for that long.
+FILE_AGE_SETTING, ANY_FILE_AGE = "spark.railtide.maxFileAge", "36500d"
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LAST_BATCH = "last_batch"
 _SEEN_POLLS = "seen_polls"
 _LOOK_AGAIN_SECONDS = 5
@@ -23,13 +28,13 @@ _LOOK_AGAIN_SECONDS = 5
 
 def read_stream(spark: SparkSession, tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's Parquet files as a stream in its declared schema."""
+    complete_settings(spark)
     location = locate(tables, name)
     if files.is_file(spark, location):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
         folder, slash, file_name = location.rpartition("/")
         location = f"{folder}{slash}{{{file_name}}}"
-    # By default the source would pass over a file whose date is a week behind the newest one.
-    reader = spark.readStream.schema(ddl(name)).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(ddl(name)).option("maxFileAge", spark.conf.get(FILE_AGE_SETTING, ANY_FILE_AGE))
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(location)
 
 
@@ -63,7 +68,8 @@ def run_stream(
         raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell what it has already published")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
-    query = writer.start(checkpointLocation=checkpoint)
+    with _state_on_disk(store.spark):
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         while not query.awaitTermination(_LOOK_AGAIN_SECONDS):
             alongside()
@@ -77,14 +83,20 @@ def run_stream(
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. To be run in ``update`` mode.
+    """Each distinct row once, in the batch in which it first arrives.
 
-    On a stream, ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
-    where they are read. The current time is the same throughout a batch, also when that batch is repeated.
+    By itself, ``dropDuplicates`` on a stream would send all copies of a row to one task, so the copies that are read
+    together are combined first.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+
+    # Nested, so that it travels with the task and the executors need not have this package installed.
+    def combine_copies(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(combine_copies, stream.schema).dropDuplicates()
 
 
 @contextmanager
@@ -123,3 +135,13 @@ def merge_into_partitions(
     with cached(combine(rows)) as combined:
         stored = store.read(name, partitions_of(combined, partition))
         return update.replace_partitions(name, combine(stored.unionByName(combined)), partition)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, not on the heap, unless the session says otherwise."""
+    with ExitStack() as stack:
+        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+            stack.callback(spark.conf.unset, _STATE_STORE_SETTING)
+        yield

@@ -1,8 +1,8 @@
 """Keeping the station table current while records arrive in any order.
 
 A late record can be the earliest to carry a number and so take it from the station that seemed to own it.
-The table is therefore never patched. The records' claims are accumulated instead, one row per station and
-number, and the table is derived from them and the starting table after every batch.
+A station's row is therefore never patched. The records' claims are accumulated instead, and each batch derives anew,
+from them and the starting table, the stations that it can have changed. Only those rows are written.
 """
 
 from pyspark.sql import DataFrame
@@ -11,51 +11,72 @@ from pyspark.sql import functions as F
 from railtide.operators import station_merge
 from railtide.operators.constraints import accepted
 from railtide.operators.ordering import highest_id
+from railtide.operators.skew import broadcast_if_small
+from railtide.sources.revisions import STATION_REVISIONS, RevisedTable
 from railtide.sources.store import Store, Update
 from railtide.sources.tables import Tables, read_table
-from railtide.sources.workspace import cached, materialize
+from railtide.sources.workspace import materialize
+
+OUTBID_RECORDS = RevisedTable("outbid_revisions", ["record_id"])
 
 _START = "starting_stations"
 _IDS = "assigned_ids"
+_LAST_ID = "last_station_id"
 
 
 def start(store: Store, tables: Tables) -> None:
     """Keep a copy of the stations as they are at the first start; all records are matched against it."""
     if _START not in store:
-        store.publish(_START, read_table(store.spark, tables, "stations"))
+        with store.update() as update:
+            stations = update.replace(_START, read_table(store.spark, tables, "stations"))
+            untouched = {"stored_id": F.col("id"), "action": F.lit("unchanged")}
+            STATION_REVISIONS.revise(stations.withColumns(untouched), update)
+            update.notes[_LAST_ID] = highest_id(stations)
 
 
 def merge_batch(records: DataFrame, store: Store, update: Update) -> None:
-    """Fold one batch into the claims, and write the table and the quarantine that follow from them.
+    """Add one batch's claims, and revise the stations that it targets and their rivals for its numbers.
 
-    ``rejected_records`` are rejected for good. ``outbid_records`` lost a new number to another station and
-    are checked again after every batch.
+    ``rejected_records`` are rejected for good. ``OUTBID_RECORDS`` lost a new number to another station, and are
+    checked again whenever that number is claimed.
     """
     stations = store.read(_START)
     routed = materialize(station_merge.route_records(records, stations))
-    claims = station_merge.claims_of(accepted(routed))
-    if "claims" in store:
-        claims = station_merge.combine_claims(store.read("claims").unionByName(claims))
-    claims = update.replace("claims", claims)
+    added = update.append("claims", station_merge.claims_of(accepted(routed)), condense=station_merge.combine_claims)
     update.append("rejected_records", station_merge.refused_records(routed))
     update.append("bids", station_merge.bidding_records(routed))
-    update.replace("outbid_records", station_merge.outbid_records(update.read("bids"), claims))
 
-    with cached(station_merge.apply_claims(stations, station_merge.granted_claims(claims))) as merged:
-        update.replace("stations", _with_lasting_ids(merged, store, update))
+    claims = update.read("claims")
+    rivals = _having(claims, "claimed_eva", added.select("claimed_eva"))
+    targets = materialize(added.unionByName(rivals).select(F.col("target").alias("name")).distinct())
+    own = materialize(_having(claims, "target", targets))
+    # A claim may occur twice here, which changes neither a number's owner nor a station's latest values.
+    contested = materialize(own.unionByName(_having(claims, "claimed_eva", own.select("claimed_eva"))))
+
+    bids = _having(update.read("bids"), "eva", added.select("claimed_eva"))
+    OUTBID_RECORDS.revise(station_merge.outbid_records(bids, contested), update, withdrawn=bids)
+    granted = _having(station_merge.granted_claims(contested), "target", targets)
+    merged = materialize(station_merge.apply_claims(_having(stations, "name", targets), granted))
+    STATION_REVISIONS.revise(_with_lasting_ids(merged, store, update), update, withdrawn=targets)
 
 
 def report(store: Store) -> DataFrame:
     """The current stations, compared with the starting table."""
-    return store.read("stations").select(*station_merge.REPORT)
+    return STATION_REVISIONS.read(store).select(*station_merge.REPORT)
+
+
+def _having(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows with one of some already computed values in a column. A few values need no shuffle of the rows."""
+    return rows.join(broadcast_if_small(values.toDF(column)), column, "left_semi")
 
 
 def _with_lasting_ids(merged: DataFrame, store: Store, update: Update) -> DataFrame:
     """An added station keeps the id and the creation time that it got when it first appeared."""
-    used_ids = merged.select("id").union(store.read(_IDS).select("id")) if _IDS in store else merged
-    without_id = store.unseen(merged, _IDS, ["name"])
-    newcomers = station_merge.number_new_stations(without_id, highest_id(used_ids))
-    update.append(_IDS, newcomers.select("name", "id", "created_at"))
-    assigned = update.read(_IDS).select("name", F.struct("id", "created_at").alias("assigned"))
+    names, without_id = merged.select("name"), merged
+    if _IDS in store:
+        without_id = merged.join(_having(store.read(_IDS), "name", names), "name", "left_anti")
+    newcomers = station_merge.number_new_stations(without_id, update.notes[_LAST_ID])
+    update.notes[_LAST_ID] += update.append(_IDS, newcomers.select("name", "id", "created_at")).count()
+    assigned = _having(update.read(_IDS), "name", names).select("name", F.struct("id", "created_at").alias("assigned"))
     lasting = {name: F.coalesce(f"assigned.{name}", name) for name in ("id", "created_at")}
     return merged.join(assigned, "name", "left").withColumns(lasting).select(*merged.columns)

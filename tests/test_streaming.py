@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from railtide.models.ensemble import Ensemble, load_member
@@ -12,10 +13,11 @@ from railtide.plans.departures.jobs import parse_departures
 from railtide.plans.prediction.jobs import random_forest_model
 from railtide.plans.stations.jobs import station_upsert
 from railtide.sources import files
+from railtide.sources.revisions import STATION_REVISIONS
 from railtide.sources.store import Store
 from railtide.sources.tables import read_table, table_locations
 from railtide.statements import sql_statements
-from railtide.streaming import jobs, model_refresh, revisions
+from railtide.streaming import jobs, model_refresh, station_table
 from railtide.streaming.runner import first_copies, read_stream
 from tests.brute_force import polls
 from tests.support import (
@@ -85,7 +87,7 @@ def test_an_interrupted_stream_matches_its_sql(spark, awkward, tmp_path, output,
 
 
 def test_the_cache_writes_only_touched_entries_and_clears_out_old_ones(spark, tiny, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(revisions, "REWRITE_EVERY", 3)
+    monkeypatch.setattr("railtide.sources.store.MERGE_AT", 3)
     landing = Landing(tmp_path, "board_polls", tiny)
 
     def after(*landed):
@@ -104,7 +106,21 @@ def test_copies_of_a_row_are_combined_before_they_are_shuffled(spark, tiny, outp
     unseen = first_copies(read_stream(spark, tiny, "training_rows").select("source"))
     query = unseen.writeStream.trigger(availableNow=True).start(None, "noop", "update", checkpointLocation=output)
     query.awaitTermination()
-    assert "partial_min" in query._jsq.explainInternal(False).partition("Exchange")[2]
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsUpdated + state.customMetrics["numDroppedDuplicateRows"] < query.lastProgress.numInputRows / 10
+
+
+def test_many_batches_leave_few_folders_and_a_late_copy_is_dropped(spark, tiny, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("railtide.sources.store.MERGE_AT", 3)
+    landing = Landing(tmp_path, "training_rows", tiny)
+    for hour in range(9):
+        landing.deliver([{"time_of_day": hour}])
+    jobs.stream_training_dedup(spark, landing.tables, output, files_per_batch=1)
+    landing.deliver([{"time_of_day": 0}, {"time_of_day": 9}])
+    result = jobs.stream_training_dedup(spark, landing.tables, output)
+    assert sorted(by_key(result, "time_of_day")) == list(range(10))
+    assert len({Path(file).parent for file in result.inputFiles()}) == 2
+    assert "RocksDBStateStoreProvider" in Path(output, "_stream", "offsets", "0").read_text()
 
 
 def test_ingest_matches_the_batch_job_down_to_the_quarantine(spark, awkward, tmp_path, output):
@@ -121,13 +137,18 @@ def test_late_polls_correct_their_period(spark, awkward, tmp_path, output):
     assert_same_rows(result, list(polls.stream_window_fusion(given)))
 
 
-def test_a_batch_rewrites_only_the_days_that_it_touches(spark, tiny, tmp_path, output):
+def test_a_batch_writes_only_the_periods_that_it_touches(spark, tiny, tmp_path, output):
+    def written() -> dict[Path, int]:
+        return {path: pq.read_metadata(path).num_rows for path in Path(output).rglob("*.parquet")}
+
     landing = Landing(tmp_path, "board_polls", tiny)
-    landing.deliver([poll(1, [{"delay": 60}]), poll(2, [{"delay": 60}], fetched_at=at(86_400))])
-    before = set(jobs.stream_window_fusion(spark, landing.tables, output).inputFiles())
+    landing.deliver([poll(second, [{"delay": 60}]) for second in range(1, 86_400, 120)])
+    jobs.stream_window_fusion(spark, landing.tables, output)
+    before = written()
     landing.deliver([poll(0, [{"delay": 120}])])
-    after = set(jobs.stream_window_fusion(spark, landing.tables, output).inputFiles())
-    assert ["2025-03-04" in path for path in before & after] == [True]
+    fused = by_key(jobs.stream_window_fusion(spark, landing.tables, output), "period_start")
+    assert (len(fused), fused[at(0)]["fused_delay"]) == (720, 2)
+    assert sum(rows for path, rows in written().items() if path not in before) == 2
 
 
 @pytest.mark.usefixtures("few_trees")
@@ -150,9 +171,9 @@ def test_the_station_table_and_its_quarantine_match_one_merge(spark, sample, tmp
     assert_same_rows(result, rows_of(station_upsert(spark, sample, batch)))
 
     store = Store(spark, output)
-    quarantined = store.read("rejected_records").unionByName(store.read("outbid_records"))
+    quarantined = store.read("rejected_records").unionByName(station_table.OUTBID_RECORDS.read(store))
     assert_same_rows(rows_of(quarantined), rows_of(Store(spark, batch).read("rejected_records")))
-    assert None not in by_key(store.read("stations"), "id")
+    assert None not in by_key(STATION_REVISIONS.read(store), "id")
 
 
 def test_a_late_earlier_record_takes_a_number_back_and_ids_last(spark, empty, tmp_path, output):
@@ -161,13 +182,19 @@ def test_a_late_earlier_record_takes_a_number_back_and_ids_last(spark, empty, tm
     def after(*records):
         landing.deliver([dict(zip(("record_id", "name", "eva", "listed_at"), record)) for record in records])
         jobs.stream_station_upsert(spark, landing.tables, output)
-        return by_key(Store(spark, output).read("stations"), "name")
+        return by_key(read_table(spark, {"stations": output}, "stations"), "name")
 
     first = after((1, "B", "1", at(9)), (2, "C", "2", at(9)))
     second = after((3, "A", "1", at(0)))
     assert set(second) == {"A", "C"} and second["C"] == first["C"]
     assert second["A"]["id"] not in {row["id"] for row in first.values()}
-    assert [row["record_id"] for row in Store(spark, output).read("outbid_records").collect()] == [1]
+    store = Store(spark, output)
+    assert list(by_key(station_table.OUTBID_RECORDS.read(store), "record_id")) == [1]
+    assert set(by_key(store.read(STATION_REVISIONS.name).where(f"revision = {store.version}"), "name")) == {"A", "B"}
+
+    third = after((4, "B", "1", None))
+    assert set(third) == {"B", "C"} and third["B"]["id"] == first["B"]["id"]
+    assert list(by_key(station_table.OUTBID_RECORDS.read(Store(spark, output)), "record_id")) == [3]
 
 
 @pytest.mark.usefixtures("few_trees")
@@ -189,6 +216,23 @@ def test_the_ensemble_is_retrained_on_schedule_and_swapped(spark, tiny, tmp_path
     assert Ensemble.load(Store(spark, output)).weights == {model: row["weight"] for model, row in serving.items()}
 
 
+@pytest.mark.usefixtures("few_trees")
+def test_neither_a_poll_from_the_far_future_nor_a_failed_training_stops_the_schedule(spark, tiny, tmp_path, output):
+    landing = Landing(tmp_path, "board_polls", tiny)
+
+    def serving_after(*days: int) -> set[int]:
+        landing.deliver([poll(day * 86_400, [{"delay": 60}], cycle_id=day) for day in days])
+        history = jobs.stream_model_refresh(spark, landing.tables, output)
+        return {row["generation"] for row in rows_of(history.where("serving"))}
+
+    assert serving_after(3650, *range(10)) == {1}
+    with patch.object(model_refresh, "refresh", side_effect=MemoryError("made up for the test")):
+        assert serving_after(10, 11) == {1}
+    assert Store(spark, output).read("failed_trainings").first()["error"] == "MemoryError: made up for the test"
+    assert Ensemble.load(Store(spark, output)).weights
+    assert serving_after(12, 13) == {2}
+
+
 def test_visits_spread_over_batches_are_revised_whatever_their_cycle_ids(spark, awkward, tmp_path, output):
     rows = [row | {"cycle_id": row["cycle_id"] * 10**15} for row in LoadedTables(awkward)["board_polls"]]
     store = Store(spark, output)
@@ -208,9 +252,9 @@ def test_polls_are_fused_while_a_training_is_under_way(spark, tiny, tmp_path, ou
         deadline = time.monotonic() + 120
         while Store(spark, f"{output}/fusion").version < 2 and time.monotonic() < deadline:
             time.sleep(0.2)
-        raise InterruptedError
+        raise KeyboardInterrupt
 
-    with patch.object(model_refresh, "refresh", slow_training), pytest.raises(InterruptedError):
+    with patch.object(model_refresh, "refresh", slow_training), pytest.raises(KeyboardInterrupt):
         jobs.stream_model_refresh(spark, landing.tables, output, every="200 milliseconds")
     assert model_refresh.FUSED.read(Store(spark, f"{output}/fusion")).count() == 2
     assert not spark.streams.active
