@@ -15,13 +15,17 @@ from railtide.sources.store import Store
 from railtide.sources.tables import table_locations
 
 _PARSERS = {str: str, str | None: str, int: int, int | None: int, float: float}
+_INGEST_JOBS = ("departure_ingest", "append_delays", "stream_departure_ingest")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     name, tables, elsewhere, database, shown = map(options.pop, ("job", "tables", "table", "append_to", "show"))
     job = all_jobs()[name]
+    if database and name in _INGEST_JOBS:
+        parser.error("the result holds earlier runs' rows; to keep a database current, use append_delays --target")
     if elsewhere:
         tables = table_locations(tables, **dict(elsewhere))
     save_to = None if "output" in inspect.signature(job).parameters else options.pop("output")
@@ -62,5 +66,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.name != "output":
-            parse = _PARSERS.get(parameter.annotation, json.loads)
-            command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+            is_required = parameter.default is parameter.empty
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            usage = {"required": True} if is_required else optional
+            command.add_argument(flag, type=_PARSERS.get(parameter.annotation, json.loads), **usage)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.operators.constraints import MAX_LENGTH, as_stored, broken_rules, observation_rules
-from railtide.operators.ordering import highest_id, with_position, with_serial
+from railtide.operators.ordering import highest_id, with_position
 from railtide.sources.schemas import NUMERIC_COLUMNS, TABLES
 
 # The tables as the ingest keeps them: their usual columns, and where a row came from.
@@ -37,13 +37,13 @@ def unknown_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:
     return in_schema(with_position(names, ["name"]).withColumns(filled), STATIONS)
 
 
-def delay_rows(observations: DataFrame, stations: DataFrame, after_id: int) -> DataFrame:
-    """The observations as rows of the delay table, under the ids that follow ``after_id``."""
+def delay_rows(numbered: DataFrame, stations: DataFrame) -> DataFrame:
+    """Observations that have been given an ``id``, as rows of the delay table."""
     ids = stations.select(F.col("name").alias("station_name"), F.col("id").alias("station_id"))
-    stored = observations.join(ids, "station_name").select(
-        "station_id", *as_stored(), F.current_timestamp().alias("created_at"), "poll_id", "position"
+    stored = numbered.join(ids, "station_name").select(
+        "id", "station_id", *as_stored(), F.current_timestamp().alias("created_at"), "poll_id", "position"
     )
-    return in_schema(with_serial(stored, "id", after_id), DELAYS)
+    return in_schema(stored, DELAYS)
 
 
 def ingested_entries(delays: DataFrame, stations: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.functions.draws import DEFAULT_SEED
-from railtide.operators import delay_ingest, departures, fusion
+from railtide.operators import delay_ingest, departures, fusion, trips
 from railtide.operators.constraints import accepted
-from railtide.operators.departures import OBSERVATION_FIELDS, VISIT
-from railtide.operators.ordering import highest_id
+from railtide.operators.departures import OBSERVATION_FIELDS
+from railtide.plans.departures import ingest
 from railtide.sources.boards import read_boards
 from railtide.sources.store import Store
-from railtide.sources.tables import Tables, read_or_empty, read_polls, read_table
-from railtide.sources.workspace import cached, materialize
+from railtide.sources.tables import Tables, read_polls, read_table
+from railtide.sources.targets import Target
+from railtide.sources.workspace import cached
 
 
 def decode_departures(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -36,27 +37,33 @@ def parse_departures(spark: SparkSession, tables: Tables, output: str | None = N
 def departure_ingest(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Append one board per station visit to the delay table, registering stations that are not known yet.
 
-    ``stations`` and ``real_delays`` are created in ``output`` from the input tables of those names, or empty.
-    New rows of both, the quarantine and the list of stored visits are published together, so running again,
-    with the same polls or more, stores no visit twice. The result is all rows that came from boards.
+    ``stations`` and ``real_delays`` start in ``output`` from the input tables of those names, or empty if there are
+    none; if they cannot be reached, the job fails. New rows of both, the quarantine and the list of handled polls are
+    published together, so running again parses only new polls and stores no visit twice. The result is all rows
+    that came from boards.
     """
     store = Store(spark, output)
-    _create_tables(store, tables)
-    stations, routes = store.read("stations"), read_table(spark, tables, "route_distances")
-    with (
-        cached(read_boards(read_polls(spark, tables), OBSERVATION_FIELDS)) as boards,
-        cached(store.unseen(departures.choose_boards(boards), "stored_visits", VISIT)) as chosen,
-        store.update() as update,
-    ):
-        checked = materialize(delay_ingest.check_storable(departures.observe_entries(chosen, routes)))
-        added = update.append("stations", delay_ingest.unknown_stations(accepted(checked), stations))
-        last_id = highest_id(store.read("real_delays"))
-        update.append("real_delays", delay_ingest.delay_rows(accepted(checked), stations.unionByName(added), last_id))
-        update.append("quarantine", store.unseen(departures.quarantined(boards, checked), "quarantine", ["poll_id"]))
-        update.append("stored_visits", chosen.select(*VISIT, "poll_id"))
+    ingest.create_own_tables(store, tables)
+    polls, routes = read_table(spark, tables, "board_polls"), read_table(spark, tables, "route_distances")
+    ingest.append_to_own_tables(polls, routes, store)
     return delay_ingest.ingested_entries(store.read("real_delays"), store.read("stations"))
 
 
+def append_delays(spark: SparkSession, tables: Tables, target: str, output: str) -> DataFrame:
+    """Do what ``departure_ingest`` does, but to external station and delay tables, in their own columns.
+
+    ``target`` is their ``jdbc:`` URL or a folder. Each run hands it only new rows, stations first. ``output`` keeps the
+    quarantine and remembers what was handed over, so it has to be the same in every run. The result is the delay
+    table as read back from the target.
+    """
+    if not target or not output:
+        raise ValueError("both the target and an output folder for the journal are needed")
+    external = Target(spark, target)
+    polls, routes = read_table(spark, tables, "board_polls"), read_table(spark, tables, "route_distances")
+    ingest.append_to_target(polls, routes, external, Store(spark, output))
+    return external.read("real_delays")
+
+
 def first_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each service's earliest delay reading, in whole minutes, for every station visit."""
     return fusion.earliest_readings(fusion.poll_readings(read_polls(spark, tables)))
@@ -104,10 +111,6 @@ def approx_distinct_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     return departures.daily_trips(read_polls(spark, tables))
 
 
-def _create_tables(store: Store, tables: Tables) -> None:
-    schemas = {"stations": delay_ingest.STATIONS, "real_delays": delay_ingest.DELAYS}
-    absent = [name for name in schemas if name not in store]
-    if absent:
-        with store.update() as update:
-            for name in absent:
-                update.replace(name, delay_ingest.in_schema(read_or_empty(store.spark, tables, name), schemas[name]))
+def trip_delay_tracking(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Reduce each train's repeated sightings at a station to its last known delay and how that changed."""
+    return trips.track_trips(trips.sightings(read_polls(spark, tables)))
