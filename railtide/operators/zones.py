@@ -1,8 +1,10 @@
 """City zones: which stations belong to them, how far they reach, and how delays spread between them."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from railtide.functions.basics import constant
 from railtide.functions.clock import utc_date
 from railtide.functions.geo import gaussian_decay, great_circle_km, has_position
 from railtide.operators.ordering import with_position
-from railtide.sources.tables import small_table
 
 # How far a zone's pull on a station reaches, and how far two zones affect each other.
 INFLUENCE_SIGMA_KM = 50.0
@@ -21,8 +22,6 @@ SPILLOVER = 0.5
 
 # Up to this many zones travel with the plan as one literal.
 MAX_LITERAL_ZONES = 1_000
-# Outputs with a column per zone, and the zone-by-zone system of equations, are refused beyond this.
-MAX_MATRIX_ZONES = 1_000
 
 
 def with_each_zone(rows: DataFrame, zones: DataFrame, literal_limit: int = MAX_LITERAL_ZONES) -> DataFrame:
@@ -40,11 +39,8 @@ def with_each_zone(rows: DataFrame, zones: DataFrame, literal_limit: int = MAX_L
 
 
 def matrix_zones(zones: DataFrame) -> list[Row]:
-    """The zones by name, for outputs that have one column for each."""
-    listed = zones.limit(MAX_MATRIX_ZONES + 1).collect()
-    if len(listed) > MAX_MATRIX_ZONES:
-        raise ValueError(f"a zone matrix cannot have more than {MAX_MATRIX_ZONES} zones")
-    return sorted(listed, key=lambda zone: zone["zone_name"])
+    """The zones by name, for outputs that have one column for each and so carry them all in their schema."""
+    return sorted(zones.collect(), key=lambda zone: zone["zone_name"])
 
 
 def distance_to(zone: Column) -> Column:
@@ -179,25 +175,21 @@ def settle_delays(own_delays: DataFrame, zones: DataFrame, spillover: float = SP
     """Let each day's zone delays spill over to neighbouring zones until nothing changes any more.
 
     The settled state is a fixed linear mix of the zones' own delays, and the mix is the same on all days.
-    It is solved once, so the days need one join and no iteration.
+    It is solved once, as a zone-by-zone system that does not grow with the history, so the days need one join.
     """
-    names = [zone["zone_name"] for zone in matrix_zones(zones)]
-    strengths = np.array([row[1:] for row in interaction_matrix(zones).collect()]).reshape(len(names), len(names))
-    mix = _settling_mix(strengths, spillover)
-    shares = small_table(
-        zones.sparkSession,
-        [{"origin": name, "shares": dict(zip(names, mix[:, index]))} for index, name in enumerate(names)],
-        "origin string, shares map<string, double>",
-    )
+    pairs = zone_interactions(zones).drop("distance_km").orderBy("zone1", "zone2").toArrow()
+    n_zones = math.isqrt(len(pairs))
+    mix = _settling_mix(pairs["strength"].to_numpy().reshape(n_zones, n_zones), spillover)
+    cells = pa.table({"zone_name": pairs["zone1"], "origin": pairs["zone2"], "share": mix.ravel()})
+    shares = zones.sparkSession.createDataFrame(cells)
     own = F.col("own_delay")
     settled = F.sum(F.col("share") * own)
     # Zones without rows count as 0. The bounds only undo rounding: a mix lies between its ingredients.
-    silent_zone = F.when(F.count("*") < len(names), 0.0)
+    silent_zone = F.when(F.count("*") < n_zones, 0.0)
     lowest, highest = F.least(F.min(own), silent_zone), F.greatest(F.max(own), silent_zone)
     return (
         own_delays.withColumnRenamed("zone_name", "origin")
-        .join(F.broadcast(shares), "origin")
-        .select("origin", "report_date", own, F.explode("shares").alias("zone_name", "share"))
+        .join(shares, "origin")
         .groupBy("zone_name", "report_date")
         .agg(
             F.sum(F.when(F.col("origin") == F.col("zone_name"), own).otherwise(0.0)).alias("own_delay"),

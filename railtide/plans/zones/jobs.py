@@ -6,7 +6,7 @@ from railtide.operators import zones
 from railtide.operators.constraints import accepted, rejected
 from railtide.sources.matrices import read_matrix
 from railtide.sources.store import Store
-from railtide.sources.tables import Tables, read_if_available, read_table, spread, table_locations
+from railtide.sources.tables import Tables, read_if_present, read_table, spread, table_locations
 
 MATRIX = "zone_interaction_matrix"
 
@@ -20,21 +20,27 @@ def network_build(
     zone gets its main station as a placeholder.
     """
     zone_table = read_table(spark, tables, "zones")
-    records = read_if_available(spark, table_locations(tables, station_records=station_list), "station_records")
+    records = read_if_present(spark, table_locations(tables, station_records=station_list), "station_records")
     listed = zones.placeholder_records(zone_table) if records is None else records
     return Store(spark, output).publish("network", zones.assign_by_name(listed, zone_table), "csv")
 
 
 def zone_feature_build(
-    spark: SparkSession, tables: Tables, output: str | None = None, sigma_km: float = zones.INFLUENCE_SIGMA_KM
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    sigma_km: float = zones.INFLUENCE_SIGMA_KM,
+    network: str | None = None,
 ) -> DataFrame:
     """Compute every zone's population-weighted influence on every listed station.
 
     The saved CSV has one column per zone and the result one row per record and zone. Records that cannot be
-    placed on the map are saved apart, with the reason.
+    placed on the map are saved apart, with the reason. Given ``network``, the folder of ``network_build``, its rows
+    are used in place of the station list, each with its zone as its city.
     """
     zone_table = read_table(spark, tables, "zones")
-    checked = zones.place_records(spread(read_table(spark, tables, "station_records")), zone_table)
+    records = read_table(spark, table_locations(tables, station_records=network), "station_records")
+    checked = zones.place_records(spread(records), zone_table)
     with Store(spark, output).update() as update:
         update.replace("zone_features", zones.zone_influence_columns(accepted(checked), zone_table, sigma_km), "csv")
         update.replace("unplaced_records", rejected(checked), "csv")
@@ -43,6 +49,17 @@ def zone_feature_build(
     )
 
 
+def network_zone_features(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Build and save the regional network, and then the zone features of that saved network.
+
+    A station counts once for each zone that it belongs to, and lies at that zone's centre if it has no position.
+    """
+    output = Store(spark, output).folder
+    network_build(spark, tables, output)
+    features = zone_feature_build(spark, tables, output, network=output).withColumnRenamed("station_city", "zone_city")
+    return features.select("zone_city", "record_id", "zone_name", "station_name", "latitude", "longitude", "influence")
+
+
 def zone_interaction_matrix(
     spark: SparkSession, tables: Tables, output: str | None = None, sigma_km: float = zones.INTERACTION_SIGMA_KM
 ) -> DataFrame:

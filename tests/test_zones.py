@@ -59,3 +59,39 @@ def test_delays_spill_over_to_neighbours_but_not_to_an_isolated_zone(spark, tmp_
     assert {row["zone_name"]: row["settled_delay"] for row in settled} == pytest.approx(
         {"St. Anna, Nord": 4, "Über`see": 2, "007": 6}
     )
+
+
+def test_influences_and_strengths_between_real_cities(spark, tmp_path, output):
+    # City centres with their populations.
+    cities = [
+        ("Dortmund", 51.5136, 7.4653, 588_000),
+        ("Essen", 51.4556, 7.0116, 583_000),
+        ("Cologne", 50.9422, 6.9581, 1_086_000),
+    ]
+    tables = write_tables(tmp_path, zones=[dict(zip(ZONES[0], city)) for city in cities])
+    features = by_key(jobs.network_zone_features(spark, tables, output), "zone_city", "zone_name")
+    pairs = by_key(jobs.zone_interaction_matrix(spark, tables), "zone1", "zone2")
+    # Known influences on a city's main station, and strengths between the two cities.
+    known = {
+        ("Dortmund", "Dortmund"): (0.588, 0.0),
+        ("Dortmund", "Essen"): (0.4746021984326013, 0.5647245151780754),
+        ("Dortmund", "Cologne"): (0.37744118182563813, 0.053095051987061145),
+        ("Essen", "Dortmund"): (0.4786725431875979, 0.5647245151780754),
+        ("Essen", "Cologne"): (0.5643538636202566, 0.1623072773491464),
+    }
+    for key, expected in known.items():
+        assert (features[key]["influence"], pairs[key]["strength"]) == pytest.approx(expected, abs=1e-12)
+
+
+def test_more_than_a_thousand_zones(spark, tmp_path, output):
+    zones = [dict(zip(ZONES[0], (f"Z{n}", 48 + n / 100, 11.0, 1))) for n in range(1001)]
+    station = {"id": 1, "name": "A", "latitude": Decimal(48), "longitude": Decimal(11)}
+    delay = {"id": 1, "station_id": 1, "delay_minutes": Decimal(6), "api_timestamp": at(0)}
+    records = [{"record_id": 1, "city": "Z7"}]
+    tables = write_tables(tmp_path, zones=zones, stations=[station], real_delays=[delay], station_records=records)
+    assert jobs.zone_feature_build(spark, tables).count() == 1001
+    assert jobs.zone_interaction_matrix(spark, tables, output).count() == 1001 * 1001
+    assert jobs.saved_matrix_edges(spark, output).count() == 1001 * 1000
+    settled = by_key(jobs.zone_delay_propagation(spark, tables), "zone_name")
+    assert len(settled) == 1001
+    assert 6 > settled["Z0"]["settled_delay"] > 3 > settled["Z1"]["settled_delay"] > settled["Z50"]["settled_delay"] > 0
