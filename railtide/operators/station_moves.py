@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.operators.components import connected_components
-from railtide.operators.skew import last_per_key, max_task_rows
+from railtide.operators.skew import broadcast_if_small, last_per_key, max_task_rows
 from railtide.sources.workspace import materialize
 
 # Records count their steps from 1. Rows at step 0 describe stations as they are before the first record.
@@ -55,18 +55,22 @@ def _settle_stretches(steps: DataFrame, length: int) -> DataFrame:
     """The moves of long groups.
 
     A stretch that starts from the right state finds the right moves, so every pass settles at least one more
-    stretch, and states that no longer change are right. Most records do not depend on distant ones, which
-    makes a handful of passes enough in practice.
+    stretch, and states that no longer change are right. A pass steps only through the stretches whose starting
+    state changed, so even a chain of renumberings through all stretches has each record stepped about twice.
     """
     stretched = materialize(steps.withColumn("stretch", F.ceil(F.col("step") / length)))
     stored, records = stretched.where(F.col("step") == START), stretched.where(F.col("step") > START)
-    implied = _starting_states(records, stored)
+    assumed = _starting_states(records, stored)
+    moves = materialize(_step_through(assumed.unionByName(records)))
     while True:
-        assumed = implied
-        moves = materialize(_step_through(assumed.unionByName(records)))
         implied = _starting_states(records, stored.unionByName(moves))
-        if implied.exceptAll(assumed).union(assumed.exceptAll(implied)).isEmpty():
+        in_only_one = assumed.union(implied).groupBy(*implied.columns).count().where(F.col("count") == 1)
+        changed = materialize(in_only_one.select(*_STRETCH).distinct())
+        if changed.isEmpty():
             return moves
+        changed = broadcast_if_small(changed)
+        redone = _step_through(implied.unionByName(records).join(changed, _STRETCH, "left_semi"))
+        assumed, moves = implied, materialize(moves.join(changed, _STRETCH, "left_anti").unionByName(redone))
 
 
 def _starting_states(records: DataFrame, history: DataFrame) -> DataFrame:

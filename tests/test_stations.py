@@ -2,9 +2,11 @@
 
 import random
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
+from railtide.operators import station_moves
 from railtide.operators.skew import TASK_ROWS_SETTING
 from railtide.plans.stations import jobs
 from railtide.sources.store import Store
@@ -103,3 +105,15 @@ def test_replay_of_heavily_entangled_records_equals_one_by_one(spark, tmp_path,
     saved = Store(spark, output).read("stations")
     assert_same_rows(rows_of(saved.select(*codes)), [{name: row.get(name) for name in codes} for row in final])
     assert None not in by_key(saved, "id")
+
+
+def test_a_chain_through_twenty_stretches_steps_through_each_record_about_twice(spark, tmp_path):
+    stored = [{"id": n, "name": f"S{n}", "eva": str(n + 1)} for n in range(200)]
+    records = [{"record_id": n, "name": f"S{n}", "eva": str(n)} for n in range(200)]
+    tables = write_tables(tmp_path, stations=stored, station_records=records)
+    with (
+        configured(spark, {TASK_ROWS_SETTING: "10"}),
+        patch.object(station_moves, "_step_through", wraps=station_moves._step_through) as stepping,
+    ):
+        assert_same_rows(rows_of(jobs.station_upsert_replay(spark, tables)), replay(LoadedTables(tables))[0])
+    assert sum(call.args[0].where("step > 0").count() for call in stepping.call_args_list) <= 2 * len(records)
