@@ -53,14 +53,13 @@ def search_records(records: DataFrame, patterns: Sequence[str]) -> DataFrame:
     return records.select(matched, "record_id", "name", "city")
 
 
-def resolve_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Each request with the first listed record of exactly its station's name, if there is one."""
-    details = ("record_id", "eva", "ds100", "latitude", "longitude")
-    first_listed = first_per_key(
-        records.select(F.col("name").alias("station_name"), *details), ["station_name"], ["record_id"]
-    )
+def resolve_requests(requests: DataFrame, listed: DataFrame, id_column: str, details: Sequence[str]) -> DataFrame:
+    """Each request with the id and details of the first listed row of exactly its station's name, if there is one."""
+    named = listed.select(F.col("name").alias("station_name"), id_column, *details)
+    first_listed = first_per_key(named, ["station_name"], [id_column])
     resolved = look_up(requests.select("request_id", "station_name").distinct(), first_listed, "station_name")
-    return resolved.select("request_id", "station_name", F.col("record_id").isNotNull().alias("found"), *details)
+    found = F.col(id_column).isNotNull().alias("found")
+    return resolved.select("request_id", "station_name", found, id_column, *details)
 
 
 def _best_replies(replies: DataFrame) -> DataFrame:

@@ -45,7 +45,17 @@ def station_search(spark: SparkSession, tables: Tables, patterns: Sequence[str]
 def station_lookup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Resolve each request's station to the first listed record of exactly that name."""
     requests, records = read_table(spark, tables, "journey_requests"), read_table(spark, tables, "station_records")
-    return station_lists.resolve_requests(requests, records)
+    return station_lists.resolve_requests(requests, records, "record_id", station_merge.ATTRIBUTES)
+
+
+def downloaded_station_lookup(spark: SparkSession, tables: Tables, station_list: str | None = None) -> DataFrame:
+    """Resolve each request's station in the downloaded, corrected station list.
+
+    ``station_list`` is the folder of ``station_download``. The list is built and saved there only if none is yet.
+    """
+    requests, listed = read_table(spark, tables, "journey_requests"), station_download(spark, tables, station_list)
+    details = ("source", "api_id", *station_merge.ATTRIBUTES, "corrected")
+    return station_lists.resolve_requests(requests, listed, "station_id", details)
 
 
 def station_constraint_check(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

@@ -22,6 +22,15 @@ def station_download(tables):
         yield row | {"station_id": station["id"], "corrected": rule is not None}
 
 
+def downloaded_station_lookup(tables):
+    details = ("station_id", "source", "api_id", "eva", "ds100", "latitude", "longitude", "corrected")
+    listed = sorted(station_download(tables), key=lambda row: -row["station_id"])
+    first_listed = {row["name"]: row for row in listed if row["name"] is not None}
+    for request_id, name in {(row["request_id"], row["station_name"]) for row in tables["journey_requests"]}:
+        found = {detail: first_listed.get(name, {}).get(detail) for detail in details}
+        yield {"request_id": request_id, "station_name": name, "found": name in first_listed} | found
+
+
 def station_info(tables):
     for station in tables["stations"]:
         stored = {name: station[name] for name in ("name", "eva", "ds100")} | {"source": "local", "reply_id": None}
