@@ -30,17 +30,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +69,9 @@ def few_trees(monkeypatch):
     """For tests of what happens around the fitting. Model quality is tested with the real settings."""
     monkeypatch.setitem(SETTINGS["xgb"], "maxIter", 3)
     monkeypatch.setitem(SETTINGS["rf"], "numTrees", 5)
+
+
+def _given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
