@@ -41,6 +41,6 @@ def keyed(docs: DataFrame, *telling_apart: Column) -> DataFrame:
 
 
 def unkeyed(rows: DataFrame, **added: Column) -> DataFrame:
-    """The columns of each ``row`` again, followed by further ones. Those are computed first, out of the former's reach."""
+    """The columns of each ``row`` again, then further ones. Those are computed first, so that no name shadows them."""
     results = F.struct(*(value.alias(name) for name, value in added.items()))
     return rows.select("row", results.alias("added")).select("row.*", "added.*")

@@ -127,7 +127,8 @@ class _TreeBuilder:
             block = node
         else:
             is_hidden |= is_furniture or tag in _UNSEEN_TAGS
-        self._open.append((tag, block, is_unseen or is_hidden, is_linked or tag == "a" and "href" in attributes.lower()))
+        is_link = tag == "a" and "href" in attributes.lower()
+        self._open.append((tag, block, is_unseen or is_hidden, is_linked or is_link))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -141,7 +142,7 @@ class _TreeBuilder:
 
 
 def _decoded(raw: str) -> str:
-    """Character references replaced. Python refuses to convert a number of thousands of digits, which is invalid anyway."""
+    """Character references replaced. Python refuses a number of thousands of digits, which is invalid anyway."""
     return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))
 
 
@@ -149,12 +150,13 @@ def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     """The words of an element's role, class and id, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values[name] for name in ("role", "class", "id") if name in values)
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
+    is_marked_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden = is_marked_hidden or _HIDING_STYLE.search(values.get("style", ""))
     return _LETTERS.findall(_DESCRIPTIVE_CLASS.sub("", names)), bool(is_hidden)
 
 
 def _prune(node: Node, page_chars: int) -> tuple[int, bool]:
-    """Empty furniture, unless it wraps the headline and most of the page. Returns the former size and whether it did."""
+    """Empty furniture, unless it wraps a landmark and most of the page. Returns the former size, and if it has one."""
     n_chars, has_landmark = len(node.text), node.tag in ("h1", "main")
     for child in node.children:
         child_chars, child_has_landmark = _prune(child, page_chars)

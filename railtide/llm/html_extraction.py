@@ -12,6 +12,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from railtide.llm.batches import in_small_batches
 from railtide.llm.corpus import text_or_empty
@@ -45,7 +46,7 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
     part = F.xxhash64(F.coalesce("site", "lot"), F.pmod("lot", "n_parts"))
     dealt = rows.join(F.broadcast(large), "site", "left").withColumn("lot", lot).withColumn("part", part)
     ordered = dealt.drop("site", "n_parts").repartition("part").sortWithinPartitions("part", "lot")
-    texts = in_small_batches(ordered).mapInArrow(partial(_extract, cohort_size), "page_id bigint, url string, text string")
+    texts = in_small_batches(ordered).mapInArrow(partial(_extract, cohort_size), from_arrow_schema(_TEXTS))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -69,7 +70,7 @@ def _extract(cohort_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _cohorts(pages: Iterable[dict], cohort_size: int) -> Iterator[list[dict]]:
-    """Hand out half of the waiting pages whenever two cohorts' worth wait, so that the last cohort is not a tiny one."""
+    """Hand out half of the waiting pages whenever two cohorts' worth wait, so that the last cohort is not tiny."""
     waiting, n_chars = [], 0
     for page in pages:
         waiting.append(page)

@@ -60,7 +60,8 @@ def _stretches_of_repeated_lines(rows: DataFrame, min_lines: int) -> DataFrame:
     def line_id(line: Column) -> Column:
         return F.when(line.rlike(WORD), F.xxhash64(F.substring_index(line, "\n", 1)))
 
-    documents = stored(rows.select(*KEY, F.transform(F.split("row.text", _LINE_BREAK), line_id).alias("ids")).distinct())
+    ids = F.transform(F.split("row.text", _LINE_BREAK), line_id).alias("ids")
+    documents = stored(rows.select(*KEY, ids).distinct())
     lines = documents.select(*KEY, F.posexplode("ids").alias("line", "symbol")).where("symbol IS NOT NULL")
     repeated = lines.join(lines.groupBy("symbol").count().where("count > 1").hint("rebalance"), "symbol", "semi")
     stretch = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
@@ -70,7 +71,8 @@ def _stretches_of_repeated_lines(rows: DataFrame, min_lines: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("line", "symbol"))).alias("lines"))
     )
     place = F.struct(*KEY, F.col("lines")[0]["line"].alias("line"))
-    return gathered.where(F.size("lines") >= min_lines).select(place.alias("place"), F.col("lines.symbol").alias("symbols"))
+    long_enough = gathered.where(F.size("lines") >= min_lines)
+    return long_enough.select(place.alias("place"), F.col("lines.symbol").alias("symbols"))
 
 
 def _repeated_runs(suffixes: DataFrame, sequences: DataFrame, min_lines: int) -> DataFrame:

@@ -36,7 +36,7 @@ class Mix:
         return placed.repartitionById(self.n_shards, "shard").sortWithinPartitions("draw").select("row.*")
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, its source's ``target``, words ``taken``, ``shards``."""
+        """Per input row: its ``size``, its source's size and ``target``, the words ``taken`` and their ``shards``."""
         uses = self.placements.groupBy("row_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         shards = F.coalesce("shards", F.array().cast("array<int>"))
         return self.sizes.join(uses, "row_id", "left").select(
@@ -76,7 +76,8 @@ def mix_sources(
     measured = stored(measured.withColumn("row_id", F.monotonically_increasing_id()))
     sources = measured.groupBy("origin").agg(F.sum("size").alias("source_size")).select("*", "origin.source")
     weighted = sources.withColumn("weight", F.greatest(_weight(weights).cast("double"), F.lit(0.0)))
-    targets = stored(_with_targets(weighted, budget, max_repeats).withColumn("quota", F.ceil(F.col("target") / block_words)))
+    quota = F.ceil(F.col("target") / block_words)
+    targets = stored(_with_targets(weighted, budget, max_repeats).withColumn("quota", quota))
     sizes = look_up(measured, targets, "origin")
 
     n_shards = max(min_shards, math.ceil((targets.agg(F.sum("quota")).first()[0] or 0) * block_words / shard_words))

@@ -19,9 +19,12 @@ def maximal_runs(spans: Column) -> Column:
     The spans must come from sliding a window, so that the one which starts last in a run also ends it.
     """
 
+    def are_apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+
     def joined(ordered: Column) -> Column:
-        firsts = F.filter(ordered, lambda this, i: F.coalesce(this["start"] > F.get(ordered, i - 1)["end"], F.lit(True)))
-        lasts = F.filter(ordered, lambda this, i: F.coalesce(this["end"] < F.get(ordered, i + 1)["start"], F.lit(True)))
+        firsts = F.filter(ordered, lambda this, index: are_apart(F.get(ordered, index - 1), this))
+        lasts = F.filter(ordered, lambda this, index: are_apart(this, F.get(ordered, index + 1)))
         return F.zip_with(firsts["start"], lasts["end"], span)
 
     return once(F.sort_array(F.coalesce(spans, F.array().cast(SPANS_TYPE))), joined)

@@ -1,4 +1,4 @@
-"""Dividing the sources' block quotas among shards exactly as a random shuffle of all blocks would, without doing one."""
+"""Dividing the sources' block quotas among shards just as a shuffle of all blocks would, without doing one."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -9,6 +9,7 @@ from railtide.llm.scratch import stored
 from railtide.operators.ordering import with_position
 
 _PAST_THE_END = -(2**63)
+_COMPARISON = ("sequence", "offset", "depth", "at_most")
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
@@ -81,10 +82,10 @@ def _with_common_prefixes(ordered: DataFrame, sequences: DataFrame) -> DataFrame
         return F.struct(F.col(sequence).alias("probed"), (F.col(offset) + F.col("depth")).alias("index"))
 
     both = F.array(probe("sequence", "offset"), probe("previous.sequence", "previous.offset"))
-    probes = pairs.withColumn("depth", F.explode(depths)).select("sequence", "offset", "depth", "at_most", F.inline(both))
+    probes = pairs.withColumn("depth", F.explode(depths)).select(*_COMPARISON, F.inline(both))
     symbols = sequences.select(F.col("sequence").alias("probed"), F.posexplode("symbols").alias("index", "symbol"))
     compared = probes.join(symbols, ["probed", "index"], "left").repartition("sequence")
-    differences = compared.groupBy("sequence", "offset", "depth", "at_most").agg(F.bit_xor("symbol").alias("difference"))
+    differences = compared.groupBy(*_COMPARISON).agg(F.bit_xor("symbol").alias("difference"))
     ends = differences.where("difference <> 0 OR depth = at_most").groupBy("sequence", "offset")
     matches = ends.agg((F.col("offset") + F.min("depth")).alias("match_end"))
 

@@ -129,7 +129,8 @@ def _central_slots(wrapper: Slot) -> list[Slot]:
     while region.children:
         heaviest = max(region.children, key=_mass)
         has_own_text = any(child.tag == "p" and _mass(child) for child in region.children)
-        is_one_part = heaviest.label not in ("div", "td") and [s.label for s in region.children].count(heaviest.label) > 1
+        n_alike = sum(child.label == heaviest.label for child in region.children)
+        is_one_part = n_alike > 1 and heaviest.label not in ("div", "td")
         is_container = heaviest.tag not in PROSE_TAGS or heaviest.tag == "tr" and len(heaviest.children) < 5
         if has_own_text or is_one_part or not is_container or _mass(heaviest) < MAIN_REGION_SHARE * _mass(region):
             break
@@ -138,7 +139,7 @@ def _central_slots(wrapper: Slot) -> list[Slot]:
 
 
 def _content(varying: Sequence[Node], central: set[Node]) -> Sequence[Node]:
-    """A page's own ``article`` or ``main`` element says best where its content is, and the wrapper says it otherwise."""
+    """A page's own ``article`` or ``main`` element says best where its content is; otherwise the wrapper says it."""
     return (
         [leaf for leaf in varying if leaf.in_article]
         or [leaf for leaf in varying if leaf.in_main]
