@@ -10,12 +10,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from railtide.llm.batches import in_small_batches
 from railtide.llm.corpus import text_or_empty
+from railtide.llm.urls import host_of
 from railtide.llm.wrappers import main_texts
 
 # At most this many hosts are large enough to be split, which bounds the table of them that is broadcast.
@@ -50,12 +51,6 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def host_of(url: Column | str) -> Column:
-    """A URL's host in lower case, without user and port; null if it names none."""
-    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)", 1)
-    return F.nullif(F.lower(host), F.lit(""))
-
-
 def _extract(cohort_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pages, done, n_chars = (page for batch in batches for page in batch.to_pylist()), [], 0
     for _, part in groupby(pages, itemgetter("part")):

@@ -48,6 +48,7 @@ def classify_quality(
 ) -> DataFrame:
     """Score every document, given ``labels`` of ``(doc_id, quality)`` for some, where 1 is good and 0 is bad.
 
+    ``host`` and ``path`` say where a document is from, such as ``urls.host_of`` and ``urls.top_folder_of`` its URL.
     The regression is fitted on at most ``max_training_rows`` labelled documents, chosen by a seeded hash. All other
     statistics cover every document. Each input row gives one row of ``doc_id``, ``host``, ``path``, ``text_score``
     (from the text alone), ``host_quality`` and ``path_quality`` (posteriors from the *other* documents there),

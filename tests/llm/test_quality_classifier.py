@@ -7,6 +7,7 @@ import pytest
 
 from railtide.llm.quality_classifier import STRONGEST_PRIOR, classify_quality, prior_strength
 from railtide.llm.queries import quality_scores
+from railtide.llm.urls import host_of, top_folder_of
 from tests.llm.support import documents, prose
 from tests.support import by_key, rows_of
 
@@ -40,6 +41,17 @@ def test_sites_decide_where_texts_do_not_and_sparse_ones_lean_on_their_parent(sp
     assert on_new_host["score"] == pytest.approx(on_new_host["text_score"])
 
 
+def test_sites_are_read_from_urls(spark):
+    sites = {
+        "https://me@News.example:8080/sport/2025/ä b.html?from=/x/": ("news.example", "sport"),
+        "//[::1]/index.html": ("[::1]", None),
+        "no address": (None, None),
+        None: (None, None),
+    }
+    urls = spark.createDataFrame([(url,) for url in sites], "url string")
+    assert urls.select(host_of("url"), top_folder_of("url")).collect() == list(sites.values())
+
+
 def test_the_strength_of_a_prior_is_recovered(spark):
     def estimate(good: np.ndarray, sizes: np.ndarray) -> float:
         rows = [(float(n), float(k), float(k), float(sizes.sum()), float(good.sum())) for n, k in zip(sizes, good)]
