@@ -19,8 +19,13 @@ Step = Callable[[DataFrame, Update], object]
 # How far behind the newest file another may be dated and still be read. Spark remembers file names for that long.
 FILE_AGE_SETTING, ANY_FILE_AGE = "spark.railtide.maxFileAge", "36500d"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Otherwise even an empty partition of the state reserves some 70 MB.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _LAST_BATCH = "last_batch"
 _SEEN_POLLS = "seen_polls"
 _LOOK_AGAIN_SECONDS = 5
@@ -141,7 +146,8 @@ def merge_into_partitions(
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in the block keep their state in RocksDB, not on the heap, unless the session says otherwise."""
     with ExitStack() as stack:
-        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-            spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-            stack.callback(spark.conf.unset, _STATE_STORE_SETTING)
+        for name, value in _STATE_ON_DISK.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                stack.callback(spark.conf.unset, name)
         yield
