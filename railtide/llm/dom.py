@@ -29,8 +29,10 @@ _CLOSED_BY = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CE
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo sidebar
     complementary widget related share social cookie cookies consent notice alert dialog popup modal newsletter
-    subscribe ad ads advert adverts advertisement sponsor sponsored promo comment comments""".split()
+    subscribe ad ads advert adverts advertisement sponsor sponsored promo
+    comment comments reply replies disqus""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?: "[^"]*+"? | '[^']*+'? )? )*+) >?
@@ -47,14 +49,18 @@ _LETTERS = re.compile(r"[a-z]+")
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block element, or a leaf with the text between two block boundaries, numbered in page order."""
+    """A block element, or a leaf with the text between two block boundaries, numbered in page order.
+
+    ``article`` is the innermost element of that name which holds the node.
+    """
 
     tag: str
     label: str
     depth: int = 0
     is_furniture: bool = False
     in_main: bool = False
-    in_article: bool = False
+    article: "Node | None" = None
+    is_headline: bool = False
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     linked_chars: int = 0
@@ -105,8 +111,8 @@ class _TreeBuilder:
             return
         if text := " ".join("".join(self._pieces).split()):
             block = self._open[-1][1]
-            leaf = Node(TEXT, TEXT, in_main=block.in_main, in_article=block.in_article, text=text, order=self.n_chars)
-            leaf.linked_chars = min(self._linked_chars, len(text))
+            leaf = Node(TEXT, TEXT, in_main=block.in_main, article=block.article, text=text, order=self.n_chars)
+            leaf.linked_chars, leaf.is_headline = min(self._linked_chars, len(text)), block.tag == "h1"
             block.children.append(leaf)
             self.n_chars += len(text)
         self._pieces, self._linked_chars = [], 0
@@ -118,11 +124,10 @@ class _TreeBuilder:
             while (inner := self._open[-1][1].tag) == "p" or inner in HEADINGS or inner in _CLOSED_BY.get(tag, ()):
                 self.close(inner)
         _, block, is_unseen, is_linked = self._open[-1]
-        hints = _FURNITURE_WORDS.intersection(names) | (_FURNITURE_TAGS & {tag})
-        is_furniture = bool(hints - {"header"} if block.in_article or block.in_main else hints) and tag not in HEADINGS
+        is_furniture = _is_furniture(tag, names, block)
         if tag in _BLOCK_TAGS and block.depth < self._max_depth:
             node = Node(tag, " ".join((tag, *names)), block.depth + 1, is_furniture)
-            node.in_main, node.in_article = block.in_main or tag == "main", block.in_article or tag == "article"
+            node.in_main, node.article = block.in_main or tag == "main", node if tag == "article" else block.article
             block.children.append(node)
             block = node
         else:
@@ -141,6 +146,14 @@ class _TreeBuilder:
             self._open_tags[self._open.pop()[0]] -= 1
 
 
+def _is_furniture(tag: str, names: list[str], parent: Node) -> bool:
+    """A heading's id only repeats its words, classes within code only colour it, and an article has its own header."""
+    hints = _FURNITURE_WORDS.intersection(names) | (_FURNITURE_TAGS & {tag})
+    if parent.article or parent.in_main or not _ARTICLE_WORDS.isdisjoint(names):
+        hints -= {"header"}
+    return bool(hints) and tag not in HEADINGS and parent.tag != "pre"
+
+
 def _decoded(raw: str) -> str:
     """Character references replaced. Python refuses a number of thousands of digits, which is invalid anyway."""
     return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))

@@ -4,9 +4,9 @@ The pages' trees are aligned one by one into a tree of *slots* by simple tree ma
 being inserted as in partial tree alignment (Zhai and Liu, 2005). Text that stays constant in its slot is template.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from railtide.llm.dom import HEADINGS, PROSE_TAGS, Node, parse
 
@@ -15,18 +15,28 @@ CONSTANT_SHARE = 0.8
 PAGES_TO_AGREE, PAGES_TO_AGREE_AMID_CONTENT = 3, 5
 MAX_LINK_SHARE = 0.5
 MAIN_REGION_SHARE = 0.6
+# An article element without a headline is a teaser if it holds less of its page than this.
+TEASER_SHARE = 0.2
 # More siblings than this are a list of records, whose items are aligned by their tag alone.
 _MAX_SIBLINGS = 32
 
 
 @dataclass(slots=True, eq=False)
 class Slot:
-    """One place in the site's layout, and the ``(page, leaf)`` pairs that fill it."""
+    """One place in the site's layout, the ``(page, leaf)`` pairs that fill it, and a hash of its tree of labels."""
 
     tag: str
     label: str
     children: list["Slot"]
     fillers: list[tuple[int, Node]]
+    shape: int = field(init=False)
+
+    def __post_init__(self):
+        self.set_children(self.children)
+
+    def set_children(self, children: list["Slot"]) -> None:
+        """Replace the slots below this one."""
+        self.children, self.shape = children, hash((self.label, *(child.shape for child in children)))
 
     def all_fillers(self) -> Iterator[tuple[int, Node]]:
         """What fills this slot and those below it."""
@@ -55,28 +65,26 @@ def main_texts(pages: Sequence[str]) -> list[str]:
         page_numbers.append(numbers[shown])
 
     _clear_template(wrapper)
-    central = {leaf for slot in _central_slots(wrapper) for _, leaf in slot.all_fillers()}
-    varying: list[list[Node]] = [[] for _ in numbers]
-    for page, leaf in sorted(wrapper.all_fillers(), key=lambda filler: filler[1].order):
-        varying[page].append(leaf)
-    texts = [" ".join(leaf.text for leaf in _content(leaves, central)) for leaves in varying]
+    content = _content_by_page(wrapper)
+    texts = [" ".join(leaf.text for leaf in content.get(number, ())) for number in range(len(numbers))]
     return [texts[number] for number in page_numbers]
 
 
 def matching_size(a: Slot, b: Slot, tables: dict) -> int:
     """Simple tree matching: the most pairs of equally labelled nodes that keep both parents and sibling order.
 
-    The dynamic programming table of each pair compared is left in ``tables``.
+    The dynamic programming tables are kept in ``tables`` by shape, so a repeated structure is compared only once.
     """
     if a.label != b.label:
         return 0
-    tables[a, b] = table = [[0] * (len(b.children) + 1)]
-    for child in a.children:
-        above, row = table[-1], [0]
-        for j, other in enumerate(b.children):
-            row.append(max(row[j], above[j + 1], above[j] + matching_size(child, other, tables)))
-        table.append(row)
-    return table[-1][-1] + 1
+    if (a.shape, b.shape) not in tables:
+        tables[a.shape, b.shape] = table = [[0] * (len(b.children) + 1)]
+        for child in a.children:
+            above, row = table[-1], [0]
+            for j, other in enumerate(b.children):
+                row.append(max(row[j], above[j + 1], above[j] + matching_size(child, other, tables)))
+            table.append(row)
+    return tables[a.shape, b.shape][-1][-1] + 1
 
 
 def _layout(nodes: Sequence[Node], label: str, page: int) -> Slot:
@@ -96,17 +104,16 @@ def _layout(nodes: Sequence[Node], label: str, page: int) -> Slot:
 def _absorb(slot: Slot, layout: Slot, tables: dict) -> None:
     """Trace the best matching back from the last children, merging matched slots and inserting the others."""
     slot.fillers += layout.fillers
-    if (slot, layout) not in tables:
-        matching_size(slot, layout, tables)
-    table, own, new, merged = tables[slot, layout], slot.children, layout.children, []
+    matching_size(slot, layout, tables)
+    table, own, new, merged = tables[slot.shape, layout.shape], slot.children, layout.children, []
     while own and new:
-        i, j, below = len(own), len(new), tables.get((own[-1], new[-1]))
-        if below and table[i][j] == table[i - 1][j - 1] + below[-1][-1] + 1:
+        i, j, below = len(own), len(new), matching_size(own[-1], new[-1], tables)
+        if below and table[i][j] == table[i - 1][j - 1] + below:
             _absorb(own[-1], new.pop(), tables)
             merged.append(own.pop())
         else:
             merged.append((own if table[i][j] == table[i - 1][j] else new).pop())
-    slot.children = own + new + merged[::-1]
+    slot.set_children(own + new + merged[::-1])
 
 
 def _clear_template(wrapper: Slot) -> None:
@@ -115,7 +122,7 @@ def _clear_template(wrapper: Slot) -> None:
         for slot in (child for child in parent.children if child.fillers):
             n_pages = len({page for page, _ in slot.fillers})
             agreeing = Counter(text for _, text in {(page, leaf.text) for page, leaf in slot.fillers})
-            amid_content = slot.fillers[0][1].in_article or min(agreeing.values()) < CONSTANT_SHARE * n_pages
+            amid_content = slot.fillers[0][1].article or min(agreeing.values()) < CONSTANT_SHARE * n_pages
             enough = max(PAGES_TO_AGREE_AMID_CONTENT if amid_content else PAGES_TO_AGREE, CONSTANT_SHARE * n_pages)
             slot.fillers = [(page, leaf) for page, leaf in slot.fillers if agreeing[leaf.text] < enough]
             linked_chars = sum(leaf.linked_chars for _, leaf in slot.fillers)
@@ -123,8 +130,35 @@ def _clear_template(wrapper: Slot) -> None:
                 slot.fillers = []
 
 
-def _central_slots(wrapper: Slot) -> list[Slot]:
-    """The headlines, and the innermost container that holds most of the varying text without splitting an article."""
+def _content_by_page(wrapper: Slot) -> dict[int, list[Node]]:
+    """A page's own markup says best where its content is. For the other pages the wrapper does, layout by layout."""
+    varying = defaultdict(list)
+    for page, leaf in sorted(wrapper.all_fillers(), key=lambda filler: filler[1].order):
+        varying[page].append(leaf)
+    content = {page: marked for page, leaves in varying.items() if (marked := _marked_content(leaves))}
+    while len(content) < len(varying):
+        for slot in wrapper.descendants():
+            slot.fillers = [(page, leaf) for page, leaf in slot.fillers if page not in content]
+        central = set(_central_slot(wrapper).all_fillers())
+        for page in {page for page, _ in central}:
+            content[page] = [leaf for leaf in varying[page] if leaf.is_headline or (page, leaf) in central]
+    return content
+
+
+def _marked_content(leaves: Sequence[Node]) -> list[Node]:
+    """The ``article`` elements with a headline, or else the longest one, or else the ``main`` element."""
+    sizes = Counter()
+    for leaf in leaves:
+        sizes[leaf.article] += len(leaf.text)
+    least = TEASER_SHARE * sizes.total()
+    substantial = [article for article, size in sizes.most_common() if article and size >= least]
+    articles = {leaf.article for leaf in leaves if leaf.article and leaf.is_headline} or set(substantial[:1])
+    in_articles = [leaf for leaf in leaves if leaf.article in articles or leaf.is_headline and leaf.in_main]
+    return in_articles if articles else [leaf for leaf in leaves if leaf.in_main]
+
+
+def _central_slot(wrapper: Slot) -> Slot:
+    """The innermost container that holds most of the varying text without splitting an article."""
     region = wrapper
     while region.children:
         heaviest = max(region.children, key=_mass)
@@ -135,17 +169,7 @@ def _central_slots(wrapper: Slot) -> list[Slot]:
         if has_own_text or is_one_part or not is_container or _mass(heaviest) < MAIN_REGION_SHARE * _mass(region):
             break
         region = heaviest
-    return [region, *(slot for slot in wrapper.descendants() if slot.tag == "h1")]
-
-
-def _content(varying: Sequence[Node], central: set[Node]) -> Sequence[Node]:
-    """A page's own ``article`` or ``main`` element says best where its content is; otherwise the wrapper says it."""
-    return (
-        [leaf for leaf in varying if leaf.in_article]
-        or [leaf for leaf in varying if leaf.in_main]
-        or [leaf for leaf in varying if leaf in central]
-        or varying
-    )
+    return region
 
 
 def _mass(slot: Slot) -> int:

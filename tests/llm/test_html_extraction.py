@@ -27,6 +27,9 @@ SINGLE_PAGES = {
     "<form><div class=has-sidebar><h1>Title</h1><p>Text <span class=ad>Buy</span>here</div></form>": "Title Text here",
     "<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><p>See <a href=/y>this</a> page": "See this page",
     "<article><table><tr><td>a<td>b<tr><td>c</table><ol><li>d<li>e</ol></article><div>else</div>": "a b c d e",
+    "<article><h1>Title</h1>Text<article>A far longer answer</article></article><article>Next</article>": "Title Text",
+    "<div class=post-header><h1>Title</h1></div><div><p>The whole story</div><article>Ad": "Title The whole story",
+    "<pre>x = 1 <span class=comment># one</span></pre><h2 id=social-life>Life</h2>": "x = 1 # one Life",
     "<div>" * 5000 + "deep": "deep",
     "</div></p>before<a href='never closed": "before",
     "&#" + "9" * 5000 + ";": "�",
@@ -72,6 +75,19 @@ def test_the_template_is_learnt_from_the_other_pages():
     assert main_texts(pages[:1]) != [articles[0]]
 
 
+def test_a_host_may_have_several_layouts():
+    stories = [prose(f"story {number}", 900) for number in range(6)]
+    others = [(f"<table><tr><td>{prose(text, 9)}<td><p>{text}</table>", text) for text in stories]
+    pages, articles = zip(*others, *map(site_page, range(1, 9)))
+    assert main_texts(pages) == list(articles)
+
+
+def test_grids_of_thousands_of_like_cells_are_aligned_cell_by_cell():
+    row = "<div>" + "<div>cell</div>" * 20 + "</div>"
+    grid = f"<div>{row * 20}</div>" * 20
+    assert main_texts([f"{grid}<p>page {number}" for number in range(3)]) == ["page 0", "page 1", "page 2"]
+
+
 def test_copies_do_not_turn_their_article_into_template():
     assert main_texts([f"<p>The one story<script>{number}</script>" for number in range(9)]) == ["The one story"] * 9
 
