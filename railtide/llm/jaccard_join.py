@@ -8,6 +8,7 @@ are cut into tiles, where bitmaps rule out nearly all pairs before sorted arrays
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from railtide.llm.corpus import KEY, keyed, text_or_empty
 from railtide.llm.scratch import stored
 from railtide.llm.shingles import shingle_sets
-from railtide.llm.tiles import similar_in_meetings
+from railtide.llm.tiles import crowded_pairs, similar_in_meetings
 from railtide.operators.components import connected_components
 from railtide.operators.skew import look_up
 
+_WORTH_ANOTHER_TURN = 0.8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -61,18 +64,21 @@ class JaccardJoin:
     def _members_with_components(self) -> DataFrame:
         """Components need only a spanning set of links, which keeps a large group of near copies linear.
 
-        Guests first meet just their meeting's leader, and that connects nearly all that belongs together. The second
-        pass is complete, but leaves out the pairs that are connected already.
+        Guests first meet just their meeting's leader, which connects nearly all that belongs together. That is repeated
+        with new leaders for as long as it thins out crowded meetings. The last pass is complete, but leaves out the
+        pairs that are connected already.
         """
-        meetings = self._meetings()
-        leaders = meetings.where("is_host").groupBy("meeting").agg(F.min("node").alias("leader"))
-        led = stored(look_up(meetings, leaders, "meeting", "inner"))
-        links = self._similar(self._audiences(led))
-        labels = connected_components(links)
-        more_links = self._similar(_unsettled(_labelled(_labelled(led, labels), labels, "leader", "lead")))
-        if not more_links.isEmpty():
-            labels = connected_components(labels.toDF("a", "b").union(more_links.select("a", "b")))
-        return stored(_labelled(self._members(), labels))
+        meetings, labels, crowd = self._meetings(), None, math.inf
+        for turn in count():
+            leader = F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("leader")
+            leaders = meetings.where("is_host").groupBy("meeting").agg(leader)
+            led = stored(look_up(meetings, leaders, "meeting", "inner"))
+            labels = _connected(labels, self._similar(self._audiences(led)))
+            meetings = _unsettled(_labelled(_labelled(led.drop("component"), labels), labels, "leader", "lead"))
+            crowd_before, crowd = crowd, crowded_pairs(meetings, self.tile_side)
+            if not 0 < crowd < _WORTH_ANOTHER_TURN * crowd_before:
+                break
+        return stored(_labelled(self._members(), _connected(labels, self._similar(meetings))))
 
     def _meetings(self) -> DataFrame:
         """A set hosts in its own band. It is a guest there and in the band below, where smaller partners can be."""
@@ -85,7 +91,7 @@ class JaccardJoin:
             )
         )
         attended = shingles.select("*", F.inline(visits)).where("NOT is_host OR index < n_hosted")
-        return attended.select("meeting", "is_host", "node", "size")
+        return attended.select("meeting", "is_host", "node", "size", "index")
 
     def _audiences(self, led: DataFrame) -> DataFrame:
         """One meeting per leader, with the guests of all the meetings it leads."""
@@ -93,7 +99,7 @@ class JaccardJoin:
         hosts = self.sets.where("n_hosted > 0").select(F.col("node").alias("leader"), "node", "size")
         attending = stored(guests.union(hosts).distinct())
         roles = {"meeting": F.col("leader"), "is_host": F.col("node") == F.col("leader"), "component": F.col("node")}
-        return attending.withColumns(roles)
+        return attending.withColumns(roles | {"index": F.lit(0)})
 
     def _similar(self, meetings: DataFrame) -> DataFrame:
         return similar_in_meetings(meetings, self.sets, self.threshold, self.tile_side)
@@ -126,6 +132,13 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
+def _connected(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The components known so far, if any, once further links are added."""
+    if labels is None:
+        return connected_components(links)
+    return labels if links.isEmpty() else connected_components(links.select("a", "b").union(labels))
+
+
 def _labelled(rows: DataFrame, labels: DataFrame, node: str = "node", component: str = "component") -> DataFrame:
     """Add the component of each row's node; a node without links is its own."""
     return rows.join(labels.toDF(node, component), node, "left").withColumn(component, F.coalesce(component, node))
@@ -138,6 +151,7 @@ def _unsettled(meetings: DataFrame) -> DataFrame:
     """
     is_inside = F.col("component") == F.col("lead")
     mixed = meetings.where(~is_inside).select("meeting").distinct()
-    halves = F.when(F.col("is_host"), F.array(is_inside)).when(is_inside, F.lit([False])).otherwise(F.lit([False, True]))
+    as_guest = F.when(is_inside, F.lit([False])).otherwise(F.lit([False, True]))
+    halves = F.when(F.col("is_host"), F.array(is_inside)).otherwise(as_guest)
     split = look_up(meetings, mixed, "meeting", "semi").withColumn("half", F.explode(halves))
-    return stored(split.select(F.xxhash64("meeting", "half").alias("meeting"), "is_host", "node", "size", "component"))
+    return stored(split.withColumn("meeting", F.xxhash64("meeting", "half")).drop("half", "leader", "lead"))

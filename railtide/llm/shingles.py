@@ -30,7 +30,7 @@ from railtide.llm.batches import (
 )
 from railtide.llm.scratch import stored
 
-_BITS_PER_SHINGLE = 4
+_BITS_PER_SHINGLE = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MESSAGES = "block bigint, bucket bigint, residues binary, counts binary"
 _SETS = "node bigint, size bigint, shingles binary, bitmap binary, prefix array<bigint>, n_hosted bigint"
@@ -78,7 +78,7 @@ def hashed_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _codes(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A bucket and a 32-bit residue. Shingles with one code are counted together, which only makes them seem commoner."""
+    """A bucket and a 32-bit residue. Shingles with one code count together, which only makes them seem commoner."""
     high_half = np.uint64(0xFFFFFFFF00000000)
     return (((hashes >> np.uint64(32)) * np.uint64(n_buckets) & high_half) | (hashes & ~high_half)).view(np.int64)
 
@@ -113,7 +113,7 @@ def _answer(reports: pa.RecordBatch) -> pa.RecordBatch:
     totals[order] = np.repeat(sums, np.diff(equal))
     recurring = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(recurring, bounds)
-    answers = [reports["block"], reports["bucket"], packed(residues[recurring], bounds), packed(totals[recurring], bounds)]
+    answers = [reports["block"], reports["bucket"], *(packed(part[recurring], bounds) for part in (residues, totals))]
     return pa.record_batch(answers, names=reports.schema.names).filter(np.diff(bounds) > 0)
 
 

@@ -17,24 +17,38 @@ from railtide.llm.batches import map_batches, map_small_groups, offsets, ranges,
 from railtide.llm.scratch import stored
 from railtide.operators.skew import look_up
 
-# A tile's side holds sets of at most about this many shingles in all, whose bitmaps take as many bytes.
+# A tile's side holds sets of at most about this many shingles in all, whose bitmaps take a byte or two for each.
 _SHINGLES_PER_SIDE = 2**22
 _WORDS_AT_ONCE = 2**20
+_REMEMBERED_MEETINGS = 6
 
 
 def similar_in_meetings(meetings: DataFrame, sets: DataFrame, threshold: Fraction, tile_side: int) -> DataFrame:
     """The similar pairs ``(a, b, jaccard)`` of a host and a guest that are at one meeting but not in one component.
 
-    ``meetings`` has rows of ``(meeting, is_host, node, size, component)``. A meeting of any size is cut into a grid of
-    tiles with about ``tile_side`` hosts and guests at most, and pairs exist only inside a tile until they pass.
+    ``meetings`` has rows of ``(meeting, is_host, node, size, component, index)``, where the index is that of the
+    meeting's shingle in the node's prefix. A meeting of any size is cut into a grid of tiles with about ``tile_side``
+    hosts and guests at most, and pairs exist only inside a tile until they pass. A pair that also shares one of the
+    shingles just before is left to that earlier meeting.
     """
-    seats = _seats(meetings, tile_side).join(sets.select("node", "bitmap").dropna(), "node")
+    none_before = F.col("is_host").cast("long")
+    earlier = (F.coalesce(F.get("prefix", F.col("index") - 1 - i), none_before) for i in range(_REMEMBERED_MEETINGS))
+    seats = _seats(meetings, tile_side).join(sets.select("node", "bitmap", "prefix").dropna(), "node")
+    seats = seats.withColumn("earlier", F.array(*earlier)).drop("prefix", "index")
     candidates = stored(map_small_groups(seats, "tile", partial(_screen, threshold), "a bigint, b bigint").distinct())
     for end in ("a", "b"):
         candidates = candidates.join(sets.select("node", "shingles").dropna().toDF(end, f"{end}_shingles"), end)
     return stored(map_batches(candidates, partial(_verify, threshold), "a bigint, b bigint, jaccard double"))
 
 
+def crowded_pairs(meetings: DataFrame, tile_side: int) -> float:
+    """How many pairs there are at the meetings whose hosts and guests both fill more than a tile."""
+    sides = meetings.groupBy("meeting").agg(F.count_if("is_host").alias("hosts"), F.count("*").alias("everyone"))
+    guests = F.col("everyone") - F.col("hosts")
+    crowded = sides.where(F.least("hosts", guests) > tile_side)
+    return crowded.agg(F.sum(F.col("hosts").cast("double") * guests)).first()[0] or 0.0
+
+
 def _seats(meetings: DataFrame, tile_side: int) -> DataFrame:
     """A host sits in every tile of one row of its meeting's grid, and a guest in every tile of one column."""
     is_host = F.col("is_host")
@@ -47,7 +61,8 @@ def _seats(meetings: DataFrame, tile_side: int) -> DataFrame:
     seated = look_up(meetings, grids.dropna(), "meeting", "inner").withColumn("across", F.explode(across))
     row = F.when(is_host, F.pmod(F.xxhash64("node"), "n_rows")).otherwise(F.col("across"))
     column = F.when(is_host, F.col("across")).otherwise(F.pmod(F.xxhash64("node"), "n_columns"))
-    return seated.select(F.xxhash64("meeting", row, column).alias("tile"), "is_host", "node", "size", "component")
+    tile = F.xxhash64("meeting", row, column).alias("tile")
+    return seated.select(tile, "is_host", "node", "size", "component", "index")
 
 
 def _screen(threshold: Fraction, seats: pa.RecordBatch) -> pa.RecordBatch:
@@ -63,6 +78,7 @@ def _passing_pairs(seats: pa.RecordBatch, width: int, threshold: Fraction) -> np
     tile, node, size, component = (seats[name].to_numpy() for name in ("tile", "node", "size", "component"))
     bitmap_words, bounds = unpacked(seats["bitmap"], np.uint64)
     bitmaps = np.bitwise_xor.reduceat(bitmap_words.reshape(-1, width), bounds[:-1] // width)
+    earlier = seats["earlier"].flatten().to_numpy().reshape(len(seats), -1)
     is_host = seats["is_host"].to_numpy(zero_copy_only=False)
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
     first_guest = np.searchsorted(tile[guests], tile[hosts])
@@ -77,7 +93,9 @@ def _passing_pairs(seats: pa.RecordBatch, width: int, threshold: Fraction) -> np
         a, b = pairs = pairs[:, sizes_fit & (component[pairs[0]] != component[pairs[1]])]
         differing = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64)
         both = size[a] + size[b]
-        passed.append(node[pairs[:, _is_enough((both - differing) // 2, both, threshold)]])
+        a, b = pairs = pairs[:, _is_enough((both - differing) // 2, both, threshold)]
+        have_met = (earlier[a, :, None] == earlier[b, None, :]).any(axis=(1, 2))
+        passed.append(node[pairs[:, ~have_met]])
     return np.hstack(passed)
 
 
