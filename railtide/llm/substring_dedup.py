@@ -20,7 +20,7 @@ from railtide.llm.burrows_wheeler import bounded_common_prefixes, sorted_suffixe
 from railtide.llm.corpus import KEY, keyed, text_or_empty, unkeyed
 from railtide.llm.excerpts import cut_excerpts
 from railtide.llm.scratch import stored
-from railtide.llm.spans import gaps, maximal_runs, span, total_length
+from railtide.llm.spans import SPANS_TYPE, gaps, maximal_runs, span, total_length
 
 _EXCERPT = ["anchor", "digest"]
 _PLACES = "key bigint, tag bigint, copies bigint, start int, length int, anchor bigint, digest bigint, sightings int"
@@ -46,10 +46,8 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 400, shard_byt
     content = text_or_empty("row.text").cast("binary")
     texts = rows.select(*KEY, F.lit(1).cast("long").alias("copies"), content.alias("content"))
     repeats = _repeats(texts, min_length, max(1, min_length * 8 // 25), shard_bytes)
-
-    found = F.collect_set(span(F.col("repeat_start"), F.col("repeat_end")))
-    per_document = stored(repeats.groupBy(*KEY).agg(found.alias("spans")))
-    joined = rows.join(per_document.hint("shuffle_hash"), KEY, "left").withColumn("spans", maximal_runs(F.col("spans")))
+    joined = rows.join(repeats.hint("shuffle_hash"), KEY, "left")
+    joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
     return unkeyed(
         joined,
         n_bytes=F.octet_length(content).cast("long"),
@@ -60,7 +58,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 400, shard_byt
 
 
 def _repeats(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int) -> DataFrame:
-    """The spans covered by repeated windows in texts of ``(key, tag, copies, content)``.
+    """Per key, the maximal ``spans`` covered by repeated windows in texts of ``(key, tag, copies, content)``.
 
     A short passage that countless texts share gives one anchor more excerpts than a shard can hold. Those excerpts are
     treated as texts of their own, with longer anchors that tell them apart. An anchor as long as the window has only
@@ -82,9 +80,10 @@ def _repeats(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int
         crowded = stored(loads.where(F.col("load") > shard_bytes))
         as_texts = excerpts.join(crowded, "anchor", "semi").select(*_EXCERPT, "copies", "content").toDF(*texts.columns)
         finer = _repeats(stored(as_texts), window, window - (window - anchor_length) // 4, shard_bytes)
-        in_excerpts = indexed(excerpts.join(crowded, "anchor", "anti")).union(finer)
-    moved = [(F.col("start") + F.col(name)).alias(name) for name in ("repeat_start", "repeat_end")]
-    return places.join(in_excerpts, _EXCERPT).select(*KEY, *moved)
+        in_excerpts = indexed(excerpts.join(crowded, "anchor", "anti")).union(finer.select(*KEY, F.inline("spans")))
+    in_text = span(F.col("start") + F.col("repeat_start"), F.col("start") + F.col("repeat_end"))
+    gathered = places.join(in_excerpts, _EXCERPT).groupBy(*KEY).agg(F.collect_set(in_text).alias("spans"))
+    return stored(gathered.withColumn("spans", maximal_runs(F.col("spans"))))
 
 
 def _places_in_company(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
