@@ -94,9 +94,9 @@ def _places_in_company(texts: DataFrame, window: int, anchor_length: int) -> Dat
 
 
 def _distinct_excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Each excerpt's bytes, cut from one of its places, with the number of its copies."""
-    one_place = (F.first(name).alias(name) for name in (*KEY, "start", "length"))
-    distinct = places.groupBy(*_EXCERPT).agg(F.sum("copies").alias("copies"), *one_place)
+    """Each excerpt's bytes and number of copies. It is cut from its first place, so a retried task chooses alike."""
+    first_place = F.min(F.struct(*KEY, "start", "length")).alias("first")
+    distinct = places.groupBy(*_EXCERPT).agg(F.sum("copies").alias("copies"), first_place).select("*", "first.*")
     wanted = distinct.groupBy(*KEY).agg(F.collect_list(F.struct(*_EXCERPT, "copies", "start", "length")).alias("cuts"))
 
     def with_content(cut: Column) -> Column:
