@@ -45,11 +45,11 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     runs = _Runs(transform)
     shared = np.full(len(transform) + 1, limit, np.int32)
     shared[[0, -1]] = 0
-    starts, ends = np.array([0]), np.array([len(transform)])
+    starts, ends = np.array([0], np.int32), np.array([len(transform)], np.int32)
     for length in range(limit):
         starts, ends = runs.extended_backwards(starts, ends)
-        is_new = shared[ends] == limit
-        starts, ends = starts[is_new], ends[is_new]
+        is_new = shared.take(ends) == limit
+        starts, ends = starts.compress(is_new), ends.compress(is_new)
         shared[ends] = length
         if not len(ends):
             break
@@ -75,10 +75,10 @@ class _Runs:
 
     def extended_backwards(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given the disjoint intervals of some strings, those of all strings that are one symbol longer in front."""
-        first_runs = self._run_at[starts]
-        owners, runs = ranges(first_runs, self._run_at[ends - 1] - first_runs + 1)
+        first_runs = self._run_at.take(starts)
+        owners, runs = ranges(first_runs, self._run_at.take(ends - 1) - first_runs + 1)
         starts, ends = starts[owners], ends[owners]
         run_start, run_end, previous_end, next_start, last_to_first = self._runs.take(runs, axis=0).T
-        new_starts = (np.maximum(run_start, starts) + last_to_first)[previous_end <= starts]
-        new_ends = (np.minimum(run_end, ends) + last_to_first)[next_start >= ends]
+        new_starts = (np.maximum(run_start, starts) + last_to_first).compress(previous_end <= starts)
+        new_ends = (np.minimum(run_end, ends) + last_to_first).compress(next_start >= ends)
         return np.sort(new_starts), np.sort(new_ends)

@@ -28,7 +28,7 @@ _REPEATS = "anchor bigint, digest bigint, repeat_start int, repeat_end int"
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
 
-def remove_repeated_substrings(docs: DataFrame, min_length: int = 400, shard_bytes: int = 2**19) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, min_length: int = 400, shard_bytes: int = 2**18) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` UTF-8 bytes that also starts anywhere else.
 
     Adds ``n_bytes``, the maximal ``removed_spans``, ``n_removed`` and the remaining ``kept_bytes``, which may begin or
