@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.llm.bpe import Tokenizer, decode_documents, encode_documents
+from railtide.llm.bpe import Tokenizer, encode_documents
 from railtide.llm.corpus import WORD, read_corpus_table, text_or_empty
 from railtide.llm.jaccard_join import jaccard_join
 from railtide.llm.line_dedup import remove_repeated_lines
@@ -31,7 +31,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents that lose nothing stay as they are, even null, empty or repeated ones.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     is_unchanged = F.col("n_removed_lines") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -54,12 +55,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens, and repeated rows are each encoded.
     """
-    tokenizer = Tokenizer.load()
     rows = spread(docs).select("doc_id", "source", "text", F.xxhash64(text_or_empty().cast("binary")).alias("checksum"))
-    encoded = encode_documents(rows, tokenizer, keep=("doc_id", "source", "checksum"))
-    decoded = decode_documents(encoded, tokenizer, keep=encoded.columns)
+    encoded = encode_documents(rows, Tokenizer.load(), keep=("doc_id", "source", "checksum"), round_trip=True)
     is_intact = F.xxhash64("decoded") == F.col("checksum")
-    return decoded.select("doc_id", "source", "token_ids", "n_tokens", is_intact.alias("decodes_to_text"))
+    return encoded.select("doc_id", "source", "token_ids", "n_tokens", is_intact.alias("decodes_to_text"))
 
 
 STAGES = [

@@ -26,7 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_PIECES = 340_000
+# About 100 MB in each worker.
+_CACHED_PIECES = 690_000
 _LONGEST_CACHED_PIECE = 32
 
 
@@ -41,6 +42,7 @@ class Tokenizer:
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self.ranks, self.pattern = dict(ranks), pattern
         self.n_ids = max(ranks.values()) + 1
+        self._splitter = regex.compile(pattern)
 
     @classmethod
     def load(cls, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -51,7 +53,14 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a whole text."""
-        return b"".join(map(self._pieces.__getitem__, regex.findall(self.pattern, text)))
+        return b"".join(map(self._pieces.__getitem__, self._splitter.findall(text, concurrent=False)))
+
+    def decode(self, packed: Sequence[bytes]) -> pa.Array:
+        """The bytes of each row of packed ids; null if it is cut off within an id or has an unknown one."""
+        cut_off = [len(row) % ID_TYPE.itemsize > 0 for row in packed]
+        ids, bounds = unpack([b"" if is_cut_off else row for row, is_cut_off in zip(packed, cut_off)])
+        tokens = self.tokens.take(pa.array(ids, mask=ids >= self.n_ids))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=pa.array(cut_off)), b"")
 
     @cached_property
     def tokens(self) -> pa.Array:
@@ -82,22 +91,28 @@ class _EncodedPieces(dict):
         return packed
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
+) -> DataFrame:
     """Encode every ``text``: one row of the ``keep`` columns, ``token_ids`` and ``n_tokens`` for each input row.
 
-    Nothing is shuffled, and the time for a pre-token grows about linearly with its length. A null or empty text has
-    no tokens, and bytes that are not UTF-8 are read as U+FFFD. Of equally ranked merges the leftmost comes first.
-    Repeated rows and null ids stay as they are, an empty table stays empty, and other columns are ignored.
+    Nothing is shuffled, and the time for a pre-token grows about linearly with its length. With ``round_trip``, the
+    same pass also decodes the ids again, into the bytes ``decoded``.
+
+    A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Of equally ranked merges the
+    leftmost comes first. Repeated rows and null ids stay, an empty table stays empty, and other columns are ignored.
     """
     shared = one_per_worker(docs.sparkSession, tokenizer)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        packed = pa.array(map(shared().encode, batch["text"].to_pylist()), pa.binary())
-        return pa.record_batch({"kept": batch["kept"], "token_ids": packed})
+        packed = list(map(shared().encode, batch["text"].to_pylist()))
+        decoded = shared().decode(packed) if round_trip else pa.nulls(len(packed), pa.binary())
+        return pa.record_batch({"kept": batch["kept"], "token_ids": pa.array(packed, pa.binary()), "decoded": decoded})
 
     texts = docs.select(F.struct(*keep).alias("kept"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    encoded = map_batches(texts, encode, f"{texts.select('kept').schema.toDDL()}, token_ids binary")
-    return encoded.select("kept.*", "token_ids", token_count("token_ids").alias("n_tokens"))
+    encoded = map_batches(texts, encode, f"{texts.select('kept').schema.toDDL()}, token_ids binary, decoded binary")
+    n_tokens = token_count("token_ids").alias("n_tokens")
+    return encoded.select("kept.*", "token_ids", n_tokens, *(["decoded"] if round_trip else []))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -108,12 +123,7 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer, keep: Sequence[st
     shared = one_per_worker(encoded.sparkSession, tokenizer)
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        packed = batch["token_ids"].to_pylist()
-        cut_off = [len(row) % ID_TYPE.itemsize > 0 for row in packed]
-        ids, bounds = unpack([b"" if is_cut_off else row for row, is_cut_off in zip(packed, cut_off)])
-        tokens = shared().tokens.take(pa.array(ids, mask=ids >= shared().n_ids))
-        rows = pa.ListArray.from_arrays(bounds, tokens, mask=pa.array(cut_off))
-        return pa.record_batch({"kept": batch["kept"], "decoded": pc.binary_join(rows, b"")})
+        return pa.record_batch({"kept": batch["kept"], "decoded": shared().decode(batch["token_ids"].to_pylist())})
 
     ids = encoded.select(F.struct(*keep).alias("kept"), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
     decoded = map_batches(ids, decode, f"{ids.select('kept').schema.toDDL()}, decoded binary")

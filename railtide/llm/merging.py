@@ -3,8 +3,7 @@
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
-_WORD_SHIFT = 8
-_WORD_MASK = 2**_WORD_SHIFT - 1
+_WORD_BITS = 240
 
 
 class RankQueue:
@@ -12,38 +11,39 @@ class RankQueue:
 
     Each rank has a bucket of positions. A bit per rank says that its bucket is occupied, and a summary bit per word
     of those says that the word is not zero. Two find-first-set steps therefore reach the lowest waiting rank,
-    however many positions wait.
+    however many positions wait. Lower ranks have higher bits, which makes ``bit_length`` that step.
     """
 
-    __slots__ = ("_buckets", "_summary", "_words")
+    __slots__ = ("_buckets", "_places", "_summary", "_words")
 
     def __init__(self, n_ranks: int):
-        self._buckets: list[list[int]] = [[] for _ in range(n_ranks)]
-        self._words = [0] * ((n_ranks >> _WORD_SHIFT) + 1)
-        self._summary = 0
+        n_words = n_ranks // _WORD_BITS + 1
+        masks = [1 << bit for bit in range(max(_WORD_BITS, n_words))]
+        self._words, self._summary = [0] * n_words, 0
+        self._places = [[None] * _WORD_BITS for _ in range(n_words)]
+        self._buckets = []
+        for rank in range(n_ranks):
+            word, bit = divmod(n_ranks - 1 - rank, _WORD_BITS)
+            self._buckets.append(([], rank, word, masks[bit], masks[word]))
+            self._places[word][bit] = self._buckets[rank]
 
     def push(self, rank: int, position: int) -> None:
         """Add a position, which is allowed while the queue is being drained."""
-        bucket = self._buckets[rank]
-        if not bucket:
-            word = rank >> _WORD_SHIFT
-            self._words[word] |= 1 << (rank & _WORD_MASK)
-            self._summary |= 1 << word
-        heappush(bucket, position)
+        positions, _, word, bit_mask, word_mask = self._buckets[rank]
+        self._words[word] |= bit_mask
+        self._summary |= word_mask
+        heappush(positions, position)
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out ``(rank, position)`` until nothing is left."""
-        buckets, words = self._buckets, self._words
-        while summary := self._summary:
-            word = (summary & -summary).bit_length() - 1
-            bits = words[word]
-            rank = (word << _WORD_SHIFT) + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                words[word] = bits = bits & (bits - 1)
-                if not bits:
-                    self._summary = summary & (summary - 1)
+        places, words = self._places, self._words
+        while (word := self._summary.bit_length() - 1) >= 0:
+            positions, rank, _, bit_mask, word_mask = places[word][words[word].bit_length() - 1]
+            position = heappop(positions)
+            if not positions:
+                words[word] = others = words[word] ^ bit_mask
+                if not others:
+                    self._summary ^= word_mask
             yield rank, position
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtide.llm.bpe import Tokenizer, decode_documents, encode_documents
+from railtide.llm.bpe import Tokenizer, encode_documents
 from railtide.llm.corpus import read_corpus_table
 from railtide.llm.html_extraction import extract_main_text
 from railtide.llm.jaccard_join import jaccard_join
@@ -29,7 +29,7 @@ def substring_removals(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, no document more than twice. By name, null last, sources weigh 3, 1, 2, 3, ..."""
+    """150% of the corpus, no document more than twice. By name, null last, the sources weigh 3, 1, 2 and so again."""
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % 3
     return mix_sources(docs, weights=F.lit([3, 1, 2])[turn], budget=1.5, max_repeats=2)
 
@@ -45,7 +45,7 @@ def near_duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each document's quality given its text and its site. Lacking a URL, its source is the host, its language the path."""
+    """Each document's quality given its text and site. Lacking a URL, its source is the host, its language the path."""
     labels = read_corpus_table(spark, tables, "labels")
     return classify_quality(_documents(spark, tables), labels, host="source", path="lang")
 
@@ -81,10 +81,9 @@ def section_token_counts(spark: SparkSession, tables: Tables, rank_file: str | N
 
 def bpe_round_trip(spark: SparkSession, tables: Tables, rank_file: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.load(rank_file)
-    encoded = encode_documents(_documents(spark, tables), tokenizer).withColumn("ids_sha256", F.sha2("token_ids", 256))
-    keep = ("doc_id", "n_tokens", "ids_sha256")
-    return decode_documents(encoded, tokenizer, keep).select(*keep, F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_documents(_documents(spark, tables), Tokenizer.load(rank_file), round_trip=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def _documents(spark: SparkSession, tables: Tables) -> DataFrame:
