@@ -142,28 +142,28 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _word_windows(all_words: Column) -> Column:
-    """Every run of ``REPEAT_WINDOW`` words, by joining runs of 1, 2 and 4; a slice per word would be quadratic."""
+    """A 64-bit hash of every run of ``REPEAT_WINDOW`` words, by doubling; a slice per word would be quadratic."""
 
     def doubled(length: int, runs: Column) -> Column:
-        return F.zip_with(runs, F.slice(runs, length + 1, F.size(runs)), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.zip_with(runs, F.slice(runs, length + 1, F.size(runs)), lambda a, b: F.xxhash64(a, b))
 
-    windows = all_words
+    windows = F.transform(all_words, lambda word: F.xxhash64(word))
     for step in range(REPEAT_WINDOW.bit_length() - 1):
         windows = once(windows, partial(doubled, 2**step))
-    return F.array_compact(windows)
+    return F.slice(windows, 1, F.greatest(F.size(all_words) - REPEAT_WINDOW + 1, F.lit(0)))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
-    def repeated_starts(by_text: Column) -> Column:
+    def repeated_starts(by_hash: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
-            return window["text"].isin(F.get(by_text, index - 1)["text"], F.get(by_text, index + 1)["text"])
+            return window["hash"].isin(F.get(by_hash, index - 1)["hash"], F.get(by_hash, index + 1)["hash"])
 
-        return F.sort_array(F.filter(by_text, has_twin)["start"])
+        return F.sort_array(F.filter(by_hash, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda start, i: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, i - 1)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    by_text = F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
+    by_hash = F.sort_array(F.transform(windows, lambda code, start: F.struct(code.alias("hash"), start.alias("start"))))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(once(once(by_text, repeated_starts), covered))
+    return F.when(all_differ, 0).otherwise(once(once(by_hash, repeated_starts), covered))
