@@ -86,7 +86,9 @@ def mix_sources(
     blocks = shares.repartition("shard").select("shard", "source_index", F.explode(numbers).alias("block"))
     uses = _streams(sizes, seed).withColumn("block", floor_div(F.col("start"), block_words))
     draw = F.xxhash64(F.lit(seed), "source_index", "start").alias("draw")
-    placements = stored(uses.join(blocks, ["source_index", "block"]).select(*KEY, "row_id", "shard", draw))
+    # The blocks grow out of a single row, so Spark would take them for few enough to broadcast.
+    placed = uses.join(blocks.hint("merge"), ["source_index", "block"])
+    placements = stored(placed.select(*KEY, "row_id", "shard", draw))
     return Mix(rows, sizes, placements, n_shards)
 
 
