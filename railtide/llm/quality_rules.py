@@ -105,16 +105,16 @@ def text_counts(text: Column | str = "text") -> Column:
     whole = text_or_empty(text)
 
     def counted(parts: Column) -> Column:
-        all_words, lines = parts["words"], parts["lines"]
+        all_words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         counts = {
             "n_words": F.size(all_words),
             "word_chars": F.length(F.array_join(all_words, "")),
-            "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(marks, F.lit(r"[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": once(_word_windows(all_words), _words_in_repeated_windows),
             "n_stop_words": F.size(F.filter(all_words, lambda word: word.isin(_stop_word_spellings()))),
-            "n_non_letters": F.regexp_count(whole, F.lit(r"[^\x20\x09-\x0D\p{L}\p{M}]")),
-            "n_capital_runs": F.regexp_count(whole, F.lit(r"\p{Lu}\p{Lu}+")),
+            "n_non_letters": F.regexp_count(marks, F.lit(r"[^\x20\x09-\x0D\p{L}\p{M}]")),
+            "n_capital_runs": F.regexp_count(marks, F.lit(r"\p{Lu}\p{Lu}+")),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"•◦▪-*"))),
             "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
@@ -122,7 +122,9 @@ def text_counts(text: Column | str = "text") -> Column:
         return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
 
     lines_with_words = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-    return once(F.struct(words(text).alias("words"), lines_with_words.alias("lines")), counted)
+    # No count of characters concerns a to z, so one pass removes most of the text for all of them.
+    marks = F.regexp_replace(whole, "[a-z ]+", " ")
+    return once(F.struct(words(text).alias("words"), lines_with_words.alias("lines"), marks.alias("marks")), counted)
 
 
 def _failed_rules(docs: DataFrame, rules: Sequence[Rule], counts: Column) -> Column:
@@ -147,7 +149,7 @@ def _word_windows(all_words: Column) -> Column:
     def doubled(length: int, runs: Column) -> Column:
         return F.zip_with(runs, F.slice(runs, length + 1, F.size(runs)), lambda a, b: F.xxhash64(a, b))
 
-    windows = F.transform(all_words, lambda word: F.xxhash64(word))
+    windows = all_words
     for step in range(REPEAT_WINDOW.bit_length() - 1):
         windows = once(windows, partial(doubled, 2**step))
     return F.slice(windows, 1, F.greatest(F.size(all_words) - REPEAT_WINDOW + 1, F.lit(0)))
