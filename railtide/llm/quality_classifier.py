@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from railtide.functions.basics import once, total
 from railtide.functions.draws import DEFAULT_SEED
 from railtide.llm.quality_rules import text_counts
+from railtide.llm.sampling import bounded_sample
 from railtide.llm.scratch import stored
 from railtide.operators.skew import look_up
 
@@ -101,7 +102,7 @@ def _features(counts: Column) -> Column:
 def _fit_log_odds(rows: DataFrame, max_rows: int, seed: int) -> Column:
     """The fitted log odds as an expression on ``features``."""
     labelled = rows.where(F.col("label").isNotNull() & F.col("features").isNotNull())
-    chosen = labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id", "features")).limit(max_rows)
+    chosen = bounded_sample(labelled, max_rows, seed, "doc_id", "features")
     sample = stored(chosen.select("features", F.round("label").alias("label")))
     size, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if good in (0, size):
