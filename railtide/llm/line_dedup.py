@@ -20,7 +20,7 @@ from railtide.operators.skew import look_up
 _LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from each ``text`` the runs of ``min_lines`` or more lines that also start at an earlier place.
 
     Places are ordered by ``doc_id``, null last, and then by line; the first copy stays, and copies may overlap or lie

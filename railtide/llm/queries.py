@@ -58,7 +58,7 @@ def rule_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each document's text without the runs of two or more lines that occurred earlier, and where those were."""
+    """Each document's text without the lines that occurred earlier, singly or in runs, and where those were."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, tables, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_lines", "removed_runs")
 
