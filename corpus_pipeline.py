@@ -27,12 +27,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, drop the documents that lose all their words, and update ``n_chars``.
+    """Delete every later copy of a line, drop the documents that lose all their words, and update ``n_chars``.
 
     Documents that lose nothing stay as they are, even null, empty or repeated ones.
     """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", other_columns), min_lines=1)
     is_unchanged = F.col("n_removed_lines") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -44,6 +44,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, tokenize
     assert all(row["decodes_to_text"] for row in results[4])
 
 
+def test_single_repeated_lines_are_tokenized_in_their_first_document_only(spark, tmp_path, tokenizer):
+    passage, footer = prose("passage", 60), prose("footer", 8)
+    own = {number: (prose(f"{number} above", 60), prose(f"{number} below", 60)) for number in range(4)}
+    rows = [(number, f"{above}\n{passage}\n{below}\n{footer}", "en", "a") for number, (above, below) in own.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = {row["doc_id"]: row["token_ids"] for row in rows_of(corpus_pipeline.run(spark, str(tmp_path)))}
+    texts = {number: "\n".join(lines) for number, lines in own.items()} | {0: rows[0][1]}
+    assert encoded == {number: tokenizer.encode(text) for number, text in texts.items()}
+
+
 def test_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
