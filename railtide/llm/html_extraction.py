@@ -1,12 +1,13 @@
 """Extracting the main text of web pages by comparing pages of the same host.
 
-Pages are shuffled once, by host. A task takes them in *cohorts* of a few dozen, induces a wrapper from all pages of a
-cohort and reads those pages through it (``wrappers``). Every page is parsed once and takes part in an alignment.
+A first pass finds the texts that are constant on their path of labels over a whole host, shuffling only hashes.
+Then pages are shuffled once, by host. A task takes them in *cohorts* of a few dozen, induces a wrapper from all pages
+of a cohort and reads those pages through it (``wrappers``), leaving out the host's constants as well as the cohort's.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,16 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from railtide.llm.batches import in_small_batches
+from railtide.llm.batches import in_small_batches, map_batches
 from railtide.llm.corpus import text_or_empty
+from railtide.llm.scratch import stored
 from railtide.llm.urls import host_of
-from railtide.llm.wrappers import main_texts
+from railtide.llm.wrappers import CONSTANT_SHARE, PAGES_TO_AGREE, PAGES_TO_AGREE_AMID_CONTENT, ParsedPage, aligned_texts
+from railtide.operators.skew import look_up
+from railtide.sources.tables import spread
 
 # At most this many hosts are large enough to be split, which bounds the table of them that is broadcast.
 _MAX_SPLIT_HOSTS = 200_000
 _COHORTS_PER_PART = 2
 _COHORT_CHARS = 2**21
 _OUTPUT_CHARS = 2**20
+_PLACES = pa.schema([*((name, pa.int64()) for name in "site part shown path text".split()), ("in_article", pa.bool_())])
 _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
 
@@ -46,33 +51,72 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
     lot = F.xxhash64("page_id", "url", "html")
     part = F.xxhash64(F.coalesce("site", "lot"), F.pmod("lot", "n_parts"))
     dealt = rows.join(F.broadcast(large), "site", "left").withColumn("lot", lot).withColumn("part", part)
-    ordered = dealt.drop("site", "n_parts").repartition("part").sortWithinPartitions("part", "lot")
+    together = dealt.drop("site", "n_parts").unionByName(_constants_by_part(dealt), allowMissingColumns=True)
+    ordered = together.repartition("part").sortWithinPartitions("part", F.asc_nulls_first("lot"))
     texts = in_small_batches(ordered).mapInArrow(partial(_extract, cohort_size), from_arrow_schema(_TEXTS))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _constants_by_part(dealt: DataFrame) -> DataFrame:
+    """``(part, constants)``: the hashes of those texts in a part on which enough pages of its whole host agree."""
+    hosted = spread(dealt.where("site IS NOT NULL").select("site", "part", "html"))
+    places = stored(map_batches(hosted, _places, from_arrow_schema(_PLACES).toDDL()))
+    n_pages = F.count_distinct("shown")
+    counts = n_pages.alias("agreeing"), F.max("in_article").alias("in_article")
+    places = places.withColumns({"slot": F.xxhash64("site", "path"), "filling": F.xxhash64("site", "text")})
+    fillings = stored(places.groupBy("slot", "filling").agg(*counts))
+    rarest = fillings.groupBy("slot").agg(F.min("agreeing").alias("rarest"))
+    slots = places.groupBy("slot").agg((CONSTANT_SHARE * n_pages).alias("most")).join(rarest, "slot")
+
+    amid_content = F.col("in_article") | (F.col("rarest") < F.col("most"))
+    enough = F.greatest(F.when(amid_content, PAGES_TO_AGREE_AMID_CONTENT).otherwise(PAGES_TO_AGREE), "most")
+    candidates = look_up(fillings.where(F.col("agreeing") >= PAGES_TO_AGREE), slots, "slot", "inner")
+    constants = stored(candidates.where(F.col("agreeing") >= enough).select("filling"))
+    found = look_up(places, constants, "filling", "inner")
+    return stored(found.groupBy("part").agg(F.collect_set("text").alias("constants")))
+
+
+def _places(batch: pa.RecordBatch) -> pa.RecordBatch:
+    rows = set()
+    for row in batch.to_pylist():
+        page = ParsedPage(row["html"])
+        owner = row["site"], row["part"], page.shown
+        rows.update((*owner, path, text, leaf.article is not None) for path, text, leaf in page.places())
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_PLACES)))
+
+
 def _extract(cohort_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages, done, n_chars = (page for batch in batches for page in batch.to_pylist()), [], 0
-    for _, part in groupby(pages, itemgetter("part")):
-        for cohort in _cohorts(part, cohort_size):
-            for page, text in zip(cohort, main_texts([page.pop("html") for page in cohort])):
-                done.append(page | {"text": text})
-                n_chars += len(text) + 100
-            if n_chars > _OUTPUT_CHARS:
-                yield pa.RecordBatch.from_pylist(done, _TEXTS)
-                done, n_chars = [], 0
+    """A part's row of constants, if it has one, comes before its pages."""
+    rows, done, n_chars = (row for batch in batches for row in batch.to_pylist()), [], 0
+    for _, part in groupby(rows, itemgetter("part")):
+        first = next(part)
+        constants = set(first["constants"] or ())
+        for cohort in _cohorts(part if constants else chain([first], part), cohort_size):
+            for (_, copies), text in zip(cohort, aligned_texts([page for page, _ in cohort], constants)):
+                for row in copies:
+                    done.append(row | {"text": text})
+                    n_chars += len(text) + 100
+                    if n_chars > _OUTPUT_CHARS:
+                        yield pa.RecordBatch.from_pylist(done, _TEXTS)
+                        done, n_chars = [], 0
     yield pa.RecordBatch.from_pylist(done, _TEXTS)
 
 
-def _cohorts(pages: Iterable[dict], cohort_size: int) -> Iterator[list[dict]]:
-    """Hand out half of the waiting pages whenever two cohorts' worth wait, so that the last cohort is not tiny."""
-    waiting, n_chars = [], 0
-    for page in pages:
-        waiting.append(page)
-        n_chars += len(page["html"])
-        if len(waiting) >= 2 * cohort_size or n_chars > 2 * _COHORT_CHARS and len(waiting) > 1:
-            half = len(waiting) // 2
-            yield waiting[:half]
-            waiting = waiting[half:]
-            n_chars = sum(len(page["html"]) for page in waiting)
-    yield waiting
+def _cohorts(rows: Iterable[dict], cohort_size: int) -> Iterator[list[tuple[ParsedPage, list[dict]]]]:
+    """Hand out half of the waiting pages whenever two cohorts' worth wait, so that the last cohort is not tiny.
+
+    Each distinct page comes with the rows that show it. Only its parsed tree counts as its size, and however large
+    the trees are, both halves have enough pages to agree on a constant.
+    """
+    waiting, size = {}, 0
+    for row in rows:
+        page = ParsedPage(row.pop("html"))
+        if page.shown not in waiting:
+            waiting[page.shown] = page, []
+            size += page.size
+        waiting[page.shown][1].append(row)
+        half = len(waiting) // 2
+        if half >= PAGES_TO_AGREE_AMID_CONTENT and (half >= cohort_size or size > 2 * _COHORT_CHARS):
+            yield [waiting.pop(shown) for shown in list(waiting)[:half]]
+            size = sum(page.size for page, _ in waiting.values())
+    yield list(waiting.values())

@@ -5,9 +5,11 @@ being inserted as in partial tree alignment (Zhai and Liu, 2005). Text that stay
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
 
+from xxhash import xxh3_64_intdigest
+
 from railtide.llm.dom import HEADINGS, PROSE_TAGS, Node, parse
 
 CONSTANT_SHARE = 0.8
@@ -19,6 +21,8 @@ MAIN_REGION_SHARE = 0.6
 TEASER_SHARE = 0.2
 # More siblings than this are a list of records, whose items are aligned by their tag alone.
 _MAX_SIBLINGS = 32
+# What a slot or a leaf counts towards the size of a tree, besides its text.
+_NODE_CHARS = 50
 
 
 @dataclass(slots=True, eq=False)
@@ -50,24 +54,47 @@ class Slot:
         return found
 
 
+class ParsedPage:
+    """A page's ``layout``, the ``size`` of that in characters, and a hash of the text ``shown``, which copies share."""
+
+    def __init__(self, html: str):
+        root = parse(html)
+        leaves = list(_leaves(root))
+        self.shown = _hashed("\n".join(leaf.text for leaf in leaves))
+        self.layout = _layout([root], "html", self.shown)
+        labels = [slot.label for slot in self.layout.descendants()]
+        self.size = sum(len(text) + _NODE_CHARS for text in (*labels, *(leaf.text for leaf in leaves)))
+
+    def places(self) -> Iterator[tuple[int, int, Node]]:
+        """For each leaf: a hash of the labels on the path to its slot, one of that path and its text, and the leaf."""
+        paths = [(0, self.layout)]
+        for path, slot in paths:
+            paths.extend((_hashed(child.label, path), child) for child in slot.children)
+            for _, leaf in slot.fillers:
+                yield path, _hashed(leaf.text, path), leaf
+
+
 def main_texts(pages: Sequence[str]) -> list[str]:
-    """The content blocks of each of one site's pages, in page order and joined by a space.
+    """The content blocks of each of one site's pages, in page order and joined by a space."""
+    return aligned_texts([ParsedPage(html) for html in pages])
+
+
+def aligned_texts(pages: Sequence[ParsedPage], constants: Container[int] = ()) -> list[str]:
+    """Like ``main_texts``, using up the layouts. ``constants`` are the text hashes of places known to be template.
 
     Pages that show the same text count once, so that copies do not make their own article look constant.
     """
-    wrapper, numbers, page_numbers = Slot("html", "html", [], []), {}, []
-    for html in pages:
-        layout = _layout([parse(html)], "html", len(numbers))
-        shown = tuple(leaf.text for _, leaf in layout.all_fillers())
-        if shown not in numbers:
-            numbers[shown] = len(numbers)
-            _absorb(wrapper, layout, {})
-        page_numbers.append(numbers[shown])
-
-    _clear_template(wrapper)
+    wrapper, seen, known = Slot("html", "html", [], []), set(), set()
+    for page in pages:
+        if page.shown not in seen:
+            seen.add(page.shown)
+            if constants:
+                known.update(leaf for _, text, leaf in page.places() if text in constants)
+            _absorb(wrapper, page.layout, {})
+
+    _clear_template(wrapper, known)
     content = _content_by_page(wrapper)
-    texts = [" ".join(leaf.text for leaf in content.get(number, ())) for number in range(len(numbers))]
-    return [texts[number] for number in page_numbers]
+    return [" ".join(leaf.text for leaf in content.get(page.shown, ())) for page in pages]
 
 
 def matching_size(a: Slot, b: Slot, tables: dict) -> int:
@@ -87,6 +114,20 @@ def matching_size(a: Slot, b: Slot, tables: dict) -> int:
     return tables[a.shape, b.shape][-1][-1] + 1
 
 
+def _hashed(text: str, seed: int = 0) -> int:
+    """A hash that fits Spark's signed 64-bit integers."""
+    return xxh3_64_intdigest(f"{seed} {text}".encode(errors="surrogatepass")) - 2**63
+
+
+def _leaves(root: Node) -> Iterator[Node]:
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        waiting.extend(reversed(node.children))
+        if node.text:
+            yield node
+
+
 def _layout(nodes: Sequence[Node], label: str, page: int) -> Slot:
     """One slot for nodes that repeat, such as paragraphs, so that long and short articles have the same layout."""
     children = [child for node in nodes for child in node.children]
@@ -116,7 +157,7 @@ def _absorb(slot: Slot, layout: Slot, tables: dict) -> None:
     slot.set_children(own + new + merged[::-1])
 
 
-def _clear_template(wrapper: Slot) -> None:
+def _clear_template(wrapper: Slot, known: Container[Node]) -> None:
     """Take out constant texts, and slots filled mostly with links, which are menus however much they vary."""
     for parent in wrapper.descendants():
         for slot in (child for child in parent.children if child.fillers):
@@ -124,7 +165,8 @@ def _clear_template(wrapper: Slot) -> None:
             agreeing = Counter(text for _, text in {(page, leaf.text) for page, leaf in slot.fillers})
             amid_content = slot.fillers[0][1].article or min(agreeing.values()) < CONSTANT_SHARE * n_pages
             enough = max(PAGES_TO_AGREE_AMID_CONTENT if amid_content else PAGES_TO_AGREE, CONSTANT_SHARE * n_pages)
-            slot.fillers = [(page, leaf) for page, leaf in slot.fillers if agreeing[leaf.text] < enough]
+            varying = ((page, leaf) for page, leaf in slot.fillers if agreeing[leaf.text] < enough)
+            slot.fillers = [(page, leaf) for page, leaf in varying if leaf not in known]
             linked_chars = sum(leaf.linked_chars for _, leaf in slot.fillers)
             if parent.tag not in HEADINGS and linked_chars > MAX_LINK_SHARE * _mass(slot):
                 slot.fillers = []

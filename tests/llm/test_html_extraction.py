@@ -107,6 +107,30 @@ def test_odd_rows_and_a_hot_host(spark):
     assert rows_of(extract_main_text(frame(spark, [], PAGES))) == []
 
 
+def test_the_template_goes_however_large_the_pages(spark):
+    script, rows, articles = f"<script>{'x' * 900_000}</script>", [], {}
+    for number in range(1, 13):
+        html, article = site_page(number)
+        long_word = f"{number:02}" * 450_000
+        rows.append((number, "http://scripts.example", script + html))
+        rows.append((-number, "http://essays.example", html.replace("<p>Thank you", f"<p>{long_word}<p>Thank you")))
+        articles |= {number: article, -number: f"{article} {long_word}"}
+    result = rows_of(extract_main_text(frame(spark, [dict(zip(PAGES.names, row)) for row in rows], PAGES)))
+    assert sorted(row["page_id"] for row in result if row["text"] == articles[row["page_id"]]) == sorted(articles)
+
+
+def test_a_rare_layout_is_learnt_across_cohorts_but_not_across_hosts_or_from_copies(spark):
+    def page(number: int, host: str, story: str, is_rare: bool) -> dict:
+        notice = "<blockquote>Prices may change.</blockquote>" * is_rare
+        return {"page_id": number, "url": f"http://{host}.example", "html": f"<article><p>{story}</p>{notice}"}
+
+    pages = [page(number, "large", prose(number, 20), number < 5) for number in range(200)]
+    pages += [page(number, "copies", "The one story.", True) for number in range(200, 230)]
+    texts = {row["page_id"]: row["text"] for row in rows_of(extract_main_text(frame(spark, pages, PAGES), 5))}
+    assert [texts[number] for number in range(200)] == [prose(number, 20) for number in range(200)]
+    assert {texts[number] for number in range(200, 230)} == {"The one story. Prices may change."}
+
+
 def test_the_sample_pages(spark, sample):
     expected = []
     for page in LoadedTables(sample)["pages"]:
