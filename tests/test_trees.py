@@ -1,9 +1,11 @@
 """What the tree members are fitted on, and what is saved of them."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 from unittest.mock import patch
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from railtide.models.trees import fit_trees
 from railtide.plans.prediction import jobs
 from railtide.sources.schemas import JOURNEY_COLUMNS, LABEL
 from railtide.sources.store import Store
-from tests.support import executed_plan, rows_of, write_tables
+from railtide.sources.workspace import CACHE_BYTES_SETTING, cache_room
+from tests.support import assert_same_rows, configured, executed_plan, rows_of, write_tables
 
 JOURNEY = dict(zip(JOURNEY_COLUMNS, (50.0, 8, 0, 1, 1)))
 
@@ -41,3 +44,40 @@ def test_the_estimator_gets_every_row_of_a_large_set_and_equal_rows_are_spread(s
     sizes = [size for _, size in fit.call_args.args[1].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 120_000 and max(sizes) < 30_000
     assert "Exchange" not in executed_plan(member.predict(examples))
+
+
+@pytest.fixture
+def fits_under_way():
+    """For each fit that starts, how many are then running."""
+    running, counts, fit = set(), [], Pipeline._fit
+
+    def counted(pipeline, rows):
+        running.add(pipeline.uid)
+        counts.append(len(running))
+        try:
+            return fit(pipeline, rows)
+        finally:
+            running.remove(pipeline.uid)
+
+    with patch.object(Pipeline, "_fit", counted):
+        yield counts
+
+
+def test_runs_without_room_for_each_other_take_turns_and_give_the_same_results(spark, tiny, fits_under_way):
+    with configured(spark, {CACHE_BYTES_SETTING: "1"}):
+        in_turns = rows_of(jobs.repeated_training(spark, tiny, runs=2))
+    assert fits_under_way == [1] * 4
+    assert_same_rows(rows_of(jobs.repeated_training(spark, tiny, runs=2)), in_turns)
+
+
+def test_a_failure_frees_its_room_and_small_claims_share_it(spark):
+    with pytest.raises(MemoryError), cache_room(spark, 2**60):
+        raise MemoryError("made up for the test")
+    both_inside = Barrier(2, timeout=30)
+
+    def meet(claim):
+        with cache_room(spark, claim):
+            return both_inside.wait()
+
+    with ThreadPoolExecutor(2) as threads:
+        assert sorted(threads.map(meet, [1000, 1000])) == [0, 1]
