@@ -81,3 +81,9 @@ def test_a_failure_frees_its_room_and_small_claims_share_it(spark):
 
     with ThreadPoolExecutor(2) as threads:
         assert sorted(threads.map(meet, [1000, 1000])) == [0, 1]
+
+
+def test_months_without_room_for_each_other_take_turns(spark, tiny, fits_under_way):
+    with configured(spark, {CACHE_BYTES_SETTING: "1"}):
+        months = jobs.history_backtest(spark, tiny).select("month_start").distinct().count()
+    assert months > 1 and fits_under_way == [1] * 2 * months
