@@ -87,3 +87,27 @@ def test_months_without_room_for_each_other_take_turns(spark, tiny, fits_under_w
     with configured(spark, {CACHE_BYTES_SETTING: "1"}):
         months = jobs.history_backtest(spark, tiny).select("month_start").distinct().count()
     assert months > 1 and fits_under_way == [1] * 2 * months
+
+
+def rows_by_task(spark, name, size):
+    values = {column: F.lit(value) for column, value in (JOURNEY | {LABEL: 1.0}).items()}
+    with patch.object(Pipeline, "_fit") as fit:
+        fit_trees(name, split_examples(spark.range(size).toDF("row_id").withColumns(values)), seed=1)
+    return [rows for _, rows in fit.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_forest_on_millions_of_rows_gets_more_tasks_and_not_larger_ones(spark):
+    sizes = rows_by_task(spark, "rf", 4_200_000)
+    assert sum(sizes) == 4_200_000 and max(sizes) < 255_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.refresh_and_retrain,
+    ],
+)
+def test_a_job_fits_its_forest_without_caching_a_node_per_row_and_tree(spark, tiny, job):
+    with patch.object(RandomForestRegressor, "_fit", autospec=True, side_effect=RandomForestRegressor._fit) as fit:
+        job(spark, tiny)
+    assert {call.args[0].getCacheNodeIds() for call in fit.call_args_list} == {False}
