@@ -15,6 +15,7 @@ from railtide.plans.prediction import jobs
 from railtide.sources.schemas import JOURNEY_COLUMNS, LABEL
 from railtide.sources.store import Store
 from railtide.sources.workspace import CACHE_BYTES_SETTING, cache_room
+from railtide.streaming import jobs as streams
 from tests.support import assert_same_rows, configured, executed_plan, rows_of, write_tables
 
 JOURNEY = dict(zip(JOURNEY_COLUMNS, (50.0, 8, 0, 1, 1)))
@@ -105,6 +106,7 @@ def test_a_forest_on_millions_of_rows_gets_more_tasks_and_not_larger_ones(spark)
     "job",
     [
         jobs.refresh_and_retrain,
+        streams.stream_model_refresh,
     ],
 )
 def test_a_job_fits_its_forest_without_caching_a_node_per_row_and_tree(spark, tiny, job):
