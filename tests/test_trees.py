@@ -113,3 +113,9 @@ def test_a_job_fits_its_forest_without_caching_a_node_per_row_and_tree(spark, ti
     with patch.object(RandomForestRegressor, "_fit", autospec=True, side_effect=RandomForestRegressor._fit) as fit:
         job(spark, tiny)
     assert {call.args[0].getCacheNodeIds() for call in fit.call_args_list} == {False}
+
+
+def test_members_without_room_for_each_other_take_turns(spark, tiny, fits_under_way):
+    with configured(spark, {CACHE_BYTES_SETTING: "1"}):
+        jobs.collect_and_train(spark, tiny)
+    assert fits_under_way == [1, 1]
