@@ -111,6 +111,7 @@ def test_a_forest_on_millions_of_rows_gets_more_tasks_and_not_larger_ones(spark)
         jobs.random_forest_model,
         streams.stream_departure_scoring,
         jobs.train_ensemble,
+        jobs.score_journeys,
     ],
 )
 def test_a_job_fits_its_forest_without_caching_a_node_per_row_and_tree(spark, tiny, job):
