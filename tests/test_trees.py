@@ -124,3 +124,8 @@ def test_members_without_room_for_each_other_take_turns(spark, tiny, fits_under_
     with configured(spark, {CACHE_BYTES_SETTING: "1"}):
         jobs.collect_and_train(spark, tiny)
     assert fits_under_way == [1, 1]
+
+
+def test_boosting_on_a_large_set_runs_a_dozen_even_tasks(spark):
+    sizes = rows_by_task(spark, "xgb", 480_000)
+    assert sum(sizes) == 480_000 and sizes == pytest.approx([40_000] * 12, rel=0.05)
