@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from railtide.models.features import split_examples
+from railtide.models.features import split_examples, with_features
 from railtide.models.trees import fit_trees
 from railtide.plans.prediction import jobs
 from railtide.sources.schemas import JOURNEY_COLUMNS, LABEL
@@ -129,3 +129,19 @@ def test_members_without_room_for_each_other_take_turns(spark, tiny, fits_under_
 def test_boosting_on_a_large_set_runs_a_dozen_even_tasks(spark):
     sizes = rows_by_task(spark, "xgb", 480_000)
     assert sum(sizes) == 480_000 and sizes == pytest.approx([40_000] * 12, rel=0.05)
+
+
+def test_a_forest_scores_equal_journeys_one_after_another_and_still_takes_a_stream(spark):
+    values = {column: F.lit(value) for column, value in JOURNEY.items()}
+    hour = F.col("row_id") % 24
+    journeys = spark.range(0, 240, 1, 1).toDF("row_id").withColumns(values | {"time_of_day": hour, LABEL: hour * 1.0})
+    examples = split_examples(journeys)
+    forest = fit_trees("rf", examples, seed=1)
+
+    scored = rows_of(forest.predict(examples))
+    assert [row["time_of_day"] for row in scored] == sorted(list(range(24)) * 10)
+    as_they_came = dict(forest.model.transform(examples).select("row_id", "rf").collect())
+    assert {row["row_id"]: row["rf"] for row in scored} == as_they_came
+
+    stream = with_features(spark.readStream.format("rate").load().withColumns(values))
+    assert forest.predict(stream).writeStream.format("noop").trigger(availableNow=True).start().awaitTermination(120)
