@@ -145,3 +145,9 @@ def test_a_forest_scores_equal_journeys_one_after_another_and_still_takes_a_stre
 
     stream = with_features(spark.readStream.format("rate").load().withColumns(values))
     assert forest.predict(stream).writeStream.format("noop").trigger(availableNow=True).start().awaitTermination(120)
+
+
+def test_a_collected_set_is_not_parsed_again_for_each_pass_of_the_training(spark, tiny):
+    with patch.object(jobs, "train_and_save", wraps=jobs.train_and_save) as training:
+        predicted = jobs.collect_and_train(spark, tiny)
+    assert "FileScan csv" not in executed_plan(training.call_args.args[0]) + executed_plan(predicted)
