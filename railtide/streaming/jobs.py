@@ -5,6 +5,8 @@ files that have landed and returns its table; with ``every``, such as ``"1 minut
 ``files_per_batch`` bounds the size of a micro-batch.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from railtide.streaming.runner import first_copies, first_deliveries, merge_into
 CACHED_ANSWERS = RevisedTable("answer_revisions", services.CACHE_KEY)
 FUSED_PERIODS = RevisedTable("period_revisions", fusion.PERIOD)
 
+_MOST_POLLS_PER_TASK = 200_000
+
 
 def stream_departure_ingest(
     spark: SparkSession,
@@ -206,4 +210,12 @@ def stream_model_refresh(
 
 
 def _boards(polls: DataFrame) -> DataFrame:
-    return departures.distinct_boards(read_boards(spread(polls), departures.OBSERVATION_FIELDS))
+    """A batch's distinct boards. Those of a backlog are dealt out over as many waves of tasks as hold them.
+
+    They are cached at several times their shuffled size, so the session's shuffle partitions would be too large.
+    """
+    boards = departures.distinct_boards(read_boards(spread(polls), departures.OBSERVATION_FIELDS))
+    size, cores = polls.count(), polls.sparkSession.sparkContext.defaultParallelism
+    if size <= _MOST_POLLS_PER_TASK:
+        return boards
+    return boards.repartition(math.ceil(size / (cores * _MOST_POLLS_PER_TASK)) * cores, "poll_id")

@@ -6,9 +6,11 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from railtide.models.ensemble import Ensemble, load_member
 from railtide.models.scoring import with_advice
+from railtide.operators import departures
 from railtide.plans.departures.jobs import parse_departures
 from railtide.plans.prediction.jobs import random_forest_model
 from railtide.plans.stations.jobs import station_upsert
@@ -25,6 +27,7 @@ from tests.support import (
     assert_same_rows,
     at,
     by_key,
+    configured,
     executed_plan,
     poll,
     rows_of,
@@ -265,3 +268,22 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, tiny, output):
         update.notes["last_batch"] = 3
     with pytest.raises(FileNotFoundError, match="_stream"):
         jobs.stream_api_health(spark, tiny, output)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_departure_scoring, jobs.stream_departure_ingest])
+def test_a_backlog_of_boards_gets_more_tasks_and_not_larger_ones(spark, tiny, tmp_path, few_trees, job):
+    empty_board = {name: F.lit(value) for name, value in poll(0, []).items()}
+    body = F.when(F.col("id") % 1000 == 0, '[{"delay": 60}]').otherwise("[]")
+    backlog = spark.range(420_000).withColumns(empty_board | {"poll_id": F.col("id"), "body": body})
+    backlog.drop("id").write.parquet(str(tmp_path / "backlog"))
+    sizes, observe_entries = [], departures.observe_entries
+
+    def measured(boards, routes):
+        sizes.extend(size for _, size in boards.groupBy(F.spark_partition_id()).count().collect())
+        return observe_entries(boards, routes)
+
+    few_partitions = configured(spark, {"spark.sql.shuffle.partitions": "1"})
+    with few_partitions, patch.object(departures, "observe_entries", measured):
+        result = job(spark, table_locations(tiny, board_polls=str(tmp_path / "backlog")))
+    assert sum(sizes) == 420_000 and max(sizes) < 200_000
+    assert sorted(row["poll_id"] for row in rows_of(result)) == list(range(0, 420_000, 1000))
